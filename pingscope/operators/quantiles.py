@@ -46,21 +46,25 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     groups = counts.groupBy(*keys).agg(
         F.sum("_c").alias("_n"),
         F.percentile_approx("_v", splits, 10000).alias("_s"))
-    # A null group key is a group of its own, so join on null-safe equality.
-    cond = [counts[k].eqNullSafe(groups[k]) for k in keys]
-    joined = (counts.join(groups, cond, "inner")
-              .select(*[counts[k] for k in keys], "_v", "_c", "_n",
-                      F.size(F.filter(F.col("_s"), lambda s: s <= F.col("_v"))).alias("_b")))
+    # A null group key is a group of its own, so joins use null-safe equality.
+    c, g = counts.alias("_cnt"), groups.alias("_grp")
+    cond = [F.col(f"_cnt.{k}").eqNullSafe(F.col(f"_grp.{k}")) for k in keys]
+    joined = (c.join(g, cond, "inner")
+              .select(*[F.col(f"_cnt.{k}").alias(k) for k in keys], F.col("_cnt._v").alias("_v"),
+                      F.col("_cnt._c").alias("_c"), F.col("_grp._n").alias("_n"),
+                      F.size(F.filter(F.col("_grp._s"), lambda s: s <= F.col("_cnt._v"))).alias("_b")))
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = joined.withColumn("_cum", F.sum("_c").over(in_bucket))
-    bucket_tot = ranked.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    ranked = joined.withColumn("_cum", F.sum("_c").over(in_bucket)).alias("_rk")
+    bucket_tot = joined.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     below = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_tot.withColumn("_off", F.coalesce(F.sum("_bc").over(below), F.lit(0))).drop("_bc")
-    cond2 = [ranked[k].eqNullSafe(offsets[k]) for k in keys] + [ranked["_b"] == offsets["_b"]]
+    offsets = (bucket_tot.withColumn("_off", F.coalesce(F.sum("_bc").over(below), F.lit(0)))
+               .drop("_bc").alias("_of"))
+    cond2 = [F.col(f"_rk.{k}").eqNullSafe(F.col(f"_of.{k}")) for k in keys] + [F.col("_rk._b") == F.col("_of._b")]
     placed = (ranked.join(offsets, cond2, "inner")
-              .select(*[ranked[k] for k in keys], "_v", "_n",
-                      (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_lo_rank"),
-                      (F.col("_off") + F.col("_cum")).alias("_hi_rank")))
+              .select(*[F.col(f"_rk.{k}").alias(k) for k in keys], F.col("_rk._v").alias("_v"),
+                      F.col("_rk._n").alias("_n"),
+                      (F.col("_of._off") + F.col("_rk._cum") - F.col("_rk._c")).alias("_lo_rank"),
+                      (F.col("_of._off") + F.col("_rk._cum")).alias("_hi_rank")))
     aggs = [F.max("_n").alias("n")]
     for q, name in zip(probs, names):
         pos = F.lit(float(q)) * (F.col("_n") - 1).cast("double")

@@ -28,6 +28,7 @@ def build_session(master: str | None = None, app_name: str = "pingscope",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
