@@ -23,11 +23,13 @@ from pingscope.schemas import METRIC_COLUMNS, SERIES_ROWS, SLOW_MS, TABLE_ROWS,
 
 
 def newest_order(with_url: bool = True) -> list[Column]:
-    """Newest first: end time, then url (nulls last), then the most complete row."""
+    """Newest first: end time, then url (nulls last), then the most complete
+    row; the start time makes the order total."""
     order = [F.desc("end_time")]
     if with_url:
         order.append(F.asc_nulls_last("url"))
-    order += [F.desc("total_pings"), F.desc("error_count"), F.desc_nulls_last("avg_latency")]
+    order += [F.desc("total_pings"), F.desc("error_count"), F.desc_nulls_last("avg_latency"),
+              F.desc("start_time")]
     return order
 
 
@@ -36,7 +38,8 @@ def oldest_order(with_url: bool = True) -> list[Column]:
     order = [F.asc("end_time")]
     if with_url:
         order.append(F.desc_nulls_first("url"))
-    order += [F.asc("total_pings"), F.asc("error_count"), F.asc_nulls_first("avg_latency")]
+    order += [F.asc("total_pings"), F.asc("error_count"), F.asc_nulls_first("avg_latency"),
+              F.asc("start_time")]
     return order
 
 

@@ -252,3 +252,17 @@ SELECT * FROM r
 UNION ALL
 SELECT * FROM l WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.start_time = l.start_time AND r.url IS NOT DISTINCT FROM l.url)
 """
+
+
+def minute_status(spark: SparkSession, root: str) -> DataFrame:
+    """For each endpoint and minute: mean latency, pings, errors, uptime and
+    whether the service was OK, SLOW or DOWN."""
+    from pingscope.operators.reports import with_status
+    return with_status(W.window_metrics(_raw(spark, root), "1 minute"))
+
+
+MINUTE_STATUS_SQL = """
+SELECT *, (total_pings - error_count) / total_pings * 100 AS uptime_pct,
+       CASE WHEN (total_pings - error_count) / total_pings * 100 < 100 THEN 'DOWN'
+            WHEN avg_latency > 300 AND NOT isnan(avg_latency) THEN 'SLOW' ELSE 'OK' END AS status
+FROM (""" + WINDOW_METRICS_SQL + ")"

@@ -28,7 +28,7 @@ _UP = "(total_pings - error_count) / total_pings * 100"
 _STATUS = (f"CASE WHEN {_UP} < 100 THEN 'DOWN' WHEN avg_latency > 300 AND NOT isnan(avg_latency) "
            "THEN 'SLOW' ELSE 'OK' END")
 _NEWEST = ("end_time DESC, url ASC NULLS LAST, total_pings DESC, error_count DESC, "
-           "avg_latency DESC NULLS LAST")
+           "avg_latency DESC NULLS LAST, start_time DESC")
 _M6 = ("timezone('UTC', start_time) AS start_time, timezone('UTC', end_time) AS end_time, url, "
        "avg_latency, total_pings, error_count")
 
@@ -187,7 +187,7 @@ def recent_windows(spark: SparkSession, root: str) -> DataFrame:
     return R.recent_windows(_lake(spark, root), 10)
 
 
-RECENT_WINDOWS_SQL = f"SELECT * FROM (SELECT {_M6} FROM metric_windows ORDER BY {_NEWEST} LIMIT 10) ORDER BY end_time, url DESC NULLS FIRST, total_pings, error_count, avg_latency NULLS FIRST"
+RECENT_WINDOWS_SQL = f"SELECT * FROM (SELECT {_M6} FROM metric_windows ORDER BY {_NEWEST} LIMIT 10) ORDER BY end_time, url DESC NULLS FIRST, total_pings, error_count, avg_latency NULLS FIRST, start_time"
 
 
 def latest_window(spark: SparkSession, root: str) -> DataFrame:
@@ -215,7 +215,7 @@ QOS_REPORT_SQL = f"""
 SELECT timezone('UTC', end_time) AS end_time, {_r('avg_latency', 2)} AS avg_latency, total_pings, error_count,
        {_r(_UP, 2)} AS uptime_pct
 FROM (SELECT * FROM metric_windows ORDER BY {_NEWEST} LIMIT 10)
-ORDER BY end_time, url DESC NULLS FIRST, total_pings, error_count, avg_latency NULLS FIRST
+ORDER BY end_time, url DESC NULLS FIRST, total_pings, error_count, avg_latency NULLS FIRST, start_time
 """
 
 
@@ -256,7 +256,7 @@ def recent_windows_per_url(spark: SparkSession, root: str) -> DataFrame:
 RECENT_WINDOWS_PER_URL_SQL = """
 SELECT * FROM (
   SELECT url, row_number() OVER (PARTITION BY url ORDER BY end_time DESC, total_pings DESC, error_count DESC,
-                                 avg_latency DESC NULLS LAST)::INTEGER AS rank,
+                                 avg_latency DESC NULLS LAST, start_time DESC)::INTEGER AS rank,
          timezone('UTC', start_time) AS start_time, timezone('UTC', end_time) AS end_time,
          avg_latency, total_pings, error_count
   FROM metric_windows) WHERE rank <= 10
@@ -275,7 +275,7 @@ SELECT url, timezone('UTC', end_time) AS end_time, avg_latency, error_count, {_U
             WHEN avg_latency IS NULL OR isnan(avg_latency) THEN NULL
             ELSE printf('%.2f', {_r('avg_latency', 2)}) || ' ms' END AS latency_text
 FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY end_time DESC, total_pings DESC, error_count DESC,
-                                   avg_latency DESC NULLS LAST) AS rn
+                                   avg_latency DESC NULLS LAST, start_time DESC) AS rn
       FROM metric_windows WHERE url IS NOT NULL) WHERE rn = 1
 """
 
