@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, data_root, duck, duck_rows, spark_rows
 
-MODULES = ("metrics_jobs", "views", "endpoints", "ingest")
+MODULES = ("metrics_jobs", "views", "endpoints", "ingest", "streams")
 ORDERED = {"recent_windows", "qos_report", "recent_table"}
 
 
