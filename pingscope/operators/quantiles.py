@@ -26,6 +26,21 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pingscope.functions.numeric import is_valid_number
 
 
+def _bucket_of(value, splits, n_splits: int):
+    """Number of ``splits`` (sorted ascending) that are <= ``value``, by binary
+    search over array elements; plain comparisons keep it in generated code."""
+    step = 1
+    while step * 2 <= n_splits:
+        step *= 2
+    b = F.lit(0)
+    while step >= 1:
+        probe = b + F.lit(step)
+        inside = (probe <= F.lit(n_splits)) & (F.element_at(splits, F.least(probe, F.lit(n_splits))) <= value)
+        b = b + F.when(inside, F.lit(step)).otherwise(F.lit(0))
+        step //= 2
+    return b
+
+
 def _name(q: float) -> str:
     text = f"{q:.6f}".rstrip("0").rstrip(".").replace(".", "_")
     return f"q{text}"
@@ -40,43 +55,48 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     """
     keys = list(keys)
     names = list(names) if names else [_name(q) for q in probs]
-    vals = df.where(is_valid_number(value)).select(*keys, F.col(value).cast("double").alias("_v"))
-    counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # The group is carried as one struct: struct equality treats null fields
+    # as equal, so a null key is a group of its own and joins stay equi-joins.
+    vals = df.where(is_valid_number(value)).select(F.struct(*keys).alias("_g"),
+                                                   F.col(value).cast("double").alias("_v"))
+    counts = vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
     splits = [i / buckets for i in range(1, buckets)]
-    groups = counts.groupBy(*keys).agg(
-        F.sum("_c").alias("_n"),
-        F.percentile_approx("_v", splits, 10000).alias("_s"))
-    # A null group key is a group of its own, so joins use null-safe equality.
-    c, g = counts.alias("_cnt"), groups.alias("_grp")
-    cond = [F.col(f"_cnt.{k}").eqNullSafe(F.col(f"_grp.{k}")) for k in keys]
-    joined = (c.join(g, cond, "inner")
-              .select(*[F.col(f"_cnt.{k}").alias(k) for k in keys], F.col("_cnt._v").alias("_v"),
-                      F.col("_cnt._c").alias("_c"), F.col("_grp._n").alias("_n"),
-                      F.size(F.filter(F.col("_grp._s"), lambda s: s <= F.col("_cnt._v"))).alias("_b")))
-    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = joined.withColumn("_cum", F.sum("_c").over(in_bucket)).alias("_rk")
-    bucket_tot = joined.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
-    below = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (bucket_tot.withColumn("_off", F.coalesce(F.sum("_bc").over(below), F.lit(0)))
-               .drop("_bc").alias("_of"))
-    cond2 = [F.col(f"_rk.{k}").eqNullSafe(F.col(f"_of.{k}")) for k in keys] + [F.col("_rk._b") == F.col("_of._b")]
-    placed = (ranked.join(offsets, cond2, "inner")
-              .select(*[F.col(f"_rk.{k}").alias(k) for k in keys], F.col("_rk._v").alias("_v"),
-                      F.col("_rk._n").alias("_n"),
-                      (F.col("_of._off") + F.col("_rk._cum") - F.col("_rk._c")).alias("_lo_rank"),
-                      (F.col("_of._off") + F.col("_rk._cum")).alias("_hi_rank")))
+    groups = counts.groupBy("_g").agg(F.percentile_approx("_v", splits, 10000).alias("_s"))
+    placed_b = (counts.join(groups, "_g")
+                .withColumn("_b", _bucket_of(F.col("_v"), F.col("_s"), len(splits))).drop("_s"))
+    # One shuffle by (group, bucket) serves the in-bucket ranking, the bucket
+    # totals and the join back to the bucket offsets.
+    ranked = (placed_b.repartition("_g", "_b")
+              .withColumn("_cum", F.sum("_c").over(
+                  Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))))
+    # Bucket totals, their running offsets and the group size come from the
+    # ranked rows themselves, so both sides of the join below read the same
+    # shuffle output (Spark reuses the exchange instead of recomputing).
+    below = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranked.groupBy("_g", "_b").agg(F.max("_cum").alias("_bc"))
+               .withColumn("_off", F.coalesce(F.sum("_bc").over(below), F.lit(0)))
+               .withColumn("_n", F.sum("_bc").over(Window.partitionBy("_g"))).drop("_bc"))
+    placed = (ranked.join(offsets, ["_g", "_b"])
+              .select("_g", "_v", "_n",
+                      (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_lo_rank"),
+                      (F.col("_off") + F.col("_cum")).alias("_hi_rank")))
     aggs = [F.max("_n").alias("n")]
+    hits = []
     for q, name in zip(probs, names):
         pos = F.lit(float(q)) * (F.col("_n") - 1).cast("double")
-        r_lo = F.floor(pos)
-        r_hi = F.ceil(pos)
+        r_lo, r_hi = F.floor(pos), F.ceil(pos)
         hit_lo = (F.col("_lo_rank") <= r_lo) & (r_lo < F.col("_hi_rank"))
         hit_hi = (F.col("_lo_rank") <= r_hi) & (r_hi < F.col("_hi_rank"))
+        hits += [hit_lo, hit_hi]
         aggs.append(F.max(F.when(hit_lo, F.col("_v"))).alias(f"_{name}_lo"))
         aggs.append(F.max(F.when(hit_hi, F.col("_v"))).alias(f"_{name}_hi"))
         aggs.append(F.max(pos - r_lo).alias(f"_{name}_f"))
-    picked = placed.groupBy(*keys).agg(*aggs)
-    out = [*keys, "n"]
+    # Only the few rows that hold a wanted rank travel to the final aggregation.
+    any_hit = hits[0]
+    for h in hits[1:]:
+        any_hit = any_hit | h
+    picked = placed.where(any_hit).groupBy("_g").agg(*aggs)
+    out = [F.col(f"_g.{k}").alias(k) for k in keys] + ["n"]
     for name in names:
         lo, hi, fr = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
         out.append((lo + fr * (hi - lo)).alias(name))

@@ -179,8 +179,10 @@ def raw_lake_compaction(spark: SparkSession, root: str) -> DataFrame:
     pings = _raw(spark, root)
     target = new_run_dir(spark, "raw-compaction")
     out = pings.withColumn("day", F.to_date("timestamp"))
-    # Cluster by day so each day is written by few tasks, as few larger files.
-    out = out.repartition("day")
+    # Range-partition on (day, time): each task writes one contiguous slice of
+    # time, so a day becomes a few large files, and a busy day is still
+    # spread over many tasks instead of landing on one.
+    out = out.repartitionByRange("day", "timestamp")
     version = write_table_version(out, target, partition_by=("day",))
     return spark.read.parquet(version).select(*PINGS, "day")
 
