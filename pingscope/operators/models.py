@@ -9,7 +9,6 @@ with group-bys and applied with joins.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 

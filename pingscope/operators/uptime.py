@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from pingscope.functions.health import is_error, uptime_pct
 from pingscope.functions.numeric import is_valid_number, round_half_even
@@ -119,12 +119,7 @@ def worst_endpoints(pings: DataFrame, k: int = 20, ok_codes: Sequence[int] = OK_
                     F.count_if(is_error("status_code", ok_codes)).alias("errors"))
                .withColumn("uptime_pct", uptime_pct("pings", "errors")))
     top = per_url.orderBy(F.asc("uptime_pct"), F.desc("pings"), F.asc("url")).limit(int(k))
-    ranked = top.withColumn("rank", F.row_number().over(
-        _single_window_order()).cast("int"))
-    return ranked.select("rank", "url", "pings", "errors", "uptime_pct")
-
-
-def _single_window_order():
-    from pyspark.sql import Window
-    # Ranks k rows that a limit already cut down; the window sees only them.
-    return Window.orderBy(F.asc("uptime_pct"), F.desc("pings"), F.asc("url"))
+    # The window ranks only the k rows the distributed top-k kept.
+    order = Window.orderBy(F.asc("uptime_pct"), F.desc("pings"), F.asc("url"))
+    return top.withColumn("rank", F.row_number().over(order).cast("int")).select(
+        "rank", "url", "pings", "errors", "uptime_pct")

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from pingscope.functions.health import is_error, uptime_pct
 from pingscope.functions.numeric import is_valid_number
-from pingscope.functions.timefmt import floor_time, hour_start
-from pingscope.schemas import METRIC_COLUMNS, OK_CODES, WINDOW
+from pingscope.functions.timefmt import floor_time
+from pingscope.schemas import OK_CODES, WINDOW
 
 
 def ping_measures(ok_codes: Sequence[int] = OK_CODES) -> list[Column]:
@@ -115,10 +115,3 @@ def latency_histogram(pings: DataFrame, width_ms: float = 50.0, keys: Sequence[s
             .groupBy(*keys, bucket.alias("bucket_ms"))
             .agg(F.count(F.lit(1)).alias("pings")))
 
-
-def hourly_key(ts: str = "timestamp") -> Column:
-    """The UTC hour of a timestamp, as a bucket start."""
-    return hour_start(ts)
-
-
-METRICS = METRIC_COLUMNS

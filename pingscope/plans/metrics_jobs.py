@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pingscope.functions.health import uptime_pct
 from pingscope.operators import windows as W
 from pingscope.session import new_run_dir, use_utc
 from pingscope.sources.lake import write_table_version

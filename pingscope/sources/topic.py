@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pingscope.functions.timefmt import parse_iso_instant, zoned_iso_text
-from pingscope.schemas import MESSAGE, PING_COLUMNS, PROBER_ZONE, TOPIC, WIRE_PING
+from pingscope.schemas import MESSAGE, PROBER_ZONE, TOPIC, WIRE_PING
 
 
 def parsed_message(value: Column | str = "value") -> Column:
@@ -108,5 +108,3 @@ def publish_stream(values: DataFrame, servers: str, checkpoint: str, topic: str
             .option("checkpointLocation", checkpoint)
             .start())
 
-
-PING_FIELDS = PING_COLUMNS

@@ -19,7 +19,7 @@ from pingscope.operators.probes import to_pings
 from pingscope.operators.reports import newest_per_url
 from pingscope.operators.outages import window_status
 from pingscope.operators.windows import window_metrics
-from pingscope.schemas import LATENESS, METRIC, OK_CODES, PING, PING_COLUMNS, WINDOW
+from pingscope.schemas import LATENESS, METRIC, OK_CODES, PING_COLUMNS, WINDOW
 from pingscope.sources.lake import read_current_version, read_lake, write_table_version
 from pingscope.sources.topic import decode_pings
 
@@ -166,5 +166,3 @@ def read_back(spark: SparkSession, path: str, schema=METRIC) -> DataFrame:
     """Batch read of a streaming sink folder, trusting its commit log."""
     return read_lake(spark, path, schema)
 
-
-RAW_SCHEMA = PING

@@ -3,7 +3,6 @@
 import datetime as dt
 import math
 
-from pyspark.sql import functions as F
 
 from pingscope.functions import (
     elapsed_ms, health_field, is_json_object, latency_text, parse_iso_instant, round_half_even,
