@@ -267,3 +267,15 @@ SELECT *, (total_pings - error_count) / total_pings * 100 AS uptime_pct,
        CASE WHEN (total_pings - error_count) / total_pings * 100 < 100 THEN 'DOWN'
             WHEN avg_latency > 300 AND NOT isnan(avg_latency) THEN 'SLOW' ELSE 'OK' END AS status
 FROM (""" + WINDOW_METRICS_SQL + ")"
+
+
+def metrics_backfill_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the recomputed one-minute metrics as a date-partitioned table
+    version under the shared folder and read the table back."""
+    from pingscope.plans.maintenance import backfill_metrics_table, read_metrics_table
+    target = new_run_dir(spark, "metrics-backfill")
+    backfill_metrics_table(spark, _raw(spark, root), target)
+    return read_metrics_table(spark, target)
+
+
+METRICS_BACKFILL_TABLE_SQL = WINDOW_METRICS_SQL

@@ -375,3 +375,18 @@ SELECT {_M6} FROM metric_windows
 WHERE file_name IN (SELECT file_name FROM metric_files
                     WHERE size_bytes > 0 AND header = 'PAR1' AND footer = 'PAR1' AND committed)
 """
+
+
+def skipped_lake_files(spark: SparkSession, root: str) -> DataFrame:
+    """Listed lake files a tolerant scan skips, with the reason."""
+    return L.skipped_files(read_table(use_utc(spark), root, "metric_files"))
+
+
+SKIPPED_LAKE_FILES_SQL = """
+SELECT file_name, CASE WHEN size_bytes <= 0 THEN 'empty'
+                       WHEN coalesce(header, '') <> 'PAR1' THEN 'not_parquet'
+                       WHEN coalesce(footer, '') <> 'PAR1' THEN 'truncated'
+                       WHEN NOT committed THEN 'uncommitted' END AS reason
+FROM metric_files
+WHERE size_bytes <= 0 OR coalesce(header, '') <> 'PAR1' OR coalesce(footer, '') <> 'PAR1' OR NOT committed
+"""
