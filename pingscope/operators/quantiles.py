@@ -7,10 +7,11 @@ when one endpoint holds a third of all pings.  ``exact_quantiles`` instead:
    aggregation, so a heavily repeated value is one row;
 2. splits each group's distinct values into buckets at approximate
    quantiles of a bounded-size sketch;
-3. ranks values inside each (group, bucket) with a window, and offsets
-   each bucket by the counts of the buckets below it;
-4. picks the order statistics around ``q * (n - 1)`` with conditional
-   aggregates and interpolates linearly between them.
+3. totals the buckets and offsets each by the counts of the buckets below
+   it, which locates the few buckets holding the wanted order statistics
+   (those around ``q * (n - 1)``);
+4. ranks values with a window inside those buckets only, then picks the
+   order statistics with conditional aggregates and interpolates linearly.
 
 Every step is an aggregation or a window over one bucket, so work and
 memory per task are bounded by the bucket size, not by the group size.
@@ -26,19 +27,22 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pingscope.functions.numeric import is_valid_number
 
 
-def _bucket_of(value, splits, n_splits: int):
-    """Number of ``splits`` (sorted ascending) that are <= ``value``, by binary
-    search over array elements; plain comparisons keep it in generated code."""
-    step = 1
-    while step * 2 <= n_splits:
-        step *= 2
+def with_bucket(df: DataFrame, value: str, splits: str, n_splits: int, out: str) -> DataFrame:
+    """Add ``out``: how many of the sorted ``splits`` are <= ``value``.
+
+    A binary search over array elements in one expression.  With
+    ``n_splits = 2**L - 1`` every probe stays inside the array, so each
+    step refers to the previous index twice; the tree has about 2**L nodes
+    and generated code evaluates each step once (common subexpressions).
+    """
+    levels = (n_splits + 1).bit_length() - 1
+    if n_splits != 2 ** levels - 1:
+        raise ValueError("n_splits must be one less than a power of two")
     b = F.lit(0)
-    while step >= 1:
-        probe = b + F.lit(step)
-        inside = (probe <= F.lit(n_splits)) & (F.element_at(splits, F.least(probe, F.lit(n_splits))) <= value)
-        b = b + F.when(inside, F.lit(step)).otherwise(F.lit(0))
-        step //= 2
-    return b
+    for k in range(levels - 1, -1, -1):
+        step = 2 ** k
+        b = b + F.when(F.element_at(F.col(splits), b + F.lit(step)) <= F.col(value), F.lit(step)).otherwise(F.lit(0))
+    return df.withColumn(out, b)
 
 
 def _name(q: float) -> str:
@@ -52,50 +56,58 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
 
     Null and NaN values are left out.  Returns the keys, ``n`` (values
     counted) and one column per probability (named by ``names``).
+
+    ``buckets`` splits each group's distinct values; a ranking task holds
+    about ``distinct values / buckets`` rows of one group.  Few, large
+    groups want many buckets; many small groups want few (each group
+    carries ``buckets - 1`` split points).
     """
     keys = list(keys)
     names = list(names) if names else [_name(q) for q in probs]
+    buckets = 1 << max(1, (int(buckets) - 1).bit_length())  # a power of two
     # The group is carried as one struct: struct equality treats null fields
     # as equal, so a null key is a group of its own and joins stay equi-joins.
     vals = df.where(is_valid_number(value)).select(F.struct(*keys).alias("_g"),
                                                    F.col(value).cast("double").alias("_v"))
     counts = vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
     splits = [i / buckets for i in range(1, buckets)]
-    groups = counts.groupBy("_g").agg(F.percentile_approx("_v", splits, 10000).alias("_s"))
-    placed_b = (counts.join(groups, "_g")
-                .withColumn("_b", _bucket_of(F.col("_v"), F.col("_s"), len(splits))).drop("_s"))
-    # One shuffle by (group, bucket) serves the in-bucket ranking, the bucket
-    # totals and the join back to the bucket offsets.
-    ranked = (placed_b.repartition("_g", "_b")
-              .withColumn("_cum", F.sum("_c").over(
-                  Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))))
-    # Bucket totals, their running offsets and the group size come from the
-    # ranked rows themselves, so both sides of the join below read the same
-    # shuffle output (Spark reuses the exchange instead of recomputing).
+    accuracy = max(10000, 4 * int(buckets))
+    groups = counts.groupBy("_g").agg(F.percentile_approx("_v", splits, accuracy).alias("_s"))
+    # One shuffle by (group, bucket) feeds both the bucket totals and the
+    # ranking of values inside the buckets that matter.
+    bucketed = with_bucket(counts.join(groups, "_g"), "_v", "_s", len(splits), "_b").drop("_s") \
+        .repartition("_g", "_b")
     below = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (ranked.groupBy("_g", "_b").agg(F.max("_cum").alias("_bc"))
-               .withColumn("_off", F.coalesce(F.sum("_bc").over(below), F.lit(0)))
-               .withColumn("_n", F.sum("_bc").over(Window.partitionBy("_g"))).drop("_bc"))
-    placed = (ranked.join(offsets, ["_g", "_b"])
+    totals = (bucketed.groupBy("_g", "_b").agg(F.sum("_c").alias("_bc"))
+              .withColumn("_off", F.coalesce(F.sum("_bc").over(below), F.lit(0)))
+              .withColumn("_n", F.sum("_bc").over(Window.partitionBy("_g"))))
+    # Wanted ranks (0-based) of each quantile: the order statistics around
+    # q * (n - 1).  A bucket is kept only if one of them falls inside it.
+    wanted = []
+    for q in probs:
+        pos = F.lit(float(q)) * (F.col("_n") - 1).cast("double")
+        wanted += [F.floor(pos), F.ceil(pos)]
+    inside = [(F.col("_off") <= r) & (r < F.col("_off") + F.col("_bc")) for r in wanted]
+    keep = inside[0]
+    for c in inside[1:]:
+        keep = keep | c
+    hit = totals.where(keep).select("_g", "_b", "_off", "_n")
+    in_bucket = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    placed = (bucketed.join(hit, ["_g", "_b"])
+              .withColumn("_cum", F.sum("_c").over(in_bucket))
               .select("_g", "_v", "_n",
                       (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_lo_rank"),
                       (F.col("_off") + F.col("_cum")).alias("_hi_rank")))
     aggs = [F.max("_n").alias("n")]
-    hits = []
     for q, name in zip(probs, names):
         pos = F.lit(float(q)) * (F.col("_n") - 1).cast("double")
         r_lo, r_hi = F.floor(pos), F.ceil(pos)
         hit_lo = (F.col("_lo_rank") <= r_lo) & (r_lo < F.col("_hi_rank"))
         hit_hi = (F.col("_lo_rank") <= r_hi) & (r_hi < F.col("_hi_rank"))
-        hits += [hit_lo, hit_hi]
         aggs.append(F.max(F.when(hit_lo, F.col("_v"))).alias(f"_{name}_lo"))
         aggs.append(F.max(F.when(hit_hi, F.col("_v"))).alias(f"_{name}_hi"))
         aggs.append(F.max(pos - r_lo).alias(f"_{name}_f"))
-    # Only the few rows that hold a wanted rank travel to the final aggregation.
-    any_hit = hits[0]
-    for h in hits[1:]:
-        any_hit = any_hit | h
-    picked = placed.where(any_hit).groupBy("_g").agg(*aggs)
+    picked = placed.groupBy("_g").agg(*aggs)
     out = [F.col(f"_g.{k}").alias(k) for k in keys] + ["n"]
     for name in names:
         lo, hi, fr = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
