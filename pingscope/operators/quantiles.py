@@ -9,9 +9,9 @@ when one endpoint holds a third of all pings.  ``exact_quantiles`` instead:
    quantiles of a bounded-size sketch;
 3. totals the buckets and offsets each by the counts of the buckets below
    it, which locates the few buckets holding the wanted order statistics
-   (those around ``q * (n - 1)``);
-4. ranks values with a window inside those buckets only, then picks the
-   order statistics with conditional aggregates and interpolates linearly.
+   (those around ``q * (n - 1)``), and may split those again;
+4. ranks values with a window inside the final buckets only, then picks
+   the order statistics with conditional aggregates and interpolates.
 
 Every step is an aggregation or a window over one bucket, so work and
 memory per task are bounded by the bucket size, not by the group size.
@@ -51,53 +51,64 @@ def _name(q: float) -> str:
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    names: Sequence[str] | None = None, buckets: int = 64) -> DataFrame:
+                    names: Sequence[str] | None = None, buckets: int = 64, levels: int = 1) -> DataFrame:
     """Linear-interpolation quantiles of ``value`` per group of ``keys``.
 
     Null and NaN values are left out.  Returns the keys, ``n`` (values
     counted) and one column per probability (named by ``names``).
 
-    ``buckets`` splits each group's distinct values; a ranking task holds
-    about ``distinct values / buckets`` rows of one group.  Few, large
-    groups want many buckets; many small groups want few (each group
-    carries ``buckets - 1`` split points).
+    Each of ``levels`` passes splits the segments that hold a wanted rank
+    into ``buckets`` parts at sketch quantiles and keeps only the parts
+    that still hold one; the last pass ranks values inside them.  A ranking
+    task thus holds about ``distinct values / buckets ** levels`` values of
+    one group: few, huge groups want more levels.
     """
     keys = list(keys)
     names = list(names) if names else [_name(q) for q in probs]
     buckets = 1 << max(1, (int(buckets) - 1).bit_length())  # a power of two
+    splits = [i / buckets for i in range(1, buckets)]
+    accuracy = max(10000, 4 * buckets)
     # The group is carried as one struct: struct equality treats null fields
     # as equal, so a null key is a group of its own and joins stay equi-joins.
     vals = df.where(is_valid_number(value)).select(F.struct(*keys).alias("_g"),
                                                    F.col(value).cast("double").alias("_v"))
     counts = vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    splits = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10000, 4 * int(buckets))
-    groups = counts.groupBy("_g").agg(F.percentile_approx("_v", splits, accuracy).alias("_s"))
-    # One shuffle by (group, bucket) feeds both the bucket totals and the
-    # ranking of values inside the buckets that matter.
-    bucketed = with_bucket(counts.join(groups, "_g"), "_v", "_s", len(splits), "_b").drop("_s") \
-        .repartition("_g", "_b")
-    below = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    totals = (bucketed.groupBy("_g", "_b").agg(F.sum("_c").alias("_bc"))
-              .withColumn("_off", F.coalesce(F.sum("_bc").over(below), F.lit(0)))
-              .withColumn("_n", F.sum("_bc").over(Window.partitionBy("_g"))))
-    # Wanted ranks (0-based) of each quantile: the order statistics around
-    # q * (n - 1).  A bucket is kept only if one of them falls inside it.
-    wanted = []
-    for q in probs:
-        pos = F.lit(float(q)) * (F.col("_n") - 1).cast("double")
-        wanted += [F.floor(pos), F.ceil(pos)]
-    inside = [(F.col("_off") <= r) & (r < F.col("_off") + F.col("_bc")) for r in wanted]
-    keep = inside[0]
-    for c in inside[1:]:
-        keep = keep | c
-    hit = totals.where(keep).select("_g", "_b", "_off", "_n")
-    in_bucket = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    placed = (bucketed.join(hit, ["_g", "_b"])
-              .withColumn("_cum", F.sum("_c").over(in_bucket))
+    sizes = counts.groupBy("_g").agg(F.sum("_c").alias("_n"))
+
+    def wanted_ranks():
+        out = []
+        for q in probs:
+            pos = F.lit(float(q)) * (F.col("_n") - 1).cast("double")
+            out += [F.floor(pos), F.ceil(pos)]
+        return out
+
+    # A segment is a value range of one group; ``_base`` is how many of the
+    # group's values lie below it.  Level 0 is the whole group.
+    seg = counts.withColumn("_seg", F.struct(F.col("_g"))).withColumn("_base", F.lit(0).cast("long"))
+    seg = seg.join(sizes, "_g")
+    for level in range(int(levels)):
+        sk = seg.groupBy("_seg").agg(F.percentile_approx("_v", splits, accuracy).alias("_s"))
+        # One shuffle by (segment, bucket) feeds both the bucket totals and
+        # the rows passed on to the next level.
+        part = with_bucket(seg.join(sk, "_seg"), "_v", "_s", len(splits), "_b").drop("_s") \
+            .repartition("_seg", "_b")
+        below = Window.partitionBy("_seg").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        totals = (part.groupBy("_seg", "_b").agg(F.sum("_c").alias("_bc"), F.max("_base").alias("_base0"),
+                                                  F.max("_n").alias("_n0"))
+                  .withColumn("_off", F.col("_base0") + F.coalesce(F.sum("_bc").over(below), F.lit(0)))
+                  .withColumnRenamed("_n0", "_n"))
+        inside = [(F.col("_off") <= r) & (r < F.col("_off") + F.col("_bc")) for r in wanted_ranks()]
+        keep = inside[0]
+        for c in inside[1:]:
+            keep = keep | c
+        hit = totals.where(keep).select("_seg", "_b", F.col("_off").alias("_nb"))
+        seg = (part.join(hit, ["_seg", "_b"])
+               .select("_g", "_v", "_c", "_n", F.struct("_seg", "_b").alias("_seg"), F.col("_nb").alias("_base")))
+    in_seg = Window.partitionBy("_seg").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    placed = (seg.withColumn("_cum", F.sum("_c").over(in_seg))
               .select("_g", "_v", "_n",
-                      (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_lo_rank"),
-                      (F.col("_off") + F.col("_cum")).alias("_hi_rank")))
+                      (F.col("_base") + F.col("_cum") - F.col("_c")).alias("_lo_rank"),
+                      (F.col("_base") + F.col("_cum")).alias("_hi_rank")))
     aggs = [F.max("_n").alias("n")]
     for q, name in zip(probs, names):
         pos = F.lit(float(q)) * (F.col("_n") - 1).cast("double")

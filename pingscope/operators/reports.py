@@ -184,9 +184,10 @@ def describe_metrics(metrics: DataFrame, measures: Sequence[str] = MEASURES) ->
     moments = long.groupBy("measure").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
-    # Three groups over the whole lake: many buckets keep each ranking task small.
+    # Three groups over the whole lake: two narrowing passes of 64 buckets
+    # leave each ranking task about 1/4096 of a measure's distinct values.
     quarts = exact_quantiles(long, ["measure"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"],
-                             buckets=1024).drop("n")
+                             buckets=64, levels=2).drop("n")
     names = metrics.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
     return (names.join(moments, "measure", "left").join(quarts, "measure", "left")
             .select("measure", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
