@@ -33,3 +33,10 @@ def test_time_filter_and_pruning_reach_the_scan(spark):
     plan = _plan(endpoints.approx_distinct_urls(spark, data_root("sf0.001")))
     assert "ReadSchema: struct<timestamp:timestamp,url:string>" in plan
     spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_per_endpoint_top_k_is_limited_before_the_shuffle(spark):
+    plan = _plan(views.recent_windows_per_url(spark, data_root("sf0.001")))
+    lines = [line for line in plan.split("\n") if "WindowGroupLimit" in line or "Exchange" in line]
+    first_exchange = next(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert any("WindowGroupLimit" in line for line in lines[first_exchange + 1:])
