@@ -81,7 +81,8 @@ def zoned_iso_text(ts: Column | str, zone: str | Column) -> Column:
     offset_min = ((F.unix_micros(local) - F.unix_micros(t)) / F.lit(60_000_000)).cast("long")
     sign = F.when(offset_min < 0, F.lit("-")).otherwise(F.lit("+"))
     off_abs = F.abs(offset_min)
-    offset = F.format_string("%s%02d:%02d", sign, (off_abs / 60).cast("long"), off_abs % 60)
+    offset = F.concat(sign, F.lpad((off_abs / 60).cast("long").cast("string"), 2, "0"), F.lit(":"),
+                      F.lpad((off_abs % 60).cast("string"), 2, "0"))
     frac_us = F.pmod(F.unix_micros(t), F.lit(1_000_000))
-    frac = F.when(frac_us != 0, F.format_string(".%06d", frac_us)).otherwise(F.lit(""))
+    frac = F.when(frac_us != 0, F.concat(F.lit("."), F.lpad(frac_us.cast("string"), 6, "0"))).otherwise(F.lit(""))
     return F.concat(F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss"), frac, offset)
