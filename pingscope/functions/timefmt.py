@@ -1,12 +1,14 @@
-"""Event-time parsing and time texts.
+"""Event-time parsing, UTC calendar fields and time texts.
 
-Spark timestamps are instants.  Functions that render or bucket by hour or
-day assume a UTC session (``pingscope.session.use_utc``); epoch-aligned
-buckets (``floor_time``) do not depend on the session zone.
+Spark timestamps are instants.  Every helper here works on epoch
+microseconds, so hours, days and clock texts are UTC ones whatever the
+session's time zone.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, functions as F
 
 from pingscope.functions.numeric import round_half_even
@@ -46,14 +48,38 @@ def hour_start(ts: Column | str) -> Column:
     return floor_time(ts, 3600)
 
 
+_DAY_US = 86_400_000_000
+
+
+def utc_literal(text: str) -> Column:
+    """A timestamp literal such as ``'2025-04-06 00:00:00'`` read as UTC
+    (text that names its own offset keeps it)."""
+    t = text.strip().replace(" ", "T", 1)
+    if not re.search(r"(Z|[+-][0-9]{2}:?[0-9]{2})$", t):
+        t += "Z"
+    return F.lit(t).cast("timestamp")
+
+
 def utc_day(ts: Column | str) -> Column:
-    """UTC calendar date of ``ts`` (session must be UTC)."""
-    return F.to_date(_c(ts))
+    """UTC calendar date of ``ts``."""
+    return F.date_from_unix_date(F.floor(micros(ts) / F.lit(_DAY_US)).cast("int"))
+
+
+def utc_hour_of_day(ts: Column | str) -> Column:
+    """UTC hour of day (0 to 23) of ``ts``."""
+    return F.pmod(F.floor(micros(ts) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+
+
+def _time_of_day(us_of_day: Column) -> Column:
+    secs = (us_of_day / F.lit(1_000_000)).cast("long")
+    return F.concat_ws(":", F.lpad((secs / 3600).cast("long").cast("string"), 2, "0"),
+                       F.lpad(((secs / 60).cast("long") % 60).cast("string"), 2, "0"),
+                       F.lpad((secs % 60).cast("string"), 2, "0"))
 
 
 def clock_text(ts: Column | str) -> Column:
-    """``HH:mm:ss`` of ``ts`` in the session zone (UTC in every job)."""
-    return F.date_format(_c(ts), "HH:mm:ss")
+    """``HH:mm:ss`` of ``ts`` in UTC."""
+    return _time_of_day(F.pmod(micros(ts), F.lit(_DAY_US)))
 
 
 def elapsed_ms(started: Column | str, finished: Column | str, digits: int = 2) -> Column:
@@ -73,7 +99,7 @@ def zoned_iso_text(ts: Column | str, zone: str | Column) -> Column:
 
     ``yyyy-MM-ddTHH:mm:ss``, then ``.ffffff`` only when the microseconds are
     not zero, then ``+HH:MM`` / ``-HH:MM`` under the zone's rules, daylight
-    saving included.  Requires a UTC session.
+    saving included.
     """
     t = _c(ts)
     z = F.lit(zone) if isinstance(zone, str) else zone
@@ -85,4 +111,6 @@ def zoned_iso_text(ts: Column | str, zone: str | Column) -> Column:
                       F.lpad((off_abs % 60).cast("string"), 2, "0"))
     frac_us = F.pmod(F.unix_micros(t), F.lit(1_000_000))
     frac = F.when(frac_us != 0, F.concat(F.lit("."), F.lpad(frac_us.cast("string"), 6, "0"))).otherwise(F.lit(""))
-    return F.concat(F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss"), frac, offset)
+    local_us = F.unix_micros(local)
+    day = F.date_from_unix_date(F.floor(local_us / F.lit(_DAY_US)).cast("int")).cast("string")
+    return F.concat(day, F.lit("T"), _time_of_day(F.pmod(local_us, F.lit(_DAY_US))), frac, offset)

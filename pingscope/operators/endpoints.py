@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-from pingscope.functions.timefmt import hour_start
+from pingscope.functions.timefmt import hour_start, utc_literal
 
 # Database health values the probers report, in display order.
 DB_STATES = ("ok", "degraded", "down", "error", "disconnected", "unknown")
@@ -65,10 +65,9 @@ def probe_coverage(monitors: DataFrame, pings: DataFrame, span_start: str, span_
 
     Pings are reduced to per-url counts before they meet the registry.
     """
-    seconds = (F.unix_micros(F.lit(span_end).cast("timestamp"))
-               - F.unix_micros(F.lit(span_start).cast("timestamp"))).cast("double") / F.lit(1e6)
+    seconds = (F.unix_micros(utc_literal(span_end)) - F.unix_micros(utc_literal(span_start))).cast("double") / F.lit(1e6)
     ts = F.col("timestamp")
-    counts = (pings.where((ts >= F.lit(span_start).cast("timestamp")) & (ts < F.lit(span_end).cast("timestamp"))
+    counts = (pings.where((ts >= utc_literal(span_start)) & (ts < utc_literal(span_end))
                           & F.col("url").isNotNull())
               .groupBy("url").agg(F.count(F.lit(1)).alias("received")))
     active = monitors.where(~F.col("paused")).select("monitor_id", "url", "interval_s")
@@ -82,7 +81,7 @@ def silent_monitors(monitors: DataFrame, pings: DataFrame, window_start: str, wi
     """Active monitors with no ping in ``[window_start, window_end)``, with
     their last ping before ``window_end``."""
     ts = F.col("timestamp")
-    start, end = F.lit(window_start).cast("timestamp"), F.lit(window_end).cast("timestamp")
+    start, end = utc_literal(window_start), utc_literal(window_end)
     per_url = (pings.where(F.col("url").isNotNull() & (ts < end))
                .groupBy("url")
                .agg(F.count_if(ts >= start).alias("_recent"), F.max("timestamp").alias("last_seen")))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pingscope.functions.numeric import is_valid_number
-from pingscope.functions.timefmt import hour_start
+from pingscope.functions.timefmt import utc_hour_of_day, utc_literal
 
 _MIN = 60_000_000
 
@@ -64,7 +64,7 @@ def down_risk(windows: DataFrame, cutoff: str, prior: float = 5.0) -> DataFrame:
     broadcast to the scoring join.
     """
     feats = down_features(windows).where(F.col("label").isNotNull())
-    cut = F.lit(cutoff).cast("timestamp")
+    cut = utc_literal(cutoff)
     train = feats.where(F.col("start_time") < cut)
     test = feats.where(F.col("start_time") >= cut)
     coarse = train.groupBy("down_now").agg(F.avg("label").alias("_p0"))
@@ -103,7 +103,7 @@ def latency_forecast(windows: DataFrame, cutoff: str) -> DataFrame:
     Endpoints without training windows use the best forecaster overall.
     """
     cand = forecast_candidates(windows)
-    cut = F.lit(cutoff).cast("timestamp")
+    cut = utc_literal(cutoff)
     train = cand.where(F.col("start_time") < cut)
     errs = train.groupBy("url").agg(*[F.avg(F.abs(F.col(c) - F.col("avg_latency"))).alias(c) for c in FORECASTERS])
     best = errs.select("url", F.array_min(F.array(*[F.struct(F.col(c).alias("e"), F.lit(i).alias("i"))
@@ -122,7 +122,7 @@ def hourly_profiles(pings: DataFrame) -> DataFrame:
     """Each endpoint's mean latency per UTC hour of day, relative to its own
     overall mean, as 24 columns (missing hours at 1.0)."""
     valid = pings.where(F.col("url").isNotNull() & F.col("timestamp").isNotNull() & is_valid_number("latency_ms"))
-    hour = F.hour(hour_start("timestamp"))
+    hour = utc_hour_of_day("timestamp")
     sums = valid.groupBy("url").agg(
         F.avg("latency_ms").alias("mean_latency"),
         *[F.avg(F.when(hour == h, F.col("latency_ms"))).alias(f"_h{h:02d}") for h in range(24)])

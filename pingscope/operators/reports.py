@@ -17,7 +17,7 @@ from pingscope.functions.health import (
     latency_text, service_status, status_text, uptime_delta, uptime_pct,
 )
 from pingscope.functions.numeric import is_valid_number, round_half_even
-from pingscope.functions.timefmt import clock_text
+from pingscope.functions.timefmt import clock_text, utc_literal
 from pingscope.operators.quantiles import exact_quantiles
 from pingscope.schemas import METRIC_COLUMNS, SERIES_ROWS, SLOW_MS, TABLE_ROWS, UPTIME_FLOOR
 
@@ -67,9 +67,12 @@ def having_status(metrics: DataFrame, statuses: Iterable[str] = ("DOWN", "SLOW")
 
 
 def between(df: DataFrame, start, end, col: str = "end_time") -> DataFrame:
-    """Rows with ``start <= col < end``; the filter pushes down to Parquet."""
+    """Rows with ``start <= col < end`` (text bounds are UTC); the filter
+    pushes down to Parquet."""
     c = F.col(col)
-    return df.where((c >= F.lit(start).cast("timestamp")) & (c < F.lit(end).cast("timestamp")))
+    lo = utc_literal(start) if isinstance(start, str) else F.lit(start)
+    hi = utc_literal(end) if isinstance(end, str) else F.lit(end)
+    return df.where((c >= lo) & (c < hi))
 
 
 def recent_windows(metrics: DataFrame, n: int = TABLE_ROWS, newest_first: bool = False) -> DataFrame:

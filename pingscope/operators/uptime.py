@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from pingscope.functions.health import is_error, uptime_pct
 from pingscope.functions.numeric import is_valid_number, round_half_even
-from pingscope.functions.timefmt import utc_day
+from pingscope.functions.timefmt import utc_day, utc_hour_of_day
 from pingscope.schemas import OK_CODES, SLOW_MS
 
 
@@ -43,7 +43,7 @@ def uptime_heatmap(metrics: DataFrame) -> DataFrame:
     """Ping-weighted uptime per endpoint and UTC hour of day, one column per
     hour (``h00`` .. ``h23``), for a heat map.  One shuffle: the 24 hourly
     sums are conditional aggregates of a single group-by."""
-    hour = F.hour("start_time")
+    hour = utc_hour_of_day("start_time")
     aggs = []
     for h in range(24):
         aggs.append(F.sum(F.when(hour == h, F.col("total_pings"))).alias(f"t{h:02d}"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from pingscope.functions.timefmt import utc_day
+
 from pingscope.operators import windows as W
 from pingscope.session import new_run_dir, use_utc
 from pingscope.sources.lake import write_table_version
@@ -72,7 +74,7 @@ def write_backfill(spark: SparkSession, raw_path: str, table_root: str) -> str:
     of a metrics table partitioned by UTC date; returns the version path."""
     use_utc(spark)
     pings = spark.read.parquet(raw_path).select(*PINGS)
-    out = W.window_metrics(pings, "1 minute").withColumn("date", F.to_date("start_time"))
+    out = W.window_metrics(pings, "1 minute").withColumn("date", utc_day("start_time"))
     return write_table_version(out, table_root, partition_by=("date",))
 
 
@@ -177,7 +179,7 @@ def raw_lake_compaction(spark: SparkSession, root: str) -> DataFrame:
     """
     pings = _raw(spark, root)
     target = new_run_dir(spark, "raw-compaction")
-    out = pings.withColumn("day", F.to_date("timestamp"))
+    out = pings.withColumn("day", utc_day("timestamp"))
     # Range-partition on (day, time): each task writes one contiguous slice of
     # time, so a day becomes a few large files, and a busy day is still
     # spread over many tasks instead of landing on one.

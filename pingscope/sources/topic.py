@@ -45,8 +45,7 @@ def encode_pings(pings: DataFrame, zone: str = PROBER_ZONE, keep: Sequence[str]
 
     The object has exactly the five keys; nulls are written as JSON null and
     NaN latency as ``NaN``.  The event time is written as local ISO-8601
-    text in ``zone`` with its offset, as the probers do.  Requires a UTC
-    session.
+    text in ``zone`` with its offset, as the probers do.
     """
     body = F.struct(
         zoned_iso_text("timestamp", zone).alias("timestamp"),

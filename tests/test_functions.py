@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
 
 from pingscope.functions import (
     elapsed_ms, health_field, is_json_object, latency_text, parse_iso_instant, round_half_even,
@@ -82,3 +84,25 @@ def test_health_field_defaults_and_nulls(spark):
     got = [(r[0], r[1]) for r in df.select(is_json_object("b"), health_field("b")).collect()]
     assert got == [(True, "ok"), (True, None), (True, "unknown"), (True, "unknown"), (True, '{"ok":true}'),
                    (True, "3"), (False, None), (False, None), (False, None), (False, None), (True, "down")]
+
+
+def test_calendar_fields_do_not_depend_on_session_zone(spark):
+    from pingscope.functions import clock_text, utc_day, utc_hour_of_day, utc_literal
+    ts = [dt.datetime(2025, 4, 6, 2, 30, 5), dt.datetime(2025, 4, 5, 23, 59, 59, 999999), dt.datetime(1970, 1, 1)]
+    df = spark.createDataFrame([(t,) for t in ts], "ts timestamp")
+
+    def run():
+        cols = [utc_day("ts"), utc_hour_of_day("ts"), clock_text("ts"), zoned_iso_text("ts", "America/Santiago"),
+                F.unix_micros(utc_literal("2025-04-06 00:00:00"))]
+        return [tuple(r) for r in df.select(*cols).collect()]
+
+    in_utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    try:
+        in_santiago = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert in_utc == in_santiago
+    assert in_utc[0][:3] == (dt.date(2025, 4, 6), 2, "02:30:05")
+    assert in_utc[1][:3] == (dt.date(2025, 4, 5), 23, "23:59:59")
+    assert in_utc[0][4] == 1743897600000000
