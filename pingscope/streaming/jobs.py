@@ -61,7 +61,9 @@ def failure_sessions(pings: DataFrame, gap: str = "2 minutes", lateness: str = L
 def dedup_pings(pings: DataFrame, horizon: str = "10 minutes") -> DataFrame:
     """Drop copies of a ping (all five fields equal).  State for a ping is
     kept until the watermark, ``horizon`` behind the largest time seen,
-    passes it."""
+    passes it, which bounds the state.  A ping arriving later than the
+    horizon is dropped with the state, so pick a horizon that covers the
+    expected lateness (the stream job's raw lake keeps every row)."""
     return (pings.where(F.col("timestamp").isNotNull())
             .withWatermark("timestamp", horizon)
             .dropDuplicates(PING_COLUMNS))

@@ -40,3 +40,42 @@ def test_per_endpoint_top_k_is_limited_before_the_shuffle(spark):
     lines = [line for line in plan.split("\n") if "WindowGroupLimit" in line or "Exchange" in line]
     first_exchange = next(i for i, line in enumerate(lines) if "Exchange" in line)
     assert any("WindowGroupLimit" in line for line in lines[first_exchange + 1:])
+
+
+BOUNDED_GLOBAL_WINDOWS = {"worst_endpoints", "late_data"}  # k ranked rows; one row per micro-batch
+
+
+def _batch_jobs():
+    import inspect
+    out = []
+    for mod in (metrics_jobs, views, endpoints, ingest):
+        for name, fn in vars(mod).items():
+            if (not name.startswith("_") and inspect.isfunction(fn) and fn.__module__ == mod.__name__
+                    and list(inspect.signature(fn).parameters) == ["spark", "root"]):
+                out.append((name, fn))
+    return out
+
+
+@pytest.mark.parametrize("name,job", _batch_jobs(), ids=[n for n, _ in _batch_jobs()])
+def test_every_batch_job_plan_shape(spark, name, job):
+    plan = _plan(job(spark, data_root("sf0.001")))
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in plan
+    assert any(_unpartitioned_window(line) for line in plan.split("\n")) == (name in BOUNDED_GLOBAL_WINDOWS)
+
+
+def _unpartitioned_window(line: str) -> bool:
+    """A physical Window node prints [functions], [partition keys], [order];
+    without partition keys the middle group is missing."""
+    at = line.find("Window [")
+    if at < 0 or "WindowGroupLimit" in line:
+        return False
+    groups, depth = 0, 0
+    for ch in line[at + len("Window "):]:
+        if ch == "[":
+            depth += 1
+            if depth == 1:
+                groups += 1
+        elif ch == "]":
+            depth -= 1
+    return groups == 2
