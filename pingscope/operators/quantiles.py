@@ -45,13 +45,21 @@ def with_bucket(df: DataFrame, value: str, splits: str, n_splits: int, out: str)
     return df.withColumn(out, b)
 
 
+def _lineage_cut(spark):
+    """Materialise a DataFrame in the session's shared checkpoint folder."""
+    from pingscope.session import shared_dir
+    shared_dir(spark)
+    return lambda d: d.checkpoint(eager=True)
+
+
 def _name(q: float) -> str:
     text = f"{q:.6f}".rstrip("0").rstrip(".").replace(".", "_")
     return f"q{text}"
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    names: Sequence[str] | None = None, buckets: int = 64, levels: int = 1) -> DataFrame:
+                    names: Sequence[str] | None = None, buckets: int = 64, levels: int = 1,
+                    rank_limit: int = 100_000) -> DataFrame:
     """Linear-interpolation quantiles of ``value`` per group of ``keys``.
 
     Null and NaN values are left out.  Returns the keys, ``n`` (values
@@ -61,7 +69,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     into ``buckets`` parts at sketch quantiles and keeps only the parts
     that still hold one; the last pass ranks values inside them.  A ranking
     task thus holds about ``distinct values / buckets ** levels`` values of
-    one group: few, huge groups want more levels.
+    one group: few, huge groups want more levels.  Segments with at most
+    ``rank_limit`` distinct values are not split (they are ranked as they
+    are), so many small groups carry no split points at all.
     """
     keys = list(keys)
     names = list(names) if names else [_name(q) for q in probs]
@@ -72,7 +82,11 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     # as equal, so a null key is a group of its own and joins stay equi-joins.
     vals = df.where(is_valid_number(value)).select(F.struct(*keys).alias("_g"),
                                                    F.col(value).cast("double").alias("_v"))
-    counts = vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # Each input below is read by an aggregate and by a join back to it.
+    # Written once to the shared checkpoint folder, it is not recomputed
+    # for every reader, and a lost executor does not lose it.
+    cut = _lineage_cut(df.sparkSession)
+    counts = cut(vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")))
     sizes = counts.groupBy("_g").agg(F.sum("_c").alias("_n"))
 
     def wanted_ranks():
@@ -87,11 +101,15 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     seg = counts.withColumn("_seg", F.struct(F.col("_g"))).withColumn("_base", F.lit(0).cast("long"))
     seg = seg.join(sizes, "_g")
     for level in range(int(levels)):
-        sk = seg.groupBy("_seg").agg(F.percentile_approx("_v", splits, accuracy).alias("_s"))
+        sk = (seg.groupBy("_seg").agg(F.count(F.lit(1)).alias("_d"),
+                                      F.percentile_approx("_v", splits, accuracy).alias("_s"))
+              .where(F.col("_d") > int(rank_limit)).select("_seg", "_s"))
         # One shuffle by (segment, bucket) feeds both the bucket totals and
-        # the rows passed on to the next level.
-        part = with_bucket(seg.join(sk, "_seg"), "_v", "_s", len(splits), "_b").drop("_s") \
-            .repartition("_seg", "_b")
+        # the rows passed on to the next level.  Small segments have no
+        # split points and stay whole (bucket 0).
+        part = with_bucket(seg.join(sk, "_seg", "left"), "_v", "_s", len(splits), "_b")
+        part = cut(part.withColumn("_b", F.when(F.col("_s").isNull(), F.lit(0)).otherwise(F.col("_b")))
+                   .drop("_s").repartition("_seg", "_b"))
         below = Window.partitionBy("_seg").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
         totals = (part.groupBy("_seg", "_b").agg(F.sum("_c").alias("_bc"), F.max("_base").alias("_base0"),
                                                   F.max("_n").alias("_n0"))

@@ -245,13 +245,18 @@ class LakeAnalysis(NamedTuple):
     statistics: DataFrame
 
 
-def lake_analysis_report(pings: DataFrame, metrics: DataFrame) -> LakeAnalysis:
-    """The ad-hoc lake analysis: raw preview, metric statistics and one
-    summary row (raw rows, metric windows, mean uptime over all windows)."""
+def lake_summary(pings: DataFrame, metrics: DataFrame) -> DataFrame:
+    """One row: raw lake rows, metric windows and the mean uptime over all
+    windows (every row counts, repeats included), to two decimals."""
     raw_rows = pings.select(F.count(F.lit(1))).scalar()
     summary = metrics.agg(
         F.lit(raw_rows).alias("raw_rows"),
         F.count(F.lit(1)).alias("windows"),
         round_half_even(F.avg(uptime_pct()), 2).alias("overall_uptime"))
-    return LakeAnalysis(summary.select("raw_rows", "windows", "overall_uptime"),
-                        raw_preview(pings, 5), describe_metrics(metrics))
+    return summary.select("raw_rows", "windows", "overall_uptime")
+
+
+def lake_analysis_report(pings: DataFrame, metrics: DataFrame) -> LakeAnalysis:
+    """The ad-hoc lake analysis: the summary row, a raw preview and the
+    metric statistics."""
+    return LakeAnalysis(lake_summary(pings, metrics), raw_preview(pings, 5), describe_metrics(metrics))

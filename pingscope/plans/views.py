@@ -327,7 +327,7 @@ FROM (SELECT * FROM metric_windows ORDER BY {_NEWEST} LIMIT 1)
 def lake_analysis_report(spark: SparkSession, root: str) -> DataFrame:
     """Summary row of the ad-hoc lake analysis."""
     pings = read_table(use_utc(spark), root, "raw_pings").select(*PINGS)
-    return R.lake_analysis_report(pings, _lake(spark, root)).summary
+    return R.lake_summary(pings, _lake(spark, root))
 
 
 LAKE_ANALYSIS_REPORT_SQL = f"""

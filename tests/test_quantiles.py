@@ -17,9 +17,9 @@ def test_exact_quantiles_match_numpy_on_skewed_groups(spark):
     rows += [("hot", None), ("hot", float("nan"))]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.25, 0.5, 0.9, 0.99, 1.0]
-    for levels in (1, 2, 3):
+    for levels, limit in ((1, 0), (2, 0), (3, 0), (2, 100), (1, 100_000)):
         got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, [f"p{i}" for i in range(6)],
-                                               buckets=8, levels=levels).collect()}
+                                               buckets=8, levels=levels, rank_limit=limit).collect()}
         for g in ["hot", "warm", "one", None, "ties"]:
             vals = np.array([v for k, v in rows if k == g and v is not None and v == v])
             assert got[g].n == len(vals)
