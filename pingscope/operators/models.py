@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pingscope.functions.numeric import is_valid_number
+from pingscope.session import materialize
 from pingscope.functions.timefmt import utc_hour_of_day, utc_literal
 
 _MIN = 60_000_000
@@ -63,7 +64,8 @@ def down_risk(windows: DataFrame, cutoff: str, prior: float = 5.0) -> DataFrame:
     alone.  The cell table has at most 2 * 4 * 2 * 4 * 4 rows, so it is
     broadcast to the scoring join.
     """
-    feats = down_features(windows).where(F.col("label").isNotNull())
+    # Features feed training counts, a baseline rate and scoring: computed once.
+    feats = materialize(down_features(windows).where(F.col("label").isNotNull()))
     cut = utc_literal(cutoff)
     train = feats.where(F.col("start_time") < cut)
     test = feats.where(F.col("start_time") >= cut)
@@ -102,7 +104,8 @@ def latency_forecast(windows: DataFrame, cutoff: str) -> DataFrame:
     absolute error; windows at or after ``cutoff`` are forecast with it.
     Endpoints without training windows use the best forecaster overall.
     """
-    cand = forecast_candidates(windows)
+    # Candidates feed per-endpoint errors, the overall choice and scoring: computed once.
+    cand = materialize(forecast_candidates(windows))
     cut = utc_literal(cutoff)
     train = cand.where(F.col("start_time") < cut)
     errs = train.groupBy("url").agg(*[F.avg(F.abs(F.col(c) - F.col("avg_latency"))).alias(c) for c in FORECASTERS])

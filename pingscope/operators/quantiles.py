@@ -25,6 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pingscope.functions.numeric import is_valid_number
+from pingscope.session import materialize
 
 
 def with_bucket(df: DataFrame, value: str, splits: str, n_splits: int, out: str) -> DataFrame:
@@ -45,13 +46,6 @@ def with_bucket(df: DataFrame, value: str, splits: str, n_splits: int, out: str)
     return df.withColumn(out, b)
 
 
-def _lineage_cut(spark):
-    """Materialise a DataFrame in the session's shared checkpoint folder."""
-    from pingscope.session import shared_dir
-    shared_dir(spark)
-    return lambda d: d.checkpoint(eager=True)
-
-
 def _name(q: float) -> str:
     text = f"{q:.6f}".rstrip("0").rstrip(".").replace(".", "_")
     return f"q{text}"
@@ -85,7 +79,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     # Each input below is read by an aggregate and by a join back to it.
     # Written once to the shared checkpoint folder, it is not recomputed
     # for every reader, and a lost executor does not lose it.
-    cut = _lineage_cut(df.sparkSession)
+    cut = materialize
     counts = cut(vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")))
     sizes = counts.groupBy("_g").agg(F.sum("_c").alias("_n"))
 

@@ -67,3 +67,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder now and return a
+    DataFrame that reads it back.
+
+    Use it where several branches of a plan read the same costly input (an
+    aggregate joined back to its own input, a model's features read for
+    training, scoring and baselines): the input is computed once, its
+    lineage is cut, and a lost executor does not lose it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
