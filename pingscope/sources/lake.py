@@ -45,16 +45,23 @@ def with_uptime(metrics: DataFrame) -> DataFrame:
 
 
 def read_recent_files(spark: SparkSession, path: str, n_files: int,
-                      schema: T.StructType = METRIC) -> DataFrame:
+                      schema: T.StructType = METRIC, pattern: str = "*.parquet") -> DataFrame:
     """Rows of only the ``n_files`` newest Parquet files of a lake folder.
 
-    Files are listed without reading their contents, ranked by modification
-    time (then path) and read by explicit path, so the commit log is not
-    consulted.  Only the ``n_files`` chosen paths reach the driver.
+    Files matching ``pattern`` in the folder are listed without reading
+    their contents, ranked by modification time (then path) and read by
+    explicit path.  Listing through a glob bypasses a streaming sink's
+    commit log, as a plain file listing does, so uncommitted files can be
+    read.  Zero-byte files are skipped.  Only the ``n_files`` chosen paths
+    reach the driver.
     """
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-               .option("recursiveFileLookup", "true").load(path)
-               .select("path", "modificationTime", "length"))
+    try:
+        listing = (spark.read.format("binaryFile").load(f"{path.rstrip('/')}/{pattern}")
+                   .select("path", "modificationTime", "length"))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
     chosen = [r["path"] for r in listing.where(F.col("length") > 0)
               .orderBy(F.desc("modificationTime"), F.desc("path")).limit(int(n_files)).collect()]
     if not chosen:

@@ -27,6 +27,8 @@ def test_missing_and_empty_folders_give_typed_empty_results(spark):
     assert read_lake(spark, os.path.join(d, "absent")).count() == 0
     os.makedirs(os.path.join(d, "empty"))
     assert read_lake(spark, os.path.join(d, "empty")).count() == 0
+    assert read_recent_files(spark, os.path.join(d, "empty"), 20).count() == 0
+    assert read_recent_files(spark, os.path.join(d, "absent"), 20).schema == METRIC
 
 
 def test_zero_byte_and_garbage_files(spark):
@@ -80,3 +82,24 @@ def test_table_versions_become_current_only_when_complete(spark):
     os.makedirs(os.path.join(root, "v=999999999999999-unfinished"))  # a version still being written
     assert read_current_version(spark, root).count() == 5
     assert v2.endswith(sorted(p for p in os.listdir(root) if p.startswith("v=") and "unfinished" not in p)[-1])
+
+
+def test_folder_reads_trust_the_sink_log_and_file_lists_do_not(spark):
+    from pingscope.streaming.jobs import append_parquet
+    base = tempfile.mkdtemp(prefix="sink-")
+    inbox, out, ckpt = (os.path.join(base, p) for p in ("inbox", "out", "ckpt"))
+    _metric_rows(spark, 3).coalesce(1).write.parquet(inbox)
+    q = append_parquet(spark.readStream.schema(METRIC).parquet(inbox), out, ckpt, available_now=True)
+    q.awaitTermination()
+    assert read_lake(spark, out).count() == 3
+    # A file written into the folder behind the sink's back, as a crashed
+    # writer would leave it: not in the commit log.
+    stray = tempfile.mkdtemp(prefix="stray-")
+    _metric_rows(spark, 2, start=10).coalesce(1).write.mode("overwrite").parquet(stray)
+    name = [f for f in os.listdir(stray) if f.endswith(".parquet")][0]
+    with open(os.path.join(stray, name), "rb") as src, open(os.path.join(out, "part-stray.parquet"), "wb") as dst:
+        dst.write(src.read())
+    now = time.time() + 60
+    os.utime(os.path.join(out, "part-stray.parquet"), (now, now))
+    assert read_lake(spark, out).count() == 3
+    assert read_recent_files(spark, out, 1).count() == 2
