@@ -5,8 +5,9 @@ when one endpoint holds a third of all pings.  ``exact_quantiles`` instead:
 
 1. collapses equal values to (value, multiplicity) with a partial
    aggregation, so a heavily repeated value is one row;
-2. splits each group's distinct values into buckets at approximate
-   quantiles of a bounded-size sketch;
+2. splits the distinct values of each large group (more than
+   ``rank_limit`` of them) into buckets at approximate quantiles of a
+   bounded-size sketch; small groups stay whole;
 3. totals the buckets and offsets each by the counts of the buckets below
    it, which locates the few buckets holding the wanted order statistics
    (those around ``q * (n - 1)``), and may split those again;
@@ -15,6 +16,9 @@ when one endpoint holds a third of all pings.  ``exact_quantiles`` instead:
 
 Every step is an aggregation or a window over one bucket, so work and
 memory per task are bounded by the bucket size, not by the group size.
+Inputs read by both an aggregate and a join back to it are written once to
+the shared checkpoint folder (``pingscope.session.materialize``) when the
+plan is built.
 """
 
 from __future__ import annotations
@@ -79,8 +83,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     # Each input below is read by an aggregate and by a join back to it.
     # Written once to the shared checkpoint folder, it is not recomputed
     # for every reader, and a lost executor does not lose it.
-    cut = materialize
-    counts = cut(vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    counts = materialize(vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")))
     sizes = counts.groupBy("_g").agg(F.sum("_c").alias("_n"))
 
     def wanted_ranks():
@@ -102,7 +105,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
         # the rows passed on to the next level.  Small segments have no
         # split points and stay whole (bucket 0).
         part = with_bucket(seg.join(sk, "_seg", "left"), "_v", "_s", len(splits), "_b")
-        part = cut(part.withColumn("_b", F.when(F.col("_s").isNull(), F.lit(0)).otherwise(F.col("_b")))
+        part = materialize(part.withColumn("_b", F.when(F.col("_s").isNull(), F.lit(0)).otherwise(F.col("_b")))
                    .drop("_s").repartition("_seg", "_b"))
         below = Window.partitionBy("_seg").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
         totals = (part.groupBy("_seg", "_b").agg(F.sum("_c").alias("_bc"), F.max("_base").alias("_base0"),
