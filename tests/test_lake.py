@@ -103,3 +103,11 @@ def test_folder_reads_trust_the_sink_log_and_file_lists_do_not(spark):
     os.utime(os.path.join(out, "part-stray.parquet"), (now, now))
     assert read_lake(spark, out).count() == 3
     assert read_recent_files(spark, out, 1).count() == 2
+
+
+def test_run_folders_live_under_the_checkpoint_dir(spark):
+    from pingscope.session import new_run_dir, shared_dir
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    assert shared_dir(spark).rstrip("/").endswith(base.rstrip("/").split(":")[-1])
+    a, b = new_run_dir(spark, "job"), new_run_dir(spark, "job")
+    assert a != b and os.path.isdir(a.replace("file:", "", 1)) and base.rstrip("/").split(":")[-1] in a
