@@ -123,3 +123,30 @@ def worst_endpoints(pings: DataFrame, k: int = 20, ok_codes: Sequence[int] = OK_
     order = Window.orderBy(F.asc("uptime_pct"), F.desc("pings"), F.asc("url"))
     return top.withColumn("rank", F.row_number().over(order).cast("int")).select(
         "rank", "url", "pings", "errors", "uptime_pct")
+
+
+def status_minutes(windows: DataFrame, slow_ms: float = SLOW_MS) -> DataFrame:
+    """Per endpoint, how many minute windows were OK, SLOW and DOWN (DOWN on
+    any error; SLOW above ``slow_ms`` mean latency), and the DOWN share."""
+    w = windows.where(F.col("url").isNotNull())
+    down = F.col("error_count") > 0
+    slow = ~down & is_valid_number("avg_latency") & (F.col("avg_latency") > float(slow_ms))
+    return (w.groupBy("url")
+            .agg(F.count(F.lit(1)).alias("windows"), F.count_if(~down & ~slow).alias("ok_minutes"),
+                 F.count_if(slow).alias("slow_minutes"), F.count_if(down).alias("down_minutes"))
+            .withColumn("down_share", F.col("down_minutes") / F.col("windows")))
+
+
+def sla_breaches(windows: DataFrame, target_pct: float = 99.9) -> DataFrame:
+    """Days on which an endpoint's ping-weighted uptime fell below
+    ``target_pct``, with the share of the day's error budget spent (errors
+    over the errors the target allows; above 1 means a breach)."""
+    daily = (windows.where(F.col("url").isNotNull())
+             .groupBy("url", utc_day("start_time").alias("day"))
+             .agg(F.sum("total_pings").alias("pings"), F.sum("error_count").alias("errors")))
+    allowed = F.col("pings").cast("double") * F.lit(1.0 - float(target_pct) / 100.0)
+    return (daily.withColumn("uptime_pct", uptime_pct("pings", "errors"))
+            .withColumn("budget_used", F.try_divide(F.col("errors").cast("double"), allowed))
+            .where(F.col("uptime_pct") < float(target_pct))
+            .select("url", "day", F.col("pings").cast("long").alias("pings"),
+                    F.col("errors").cast("long").alias("errors"), "uptime_pct", "budget_used"))

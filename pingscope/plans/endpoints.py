@@ -283,3 +283,32 @@ SELECT norm_url, count(*)::BIGINT AS monitors, list_sort(list(monitor_id)) AS mo
   SELECT monitor_id, regexp_replace(lower(trim(url, E' \\t\\n\\r\\x0B\\x0C')), '/$', '') AS norm_url FROM monitors)
 GROUP BY norm_url HAVING count(*) >= 2
 """
+
+
+def status_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes each endpoint spent OK, SLOW and DOWN, and its DOWN share."""
+    return U.status_minutes(_minutes(spark, root))
+
+
+STATUS_MINUTES_SQL = "WITH " + _MIN_CTE + """
+SELECT url, count(*)::BIGINT AS windows,
+       count(*) FILTER (WHERE error_count = 0 AND NOT coalesce(avg_latency > 300 AND NOT isnan(avg_latency), false))::BIGINT AS ok_minutes,
+       count(*) FILTER (WHERE error_count = 0 AND avg_latency > 300 AND NOT isnan(avg_latency))::BIGINT AS slow_minutes,
+       count(*) FILTER (WHERE error_count > 0)::BIGINT AS down_minutes,
+       count(*) FILTER (WHERE error_count > 0) / count(*) AS down_share
+FROM w WHERE url IS NOT NULL GROUP BY url
+"""
+
+
+def sla_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Endpoint-days below a 99.9 % uptime target, with error budget spent."""
+    return U.sla_breaches(_minutes(spark, root), 99.9)
+
+
+SLA_BREACHES_SQL = "WITH " + _MIN_CTE + """,
+d AS (SELECT url, CAST(start_time AS DATE) AS day, sum(total_pings)::BIGINT AS pings,
+             sum(error_count)::BIGINT AS errors FROM w WHERE url IS NOT NULL GROUP BY 1, 2)
+SELECT url, day, pings, errors, (pings - errors) / pings * 100 AS uptime_pct,
+       errors / (pings * (1.0 - 99.9 / 100.0)) AS budget_used
+FROM d WHERE (pings - errors) / pings * 100 < 99.9
+"""
