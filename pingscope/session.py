@@ -55,8 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
         configured = tempfile.mkdtemp(prefix="pingscope-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
-        configured = sc.getCheckpointDir() or configured
     return configured
 
 
