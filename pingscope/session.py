@@ -17,6 +17,9 @@ def build_session(master: str | None = None, app_name: str = "pingscope",
     Sessions run in UTC, with adaptive execution on so that shuffle widths,
     join strategies and skewed partitions are re-planned at run time, and
     with microsecond Parquet timestamps so that lake filters push down.
+    Streaming state (open windows, sessions, dedup keys for every endpoint)
+    is kept in RocksDB on local disk instead of the JVM heap, with changelog
+    checkpoints so each micro-batch uploads only what changed.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +30,9 @@ def build_session(master: str | None = None, app_name: str = "pingscope",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
