@@ -17,7 +17,7 @@ from pingscope.functions.health import (
     latency_text, service_status, status_text, uptime_delta, uptime_pct,
 )
 from pingscope.functions.numeric import is_valid_number, round_half_even
-from pingscope.functions.timefmt import clock_text, utc_literal
+from pingscope.functions.timefmt import clock_text, utc_day, utc_literal
 from pingscope.operators.quantiles import exact_quantiles
 from pingscope.schemas import METRIC_COLUMNS, SERIES_ROWS, SLOW_MS, TABLE_ROWS, UPTIME_FLOOR
 
@@ -66,13 +66,23 @@ def having_status(metrics: DataFrame, statuses: Iterable[str] = ("DOWN", "SLOW")
     return with_status(metrics).where(F.col("status").isin(list(statuses)))
 
 
-def between(df: DataFrame, start, end, col: str = "end_time") -> DataFrame:
+def between(df: DataFrame, start, end, col: str = "end_time", date_col: str = "date",
+            date_slack_days: int = 1) -> DataFrame:
     """Rows with ``start <= col < end`` (text bounds are UTC); the filter
-    pushes down to Parquet."""
+    pushes down to Parquet.
+
+    On a lake partitioned by ``date_col`` (a UTC date near ``col``, such as
+    the window start's), a matching range on the partition column is added,
+    widened by ``date_slack_days``, so Spark skips whole date folders.
+    """
     c = F.col(col)
     lo = utc_literal(start) if isinstance(start, str) else F.lit(start)
     hi = utc_literal(end) if isinstance(end, str) else F.lit(end)
-    return df.where((c >= lo) & (c < hi))
+    out = df.where((c >= lo) & (c < hi))
+    if date_col in df.columns:
+        out = out.where((F.col(date_col) >= F.date_sub(utc_day(lo), int(date_slack_days)))
+                        & (F.col(date_col) <= F.date_add(utc_day(hi), int(date_slack_days))))
+    return out
 
 
 def recent_windows(metrics: DataFrame, n: int = TABLE_ROWS, newest_first: bool = False) -> DataFrame:

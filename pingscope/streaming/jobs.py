@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pingscope.functions.health import is_error, uptime_pct
+from pingscope.functions.timefmt import utc_day
 from pingscope.operators.probes import to_pings
 from pingscope.operators.reports import newest_per_url
 from pingscope.operators.outages import window_status
@@ -77,10 +78,14 @@ def distinct_message_records(messages: DataFrame, horizon: str = "1 hour") -> Da
 
 
 def append_parquet(df: DataFrame, path: str, checkpoint: str, available_now: bool = False,
-                   processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
-    """Start an append-mode Parquet file sink with its own checkpoint."""
+                   processing_time: str | None = None, name: str | None = None,
+                   partition_by: Sequence[str] = ()) -> StreamingQuery:
+    """Start an append-mode Parquet file sink with its own checkpoint,
+    optionally partitioned into folders by ``partition_by`` columns."""
     w = (df.writeStream.format("parquet").outputMode("append")
          .option("path", path).option("checkpointLocation", checkpoint))
+    if partition_by:
+        w = w.partitionBy(*partition_by)
     if name:
         w = w.queryName(name)
     if available_now:
@@ -120,15 +125,27 @@ class Pipeline:
 
 def start_pipeline(messages: DataFrame, raw_path: str, metrics_path: str, checkpoint_root: str,
                    size: str = WINDOW, lateness: str = LATENESS, available_now: bool = False,
-                   processing_time: str | None = None) -> Pipeline:
+                   processing_time: str | None = None, by_date: bool = True) -> Pipeline:
     """The stream job: decode topic records, append every ping (bad ones as
     null rows) to the raw lake, and each closed window per endpoint to the
-    metrics lake.  One checkpoint folder per query."""
+    metrics lake.  One checkpoint folder per query.
+
+    With ``by_date`` both lakes are partitioned into ``date=`` folders (UTC
+    date of the ping, or of the window start), so time-range reads prune
+    whole days; pings without a time go to the null partition.
+    """
     pings = decode_pings(messages)
-    raw = append_parquet(pings, raw_path, f"{checkpoint_root}/raw", available_now, processing_time)
-    metrics = append_parquet(stream_metrics(pings, size, lateness), metrics_path,
-                             f"{checkpoint_root}/metrics", available_now, processing_time)
-    return Pipeline(raw, metrics)
+    metrics = stream_metrics(pings, size, lateness)
+    part: tuple[str, ...] = ()
+    if by_date:
+        pings = pings.withColumn("date", utc_day("timestamp"))
+        metrics = metrics.withColumn("date", utc_day("start_time"))
+        part = ("date",)
+    raw = append_parquet(pings, raw_path, f"{checkpoint_root}/raw", available_now, processing_time,
+                         partition_by=part)
+    metrics_q = append_parquet(metrics, metrics_path, f"{checkpoint_root}/metrics", available_now,
+                               processing_time, partition_by=part)
+    return Pipeline(raw, metrics_q)
 
 
 def start_latest_status(pings: DataFrame, table_root: str, checkpoint: str, size: str = WINDOW,
@@ -165,6 +182,7 @@ def probe_pings(attempts: DataFrame) -> DataFrame:
 
 
 def read_back(spark: SparkSession, path: str, schema=METRIC) -> DataFrame:
-    """Batch read of a streaming sink folder, trusting its commit log."""
-    return read_lake(spark, path, schema)
+    """Batch read of a streaming sink folder, trusting its commit log, with
+    the lake's own columns (partition columns such as ``date`` left out)."""
+    return read_lake(spark, path, schema).select(*schema.fieldNames())
 

@@ -111,3 +111,21 @@ def test_run_folders_live_under_the_checkpoint_dir(spark):
     assert shared_dir(spark).rstrip("/").endswith(base.rstrip("/").split(":")[-1])
     a, b = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert a != b and os.path.isdir(a.replace("file:", "", 1)) and base.rstrip("/").split(":")[-1] in a
+
+
+def test_time_range_prunes_date_folders(spark):
+    from pyspark.sql import functions as F
+    from pingscope.operators.reports import between
+    from pingscope.plans.maintenance import backfill_metrics_table
+    from pingscope.sources.tables import read_table
+    from tests.helpers import data_root
+    raw = read_table(spark, data_root("sf0.001"), "raw_pings")
+    table = tempfile.mkdtemp(prefix="metrics-")
+    backfill_metrics_table(spark, raw.select("timestamp", "url", "status_code", "latency_ms", "db_status"), table)
+    lake = read_current_version(spark, table)
+    got = between(lake, "2025-04-06 00:00:00", "2025-04-06 06:00:00")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+    want = lake.where((F.col("end_time") >= F.lit("2025-04-06T00:00:00Z").cast("timestamp"))
+                      & (F.col("end_time") < F.lit("2025-04-06T06:00:00Z").cast("timestamp")))
+    assert got.count() == want.count() > 0
