@@ -85,15 +85,30 @@ def between(df: DataFrame, start, end, col: str = "end_time", date_col: str = "d
     return out
 
 
-def recent_windows(metrics: DataFrame, n: int = TABLE_ROWS, newest_first: bool = False) -> DataFrame:
-    """The ``n`` newest windows over all endpoints, oldest first by default."""
-    top = metrics.orderBy(*newest_order()).limit(int(n))
-    return top if newest_first else top.orderBy(*oldest_order())
+def newest_rows(metrics: DataFrame, n: int, by: Sequence[str] = ()) -> DataFrame:
+    """The ``n`` newest rows overall (``by=()``) or per group of ``by``.
+
+    Overall it is a distributed top-k; per group a row number that Spark
+    limits to ``n`` per group inside each task before the shuffle.
+    """
+    if not by:
+        return metrics.orderBy(*newest_order()).limit(int(n))
+    w = Window.partitionBy(*by).orderBy(*newest_order())
+    return metrics.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= int(n)).drop("_rn")
+
+
+def recent_windows(metrics: DataFrame, n: int = TABLE_ROWS, newest_first: bool = False,
+                   by: Sequence[str] = ()) -> DataFrame:
+    """The ``n`` newest windows (overall, or per group of ``by``), oldest
+    first by default."""
+    top = newest_rows(metrics, n, by)
+    return top.orderBy(*by, *(newest_order() if newest_first else oldest_order()))
 
 
-def latest_window(metrics: DataFrame) -> DataFrame:
-    """The newest window, which defines current state; no freshness check."""
-    return metrics.orderBy(*newest_order()).limit(1)
+def latest_window(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The newest window (overall, or per group of ``by``), which defines
+    current state; no freshness check."""
+    return newest_rows(metrics, 1, by)
 
 
 def recent_windows_per_url(metrics: DataFrame, n: int = TABLE_ROWS) -> DataFrame:
@@ -147,10 +162,11 @@ def window_count(metrics: DataFrame, n: int = TABLE_ROWS) -> DataFrame:
     return metrics.agg(F.least(F.count(F.lit(1)), F.lit(int(n)).cast("long")).alias("windows"))
 
 
-def kpi_snapshot(metrics: DataFrame) -> DataFrame:
-    """Formatted KPIs of the newest window."""
+def kpi_snapshot(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Formatted KPIs of the newest window (overall, or per group of ``by``)."""
     u = uptime_pct()
-    return latest_window(metrics).select(
+    return latest_window(metrics, by).select(
+        *by,
         clock_text("end_time").alias("last_update"),
         round_half_even("avg_latency", 2).alias("latency"),
         F.col("error_count").alias("errors"),
@@ -158,16 +174,21 @@ def kpi_snapshot(metrics: DataFrame) -> DataFrame:
         uptime_delta(u).alias("delta"))
 
 
-def latency_series(metrics: DataFrame, n: int = SERIES_ROWS, slow_ms: float = SLOW_MS) -> DataFrame:
-    """Latency chart data: the ``n`` newest windows and the slow threshold."""
-    return (metrics.orderBy(*newest_order()).limit(int(n))
-            .select("end_time", "url", "avg_latency", F.lit(float(slow_ms)).alias("threshold_ms")))
+def latency_series(metrics: DataFrame, n: int = SERIES_ROWS, slow_ms: float = SLOW_MS,
+                   by: Sequence[str] = ()) -> DataFrame:
+    """Latency chart data: the ``n`` newest windows (overall, or per group of
+    ``by``) and the slow threshold."""
+    extra = [c for c in by if c != "url"]
+    return (newest_rows(metrics, n, by)
+            .select(*extra, "end_time", "url", "avg_latency", F.lit(float(slow_ms)).alias("threshold_ms")))
 
 
-def uptime_series(metrics: DataFrame, n: int = SERIES_ROWS) -> DataFrame:
-    """Uptime chart data: the ``n`` newest windows with their errors."""
-    return (metrics.orderBy(*newest_order()).limit(int(n))
-            .select("end_time", "url", uptime_pct().alias("uptime_pct"), "error_count"))
+def uptime_series(metrics: DataFrame, n: int = SERIES_ROWS, by: Sequence[str] = ()) -> DataFrame:
+    """Uptime chart data: the ``n`` newest windows (overall, or per group of
+    ``by``) with their errors."""
+    extra = [c for c in by if c != "url"]
+    return (newest_rows(metrics, n, by)
+            .select(*extra, "end_time", "url", uptime_pct().alias("uptime_pct"), "error_count"))
 
 
 def recent_table(metrics: DataFrame, n: int = TABLE_ROWS) -> DataFrame:

@@ -46,3 +46,21 @@ def test_describe_quartiles_interpolate(spark):
     a = d["avg_latency"]
     assert (a["count"], a.min, a.q1, a.median, a.q3, a.max) == (4, 1.0, 1.75, 2.5, 4.75, 10.0)
     assert d["total_pings"]["count"] == 6 and d["error_count"].std == 0.0
+
+
+def test_per_endpoint_forms_match_the_global_ones_per_endpoint(spark):
+    t = dt.datetime(2025, 1, 1)
+    rows = [(t + dt.timedelta(minutes=i), t + dt.timedelta(minutes=i + 1), u, float(i), 2, i % 2)
+            for i in range(12) for u in ("a", "b", None)]
+    m = spark.createDataFrame(rows, SCHEMA)
+    per = R.recent_windows(m, 3, by=("url",)).collect()
+    for u in ("a", "b", None):
+        mine = [r for r in per if r.url == u]
+        alone = R.recent_windows(m.where(m.url.eqNullSafe(u)), 3).collect()
+        assert [tuple(r) for r in mine] == [tuple(r) for r in alone]
+    latest = {r.url: r.end_time.minute for r in R.latest_window(m, by=("url",)).collect()}
+    assert latest == {"a": 12, "b": 12, None: 12}
+    k = {r.url: r for r in R.kpi_snapshot(m, by=("url",)).collect()}
+    assert k["a"].last_update == "00:12:00" and k["a"].delta == "-50.0%"
+    assert R.latency_series(m, 5, by=("url",)).count() == 15
+    assert R.uptime_series(m, 5, by=("url",)).count() == 15
