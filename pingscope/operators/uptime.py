@@ -12,10 +12,18 @@ from pingscope.functions.timefmt import utc_day, utc_hour_of_day
 from pingscope.schemas import OK_CODES, SLOW_MS
 
 
-def overall_uptime(metrics: DataFrame, by: Sequence[str] = (), digits: int | None = 2) -> DataFrame:
-    """Unweighted mean of per-window uptime: every window weighs the same,
-    whatever its ping count (repeated windows included)."""
-    mean = F.avg(uptime_pct())
+def overall_uptime(metrics: DataFrame, by: Sequence[str] = (), digits: int | None = 2,
+                   weighted: bool = False) -> DataFrame:
+    """Mean uptime over windows.
+
+    By default the unweighted mean of per-window uptime: every window weighs
+    the same, whatever its ping count (repeated windows included).  With
+    ``weighted`` it is good pings over all pings instead.
+    """
+    if weighted:
+        mean = uptime_pct(F.sum("total_pings"), F.sum("error_count"))
+    else:
+        mean = F.avg(uptime_pct())
     if digits is not None:
         mean = round_half_even(mean, digits)
     return metrics.groupBy(*by).agg(F.count(F.lit(1)).alias("windows"), mean.alias("overall_uptime"))

@@ -40,6 +40,12 @@ def decode_pings(messages: DataFrame, value: str = "value", keep: Sequence[str]
     )
 
 
+def with_event_time(df: DataFrame, col: str = "timestamp") -> DataFrame:
+    """Replace ISO-8601 text in ``col`` by the instant it denotes (null when
+    the text is not a date-time with an offset); never fails."""
+    return df.withColumn(col, parse_iso_instant(F.col(col)))
+
+
 def encode_pings(pings: DataFrame, zone: str = PROBER_ZONE, keep: Sequence[str] = ()) -> DataFrame:
     """Typed pings to UTF-8 JSON message values, one per ping.
 

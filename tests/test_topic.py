@@ -70,3 +70,9 @@ def test_encode_then_decode_is_identity(spark, rows):
                 assert math.isnan(b)
             else:
                 assert a == b
+
+
+def test_with_event_time_parses_in_place(spark):
+    from pingscope.sources.topic import with_event_time
+    df = spark.createDataFrame([("2025-07-01T00:00:00-04:00",), ("junk",)], "timestamp string")
+    assert [r[0] for r in with_event_time(df).collect()] == [dt.datetime(2025, 7, 1, 4, 0), None]

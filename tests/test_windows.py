@@ -48,6 +48,7 @@ def test_unweighted_and_weighted_uptime(spark):
     assert (o.windows, o.overall_uptime) == (8, 56.25)
     total = [r for r in weighted_uptime(m).collect() if r.is_total][0]
     assert (total.pings, total.errors, total.uptime_pct) == (10, 4, 60.0)
+    assert overall_uptime(m, weighted=True).collect()[0].overall_uptime == 60.0
 
 
 def test_dedup_keeps_most_complete_and_rollup_weights(spark):
