@@ -67,20 +67,23 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str = TOPIC, starting: str = "latest",
-               fail_on_data_loss: bool = False) -> DataFrame:
+               fail_on_data_loss: bool = False, max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to the topic as a stream of broker records.
 
     A new query starts at ``starting``; offsets that expired before they
-    were read are tolerated unless ``fail_on_data_loss``.  Needs the Kafka
-    connector on the classpath.
+    were read are tolerated unless ``fail_on_data_loss``.  A backlog is
+    consumed in micro-batches of at most ``max_offsets_per_trigger``
+    records, so a restart after an outage does not read it all at once.
+    Needs the Kafka connector on the classpath.
     """
-    return (spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", starting)
-            .option("failOnDataLoss", str(bool(fail_on_data_loss)).lower())
-            .load()
-            .withColumnRenamed("timestamp", "broker_time"))
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting)
+              .option("failOnDataLoss", str(bool(fail_on_data_loss)).lower()))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
+    return reader.load().withColumnRenamed("timestamp", "broker_time")
 
 
 def read_message_files(spark: SparkSession, folder: str, glob: str | None = None,
