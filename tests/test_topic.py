@@ -76,3 +76,13 @@ def test_with_event_time_parses_in_place(spark):
     from pingscope.sources.topic import with_event_time
     df = spark.createDataFrame([("2025-07-01T00:00:00-04:00",), ("junk",)], "timestamp string")
     assert [r[0] for r in with_event_time(df).collect()] == [dt.datetime(2025, 7, 1, 4, 0), None]
+
+
+def test_event_time_needs_a_text_timestamp(spark):
+    from pingscope.operators.messages import event_times
+    # Made-up messages: a numeric timestamp, a text one, and one with a NaN latency.
+    values = [b'{"timestamp": 12345, "url": "a"}', b'{"timestamp": "2025-07-01T00:00:00-04:00"}',
+              b'{"timestamp": "junk", "latency_ms": NaN}', b'{"url": "a"}']
+    df = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "partition int, offset long, value binary")
+    got = [(r.offset, r.ts_text, r.event_time) for r in event_times(df).orderBy("offset").collect()]
+    assert got == [(1, "2025-07-01T00:00:00-04:00", dt.datetime(2025, 7, 1, 4, 0)), (2, "junk", None)]
