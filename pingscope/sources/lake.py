@@ -45,11 +45,12 @@ def with_uptime(metrics: DataFrame) -> DataFrame:
 
 
 def read_recent_files(spark: SparkSession, path: str, n_files: int,
-                      schema: T.StructType = METRIC, pattern: str = "*.parquet") -> DataFrame:
+                      schema: T.StructType = METRIC, pattern: str = "{*.parquet,*/*.parquet}") -> DataFrame:
     """Rows of only the ``n_files`` newest Parquet files of a lake folder.
 
-    Files matching ``pattern`` in the folder are listed without reading
-    their contents, ranked by modification time (then path) and read by
+    Files matching ``pattern`` in the folder (by default its own Parquet
+    files and those one partition folder down, such as ``date=...``) are
+    listed without reading their contents, ranked by modification time (then path) and read by
     explicit path.  Listing through a glob bypasses a streaming sink's
     commit log, as a plain file listing does, so uncommitted files can be
     read.  Zero-byte files are skipped.  Only the ``n_files`` chosen paths

@@ -129,3 +129,16 @@ def test_time_range_prunes_date_folders(spark):
     want = lake.where((F.col("end_time") >= F.lit("2025-04-06T00:00:00Z").cast("timestamp"))
                       & (F.col("end_time") < F.lit("2025-04-06T06:00:00Z").cast("timestamp")))
     assert got.count() == want.count() > 0
+
+
+def test_newest_files_of_a_date_partitioned_stream_lake(spark):
+    from pingscope.sources.topic import read_message_files
+    from pingscope.streaming.jobs import start_pipeline
+    from tests.helpers import data_root
+    base = tempfile.mkdtemp(prefix="job-")
+    job = start_pipeline(read_message_files(spark, data_root("sf0.001"), "ping_messages.parquet"),
+                         f"{base}/raw", f"{base}/metrics", f"{base}/ckpt", available_now=True)
+    job.await_all()
+    assert any(d.startswith("date=") for d in os.listdir(f"{base}/metrics"))
+    newest = read_recent_files(spark, f"{base}/metrics", 50)
+    assert 0 < newest.count() <= read_lake(spark, f"{base}/metrics").count()
