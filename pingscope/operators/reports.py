@@ -18,7 +18,7 @@ from pingscope.functions.health import (
 )
 from pingscope.functions.numeric import is_valid_number, round_half_even
 from pingscope.functions.timefmt import clock_text, utc_day, utc_literal
-from pingscope.operators.quantiles import exact_quantiles
+from pingscope.operators.quantiles import approx_quantiles, exact_quantiles
 from pingscope.schemas import METRIC_COLUMNS, SERIES_ROWS, SLOW_MS, TABLE_ROWS, UPTIME_FLOOR
 
 
@@ -206,11 +206,15 @@ def raw_preview(pings: DataFrame, n: int = 5) -> DataFrame:
 MEASURES = ("avg_latency", "total_pings", "error_count")
 
 
-def describe_metrics(metrics: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+def describe_metrics(metrics: DataFrame, measures: Sequence[str] = MEASURES, exact: bool = True,
+                     rank_error: float = 0.001) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per measure.
 
     Null and NaN values are left out.  Quartiles interpolate linearly and
-    are exact, computed without gathering a measure into one task.
+    are exact, computed without gathering a measure into one task.  With
+    ``exact=False`` they come from a sketch instead (each is a measured
+    value within ``rank_error * count`` ranks of the exact position): one
+    pass, nothing checkpointed, for quick looks at very large lakes.
     """
     long = metrics.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures
@@ -218,10 +222,14 @@ def describe_metrics(metrics: DataFrame, measures: Sequence[str] = MEASURES) ->
     moments = long.groupBy("measure").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
-    # Three groups over the whole lake: two narrowing passes of 64 buckets
-    # leave each ranking task about 1/4096 of a measure's distinct values.
-    quarts = exact_quantiles(long, ["measure"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"],
-                             buckets=64, levels=2).drop("n")
+    if exact:
+        # Three groups over the whole lake: two narrowing passes of 64 buckets
+        # leave each ranking task about 1/4096 of a measure's distinct values.
+        quarts = exact_quantiles(long, ["measure"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"],
+                                 buckets=64, levels=2).drop("n")
+    else:
+        quarts = approx_quantiles(long, ["measure"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"],
+                                  rank_error=rank_error).drop("n")
     names = metrics.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
     return (names.join(moments, "measure", "left").join(quarts, "measure", "left")
             .select("measure", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),

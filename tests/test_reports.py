@@ -64,3 +64,19 @@ def test_per_endpoint_forms_match_the_global_ones_per_endpoint(spark):
     assert k["a"].last_update == "00:12:00" and k["a"].delta == "-50.0%"
     assert R.latency_series(m, 5, by=("url",)).count() == 15
     assert R.uptime_series(m, 5, by=("url",)).count() == 15
+
+
+def test_sketched_statistics_stay_close_to_exact(spark):
+    import random
+    rnd = random.Random(5)
+    t0 = dt.datetime(2025, 1, 1)
+    rows = [(t0, t0, "a", rnd.expovariate(1 / 150), rnd.randint(1, 60), rnd.randint(0, 3)) for _ in range(5000)]
+    m = spark.createDataFrame(rows, SCHEMA)
+    exact = {r.measure: r for r in R.describe_metrics(m).collect()}
+    quick = {r.measure: r for r in R.describe_metrics(m, exact=False).collect()}
+    lat = sorted(r[3] for r in rows)
+    for q, name in [(0.25, "q1"), (0.5, "median"), (0.75, "q3")]:
+        rank = lat.index(quick["avg_latency"][name])
+        assert abs(rank - q * len(lat)) <= 0.01 * len(lat) + 1
+    for k in ("count", "mean", "std", "min", "max"):
+        assert quick["total_pings"][k] == exact["total_pings"][k]
