@@ -29,7 +29,13 @@ def stream_metrics(pings: DataFrame, size: str = WINDOW, lateness: str = LATENES
                    keys: Sequence[str] = ("url",), ok_codes: Sequence[int] = OK_CODES,
                    slide: str | None = None) -> DataFrame:
     """Watermarked window metrics; in append mode each window is emitted once,
-    when the watermark passes its end."""
+    when the watermark passes its end.
+
+    The watermark is shared by all endpoints: one ping stamped in the future
+    closes every endpoint's open windows early, and later rows for those
+    windows are dropped from the metrics (the raw lake keeps them; a batch
+    backfill recovers the complete windows).
+    """
     return window_metrics(pings.withWatermark("timestamp", lateness), size, keys, ok_codes, slide)
 
 
@@ -133,6 +139,10 @@ def start_pipeline(messages: DataFrame, raw_path: str, metrics_path: str, checkp
     With ``by_date`` both lakes are partitioned into ``date=`` folders (UTC
     date of the ping, or of the window start), so time-range reads prune
     whole days; pings without a time go to the null partition.
+
+    A checkpoint fixes the window size, keys, measures and state partition
+    count (``spark.sql.shuffle.partitions`` at first start); change any of
+    them only together with new checkpoint folders.
     """
     pings = decode_pings(messages)
     metrics = stream_metrics(pings, size, lateness)
