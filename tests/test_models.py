@@ -46,3 +46,24 @@ def test_profile_clusters_cover_every_endpoint(spark):
             .select("url").distinct().collect()}
     assert {r.url for r in out} == urls
     assert all(0 <= r.cluster < 4 and 0 <= r.peak_hour < 24 and r.distance >= 0 for r in out)
+
+
+def test_down_labels_need_the_next_minute(spark):
+    import datetime as dt
+    t0 = dt.datetime(2025, 1, 1)
+    schema = ("start_time timestamp, end_time timestamp, url string, avg_latency double, "
+              "total_pings long, error_count long")
+
+    def w(minute, errors, url="a"):
+        s = t0 + dt.timedelta(minutes=minute)
+        return (s, s + dt.timedelta(minutes=1), url, 10.0, 4, errors)
+
+    rows = [w(0, 0), w(1, 2), w(2, 0), w(5, 1), w(6, 0), w(0, 1, "b"), w(3, 1, None)]
+    f = {(r.url, r.start_time.minute): r for r in down_features(spark.createDataFrame(rows, schema)).collect()}
+    assert f[("a", 0)].label == 1          # minute 1 follows and is down
+    assert f[("a", 1)].label == 0          # minute 2 follows and is up
+    assert f[("a", 2)].label == 0          # the next window is three minutes later
+    assert f[("a", 5)].label == 0 and f[("a", 6)].label is None   # last window: unlabeled
+    assert f[("b", 0)].label is None and ("None", 3) not in f and all(k[0] is not None for k in f)
+    assert (f[("a", 1)].down_now, f[("a", 1)].recent_down, f[("a", 1)].prev_minute) == (1, 1, 1)
+    assert (f[("a", 5)].recent_down, f[("a", 5)].prev_minute) == (2, 0)
