@@ -141,7 +141,9 @@ def latency_profile_clusters(pings: DataFrame, k: int = 4, seed: int = 7, max_it
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    prof = hourly_profiles(pings).where(F.col("mean_latency") > 0)
+    # Profiles feed the size check, every k-means pass and the assignment:
+    # computed once from the raw lake (one row per endpoint).
+    prof = materialize(hourly_profiles(pings).where(F.col("mean_latency") > 0))
     cols = [f"h{h:02d}" for h in range(24)]
     n = prof.count()
     if n == 0:
