@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import os
 
-from pingscope.llm import decontaminate, exact_dedup, mixing, near_dedup, sharding, url_filter
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+from pingscope.llm import decontaminate, exact_dedup, mixing, near_dedup, quality, sharding, token_records, toxicity, url_filter
 from pingscope.session import new_run_dir
 from pingscope.sources.tables import read_table
 
 #: Longest rule that fits a url decides.
 URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
 SHARDS = 40
+#: File of the tokenizer folder, and the id that ends each document.
+TOKENIZER, END_ID = "word_bpe_49k.json", 2
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,7 +30,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), is_contaminated().alias("contaminated"))
 
 
-def is_contaminated():
+def is_contaminated() -> Column:
     """A document counts as contaminated when benchmark passages hold a twentieth of its words."""
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
 
@@ -58,3 +62,37 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Forty shards whose row counts differ by one at most."""
     rows = sharding.assign_shards(read_table(spark, sf_dir, "documents"), SHARDS)
     return rows.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def is_held_out(folds: int, fold: int) -> Column:
+    """Rows that models never learn from: their checksum of ``doc_id`` has this remainder."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    model = toxicity.train(docs, labels.where(~is_held_out(5, 0)))
+    scored = toxicity.toxicity(docs, model).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", is_held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "direct", "misspelled", "quoted")
+
+
+def token_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write the token ids of ``docs`` to record files and check what the files hold."""
+    folder = new_run_dir(spark, "token-records")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    index = token_records.write_records(docs, folder, tokenizer, END_ID, by_word=True)
+    records = token_records.read_records(index, folder, tokenizer, END_ID)
+    return records.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "file", "offset")
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token ids of all documents in record files: where each lies, with its checksum."""
+    return token_ids(spark, read_table(spark, sf_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document, learned from heuristics that vote, without any labels."""
+    docs = read_table(spark, sf_dir, "documents")
+    scored = quality.quality(docs, quality.train(docs))
+    return scored.select(F.col("id").alias("doc_id"), "score", (F.col("score") >= 0.5).alias("kept"), "votes", "vote_score")

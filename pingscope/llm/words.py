@@ -101,13 +101,13 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def boundaries(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end positions of runs of ``inside`` bytes, cut at row boundaries."""
+def boundaries(inside: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end positions of runs of ``inside`` bytes, cut before the positions ``cuts``."""
     begin, end = inside.copy(), inside.copy()
     if len(inside):
         begin[1:] &= ~inside[:-1]
         end[:-1] &= ~inside[1:]
-        cuts = offsets[(offsets > 0) & (offsets < len(inside))]
+        cuts = cuts[(cuts > 0) & (cuts < len(inside))]
         begin[cuts] = inside[cuts]
         end[cuts - 1] = inside[cuts - 1]
     return np.flatnonzero(begin), np.flatnonzero(end) + 1
