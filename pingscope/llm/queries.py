@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from pingscope.llm import decontaminate, exact_dedup, mixing, near_dedup, quality, sharding, token_records, toxicity, url_filter
+from pingscope.llm import decontaminate, exact_dedup, lm_score, mixing, near_dedup, quality, sharding, token_records, toxicity, url_filter
 from pingscope.session import new_run_dir
 from pingscope.sources.tables import read_table
 
@@ -96,3 +96,9 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     scored = quality.quality(docs, quality.train(docs))
     return scored.select(F.col("id").alias("doc_id"), "score", (F.col("score") >= 0.5).alias("kept"), "votes", "vote_score")
+
+
+def text_log_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How probable each document is under a model of six sevenths of the documents."""
+    scored = lm_score.score_texts(read_table(spark, sf_dir, "documents"), ~is_held_out(7, 2)).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", is_held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
