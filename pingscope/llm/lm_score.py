@@ -25,7 +25,7 @@ from pingscope.llm.store import keep
 from pingscope.llm.words import mix, words_of
 
 #: Words of a chunk, bits of the filter (32 MB) and bits that a level of a pair sets.
-CHUNK_WORDS, FILTER_BITS, PROBES = 1 << 21, 1 << 28, 3
+CHUNK_WORDS, FILTER_BITS, PROBES = 1 << 20, 1 << 28, 3
 #: Most weight that pair counts get, and the word count at which they get half of it.
 PAIR_WEIGHT, PAIR_HALF = 0.6, 10
 
@@ -33,6 +33,8 @@ _U = np.uint64
 #: Stands for the end of a text, which is a token and the context of the first word.
 _END = 0x656E64
 _PAIR_BYTES = 5
+#: Pairs that are looked up at once.
+_BLOCK = 1 << 17
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -137,6 +139,9 @@ class PairFilter:
 
     def levels(self, pairs: np.ndarray) -> np.ndarray:
         """Level of each pair: the logarithm to base 2 of its count, rounded down."""
+        return np.concatenate([self._levels(pairs[i:i + _BLOCK]) for i in range(0, len(pairs), _BLOCK)])
+
+    def _levels(self, pairs: np.ndarray) -> np.ndarray:
         size = FILTER_BITS >> self.part_bits
         start = (pairs >> _U(64 - self.part_bits)) * _U(size)
         low = pairs & _U((1 << 8 * _PAIR_BYTES) - 1)
