@@ -14,9 +14,20 @@ def _c(col: Column | str) -> Column:
 def is_json_object(text: Column | str) -> Column:
     """True when the text parses as a JSON object (``{}`` included).
 
-    Arrays, scalars, HTML, empty and null text are not objects.
+    Arrays, scalars, HTML, empty and null text are not objects, nor is an
+    object with anything after its closing brace.
     """
-    return F.json_object_keys(_c(text)).isNotNull()
+    return sole_object(text, "map<string,string>").isNotNull()
+
+
+def sole_object(text: Column | str, fields: str) -> Column:
+    """The text's JSON object read as type ``fields``; null unless the text is one object.
+
+    Spark's JSON reader stops after the first value.  Inside brackets it has
+    to read the text to its end.
+    """
+    found = F.from_json(F.concat(F.lit("["), _c(text), F.lit("]")), f"array<{fields}>")
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
 def health_field(body: Column | str, key: str = HEALTH_KEY, default: str = HEALTH_DEFAULT) -> Column:
@@ -27,7 +38,7 @@ def health_field(body: Column | str, key: str = HEALTH_KEY, default: str = HEALT
     body that is not a JSON object gives null.
     """
     b = _c(body)
-    keys = F.json_object_keys(b)
+    keys = F.when(is_json_object(b), F.json_object_keys(b))
     path = "$." + key if key.isidentifier() else "$['" + key.replace("'", "\\'") + "']"
     return (F.when(keys.isNull(), F.lit(None).cast("string"))
             .when(F.array_contains(keys, F.lit(key)), F.get_json_object(b, path))

@@ -67,7 +67,8 @@ def down_risk(windows: DataFrame, cutoff: str, prior: float = 5.0) -> DataFrame:
     # Features feed training counts, a baseline rate and scoring: computed once.
     feats = materialize(down_features(windows).where(F.col("label").isNotNull()))
     cut = utc_literal(cutoff)
-    train = feats.where(F.col("start_time") < cut)
+    # The next minute gives the label, so it has to start before the cutoff too.
+    train = feats.where(F.col("start_time") + F.expr("INTERVAL 1 MINUTE") < cut)
     test = feats.where(F.col("start_time") >= cut)
     coarse = train.groupBy("down_now").agg(F.avg("label").alias("_p0"))
     keys = list(CELL_KEYS)
@@ -143,7 +144,7 @@ def latency_profile_clusters(pings: DataFrame, k: int = 4, seed: int = 7, max_it
 
     # Profiles feed the size check, every k-means pass and the assignment:
     # computed once from the raw lake (one row per endpoint).
-    prof = materialize(hourly_profiles(pings).where(F.col("mean_latency") > 0))
+    prof = materialize(hourly_profiles(pings).where(F.col("mean_latency").isNotNull()))
     cols = [f"h{h:02d}" for h in range(24)]
     n = prof.count()
     if n == 0:

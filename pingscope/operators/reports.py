@@ -248,11 +248,13 @@ def terminal_dashboard(metrics: DataFrame, n: int = TABLE_ROWS) -> TerminalView:
     uptime to one decimal, latency text and errors of the newest window.
     """
     shown = metrics.select(F.least(F.count(F.lit(1)), F.lit(int(n)).cast("long"))).scalar()
-    cur = with_status(latest_window(metrics))
-    state = cur.select(
-        shown.alias("windows_processed"), "end_time", "status",
-        round_half_even("uptime_pct", 1).alias("uptime_pct"),
-        latency_text("avg_latency", "status").alias("latency_text"),
+    # One projection over the limit: Spark then keeps the newest row of each task instead of sorting the lake.
+    uptime = uptime_pct()
+    status = service_status(uptime, "avg_latency")
+    state = latest_window(metrics).select(
+        shown.alias("windows_processed"), "end_time", status.alias("status"),
+        round_half_even(uptime, 1).alias("uptime_pct"),
+        latency_text("avg_latency", status).alias("latency_text"),
         F.col("error_count").alias("errors"))
     return TerminalView(state, qos_report(metrics, n))
 

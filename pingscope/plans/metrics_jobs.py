@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pingscope.functions.timefmt import utc_day
 
 from pingscope.operators import windows as W
+from pingscope.plans.maintenance import compact_raw_lake
 from pingscope.session import new_run_dir, use_utc
 from pingscope.sources.lake import write_table_version
 from pingscope.sources.tables import read_table
@@ -177,14 +178,7 @@ def raw_lake_compaction(spark: SparkSession, root: str) -> DataFrame:
     The new files go to a new version folder under the shared folder; the
     version becomes readable only once every file is committed.
     """
-    pings = _raw(spark, root)
-    target = new_run_dir(spark, "raw-compaction")
-    out = pings.withColumn("day", utc_day("timestamp"))
-    # Range-partition on (day, time): each task writes one contiguous slice of
-    # time, so a day becomes a few large files, and a busy day is still
-    # spread over many tasks instead of landing on one.
-    out = out.repartitionByRange("day", "timestamp")
-    version = write_table_version(out, target, partition_by=("day",))
+    version = compact_raw_lake(spark, _raw(spark, root), new_run_dir(spark, "raw-compaction"))
     return spark.read.parquet(version).select(*PINGS, "day")
 
 

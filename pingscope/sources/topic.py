@@ -13,14 +13,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from pingscope.functions.jsonfields import sole_object
 from pingscope.functions.timefmt import parse_iso_instant, zoned_iso_text
 from pingscope.schemas import MESSAGE, PROBER_ZONE, TOPIC, WIRE_PING
 
 
 def parsed_message(value: Column | str = "value") -> Column:
-    """The wire struct of a message value (bytes or text)."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), WIRE_PING)
+    """The wire struct of a message value (bytes or text).
+
+    Null unless the value is one JSON object.  A url must be JSON text and a
+    latency a JSON number, a bare ``NaN`` included; others are null.
+    """
+    text = (F.col(value) if isinstance(value, str) else value).cast("string")
+    fields = ", ".join(f"{f.name}: {'variant' if f.name == 'url' else f.dataType.simpleString()}" for f in WIRE_PING)
+    found = sole_object(text, f"struct<{fields}>")
+    url = F.when(F.schema_of_variant(found["url"]) == "STRING", F.try_variant_get(found["url"], "$", "string"))
+    latency = found["latency_ms"]
+    quoted = (F.isnan(latency) | (F.abs(latency) == float("inf"))) & text.rlike(r'"latency_ms"\s*:\s*"')
+    return F.when(found.isNotNull(), found.withField("url", url).withField("latency_ms", F.when(~quoted, latency)))
 
 
 def decode_pings(messages: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
@@ -57,7 +67,10 @@ def encode_pings(pings: DataFrame, zone: str = PROBER_ZONE, keep: Sequence[str]
         zoned_iso_text("timestamp", zone).alias("timestamp"),
         F.col("url"), F.col("status_code"), F.col("latency_ms"), F.col("db_status"),
     )
-    return pings.select(*keep, F.to_json(body, {"ignoreNullFields": "false"}).cast("binary").alias("value"))
+    text = F.to_json(body, {"ignoreNullFields": "false"})
+    # Spark quotes numbers that are not finite; quotes inside texts are escaped, so only the field itself matches.
+    text = F.regexp_replace(text, '"latency_ms":"(NaN|-?Infinity)"', '"latency_ms":$1')
+    return pings.select(*keep, text.cast("binary").alias("value"))
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:

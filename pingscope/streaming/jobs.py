@@ -8,6 +8,7 @@ the raw lake.  The watermark is shared by all endpoints.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -51,6 +52,8 @@ def failure_sessions(pings: DataFrame, gap: str = "2 minutes", lateness: str = L
     """Sessions of failing pings per endpoint: a session lasts while each
     failure follows the previous one by less than ``gap`` and ends ``gap``
     after its last failure.  Closed sessions are emitted once."""
+    # A session window also takes events exactly one gap apart, hence a gap
+    # that is one microsecond shorter.
     # The watermark must follow every ping, not only failures, so that quiet
     # periods still close sessions.  Catalyst pushes filters that do not
     # mention the event time below the watermark, so the failure test is
@@ -59,9 +62,9 @@ def failure_sessions(pings: DataFrame, gap: str = "2 minutes", lateness: str = L
                      F.col("url").isNotNull() & is_error("status_code", ok_codes)).otherwise(F.lit(False))
     fails = pings.withWatermark("timestamp", lateness).where(failing)
     return (fails
-            .groupBy(F.session_window("timestamp", gap).alias("_s"), "url")
+            .groupBy(F.session_window("timestamp", f"{gap} -1 microseconds").alias("_s"), "url")
             .agg(F.count(F.lit(1)).alias("failures"))
-            .select("url", F.col("_s.start").alias("session_start"), F.col("_s.end").alias("session_end"),
+            .select("url", F.col("_s.start").alias("session_start"), (F.col("_s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
                     "failures"))
 
 
@@ -76,13 +79,6 @@ def dedup_pings(pings: DataFrame, horizon: str = "10 minutes") -> DataFrame:
             .dropDuplicates(PING_COLUMNS))
 
 
-def distinct_message_records(messages: DataFrame, horizon: str = "1 hour") -> DataFrame:
-    """Drop repeated topic records: (partition, offset) identifies a record,
-    and copies share their broker time."""
-    return (messages.withWatermark("broker_time", horizon)
-            .dropDuplicatesWithinWatermark(["partition", "offset"]))
-
-
 def append_parquet(df: DataFrame, path: str, checkpoint: str, available_now: bool = False,
                    processing_time: str | None = None, name: str | None = None,
                    partition_by: Sequence[str] = ()) -> StreamingQuery:
@@ -107,22 +103,33 @@ class Pipeline:
     raw: StreamingQuery
     metrics: StreamingQuery
 
-    def await_any(self, timeout: float | None = None) -> None:
-        """Block until either query ends; the job ends when either does."""
-        spark = self.raw.sparkSession
-        if timeout is None:
-            spark.streams.awaitAnyTermination()
-        else:
-            spark.streams.awaitAnyTermination(timeout)
-        for q in (self.raw, self.metrics):
-            if q.exception() is not None:
-                raise q.exception()
+    def await_any(self, timeout: float | None = None) -> bool:
+        """Block until either query ends, then stop the other: the job ends
+        when either does.  Raises the failure that ended it, if any.  Returns
+        False if both still run after ``timeout`` seconds.
+
+        Other queries of the session are left alone.
+        """
+        return self._await(any, timeout)
 
     def await_all(self) -> None:
-        for q in (self.raw, self.metrics):
-            q.awaitTermination()
-            if q.exception() is not None:
-                raise q.exception()
+        """Block until both queries have finished; a failure of one stops the other and is raised."""
+        self._await(all, None)
+
+    def _await(self, enough, timeout: float | None) -> bool:
+        queries = (self.raw, self.metrics)
+        deadline = None if timeout is None else time.monotonic() + timeout
+        while True:
+            ended = [not q.isActive for q in queries]
+            failed = next((q.exception() for q, over in zip(queries, ended) if over and q.exception() is not None), None)
+            if failed is not None or enough(ended):
+                self.stop()
+                if failed is not None:
+                    raise failed
+                return True
+            if deadline is not None and time.monotonic() >= deadline:
+                return False
+            time.sleep(0.2)
 
     def stop(self) -> None:
         for q in (self.raw, self.metrics):
@@ -170,9 +177,11 @@ def start_latest_status(pings: DataFrame, table_root: str, checkpoint: str, size
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch.isEmpty():
+            return
         current = read_current_version(spark, table_root, schema=METRIC)
         both = current.select(*METRIC.fieldNames()).unionByName(batch.select(*METRIC.fieldNames()))
-        write_table_version(newest_per_url(both).select(*METRIC.fieldNames()).coalesce(1), table_root)
+        write_table_version(newest_per_url(both).select(*METRIC.fieldNames()), table_root)
 
     w = closed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
