@@ -21,6 +21,8 @@ from pingscope.llm.words import ALNUM, Words, words_of
 #: Texts that the scorer is trained on, at most; votes are counted on all.
 SAMPLE_ROWS = 3_000
 HASH_BITS = 14
+#: Weight of a text's letter patterns against its votes; more lets the patterns of one repeated word outvote all heuristics.
+GRAM_SCALE = 2.0
 
 BAD, GOOD, NEITHER = 0, 1, 2
 _BYTES = np.arange(256)
@@ -176,7 +178,7 @@ def _featurise(good: np.ndarray):
                 found = []
                 for i, (a, b) in enumerate(zip(*_grams(words))):
                     own, counts = np.unique(codes[a:b], return_counts=True)
-                    found.append((np.concatenate([own, extra[i]]), np.concatenate([10 * counts / max(b - a, 1), np.ones(extra.shape[1])])))
+                    found.append((np.concatenate([own, extra[i]]), np.concatenate([GRAM_SCALE * counts / max(b - a, 1), np.ones(extra.shape[1])])))
                 yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in found]), pa.array([v for _, v in found]), pa.array(target)], ["codes", "values", "target"])
     return run
 
@@ -202,7 +204,7 @@ def _score(model: QualityModel):
                 sums = np.concatenate([[0.0], np.cumsum(model.weights[_codes(words.data)]), [0.0, 0.0]])
                 a, b = _grams(words)
                 ballots = votes(measures(words))
-                linear = 10 * (sums[b] - sums[a]) / np.maximum(b - a, 1) + model.weights[_vote_codes(ballots)].sum(axis=1)
+                linear = GRAM_SCALE * (sums[b] - sums[a]) / np.maximum(b - a, 1) + model.weights[_vote_codes(ballots)].sum(axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(words.first, words.rows), pa.array(1 / (1 + np.exp(-np.clip(linear, -30, 30)))),
                      pa.array(["".join("-+."[v] for v in ballot) for ballot in ballots]), pa.array(model.good[pattern_of(ballots)])],

@@ -35,7 +35,7 @@ HEAD, TAIL = 12, 4
 _BYTES = np.arange(256)
 _ALNUM = ((_BYTES >= 0x30) & (_BYTES <= 0x39)) | ((_BYTES | 0x20) >= 0x61) & ((_BYTES | 0x20) <= 0x7A)
 _MARK = (_BYTES > 0x20) & (_BYTES < 0x7F) & ~_ALNUM & (_BYTES != ord("'"))
-_REMEMBERED = 1_000_000
+_REMEMBERED = 500_000
 
 
 def masked_crc(data: bytes) -> int:

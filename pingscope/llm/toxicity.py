@@ -32,7 +32,7 @@ FUZZY_LETTERS, CONTEXT = 5, 8
 FEATURES = ("direct", "density", "misspelled", "quoted")
 
 _END = "$"
-_WORDS_REMEMBERED = 1_000_000
+_WORDS_REMEMBERED = 300_000
 
 
 class Matcher:
@@ -137,7 +137,10 @@ def _is_quoted(words: Words, at: int, row: int) -> bool:
 def features(texts: pa.Array, model: ToxicityModel) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(:data:`FEATURES` of each row, counts of direct, misspelled and quoted terms)."""
     key = tuple(model.terms)
-    matcher, seen = _matchers.setdefault(key, (Matcher(model.terms), {}))
+    if key not in _matchers:  # a worker process remembers the words of one model
+        _matchers.clear()
+        _matchers[key] = Matcher(model.terms), {}
+    matcher, seen = _matchers[key]
     for words in words_of(texts, ALNUM):
         terms = _terms_of(words, matcher, seen)
         sums, counts = np.zeros((words.rows, 3)), np.zeros((words.rows, 3), np.int64)
