@@ -80,3 +80,11 @@ def test_sketched_statistics_stay_close_to_exact(spark):
         assert abs(rank - q * len(lat)) <= 0.01 * len(lat) + 1
     for k in ("count", "mean", "std", "min", "max"):
         assert quick["total_pings"][k] == exact["total_pings"][k]
+
+
+def test_terminal_view_keeps_one_row_per_task(spark):
+    from pingscope.operators.reports import terminal_dashboard
+    from pingscope.schemas import METRIC
+    state = terminal_dashboard(spark.createDataFrame([], METRIC)).state
+    plan = state._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
