@@ -13,8 +13,8 @@ from pyspark.sql import Column, functions as F
 
 from pingscope.functions.numeric import round_half_even
 
-# ISO-8601 date-time with seconds, optional fraction and a mandatory offset.
-ISO_WITH_OFFSET = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})$"
+# ISO-8601 date-time with optional seconds and fraction and a mandatory offset.
+ISO_WITH_OFFSET = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
 
 
 def _c(col: Column | str) -> Column:
@@ -28,7 +28,8 @@ def parse_iso_instant(text: Column | str) -> Column:
     without an offset give null.
     """
     t = _c(text)
-    return F.when(t.rlike(ISO_WITH_OFFSET), t.try_cast("timestamp"))
+    with_seconds = F.regexp_replace(t, "^(.{16})(Z|[+-])", "$1:00$2")
+    return F.when(t.rlike(ISO_WITH_OFFSET), with_seconds.try_cast("timestamp"))
 
 
 def micros(ts: Column | str) -> Column:

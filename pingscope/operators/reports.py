@@ -67,19 +67,19 @@ def having_status(metrics: DataFrame, statuses: Iterable[str] = ("DOWN", "SLOW")
 
 
 def between(df: DataFrame, start, end, col: str = "end_time", date_col: str = "date",
-            date_slack_days: int = 1) -> DataFrame:
+            date_slack_days: int | None = None) -> DataFrame:
     """Rows with ``start <= col < end`` (text bounds are UTC); the filter
     pushes down to Parquet.
 
-    On a lake partitioned by ``date_col`` (a UTC date near ``col``, such as
-    the window start's), a matching range on the partition column is added,
-    widened by ``date_slack_days``, so Spark skips whole date folders.
+    On a lake partitioned by ``date_col``, a caller who knows that every row's
+    date lies within ``date_slack_days`` of ``col`` (1 for the start date of
+    minute windows) can say so; Spark then skips whole date folders.
     """
     c = F.col(col)
     lo = utc_literal(start) if isinstance(start, str) else F.lit(start)
     hi = utc_literal(end) if isinstance(end, str) else F.lit(end)
     out = df.where((c >= lo) & (c < hi))
-    if date_col in df.columns:
+    if date_slack_days is not None:
         out = out.where((F.col(date_col) >= F.date_sub(utc_day(lo), int(date_slack_days)))
                         & (F.col(date_col) <= F.date_add(utc_day(hi), int(date_slack_days))))
     return out

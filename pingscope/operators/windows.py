@@ -49,10 +49,27 @@ def window_metrics(pings: DataFrame, size: str = WINDOW, keys: Sequence[str] = (
                     *keys, "avg_latency", "total_pings", "error_count"))
 
 
-def sliding_window_metrics(pings: DataFrame, length: str = "5 minutes", slide: str = "1 minute",
+def sliding_window_metrics(pings: DataFrame, length: int = 300, slide: int = 60,
                            keys: Sequence[str] = ("url",), ok_codes: Sequence[int] = OK_CODES) -> DataFrame:
-    """Rolling window metrics: each ping counts in every window that covers it."""
-    return window_metrics(pings, length, keys, ok_codes, slide=slide).withColumn("uptime_pct", uptime_pct())
+    """Rolling window metrics: each ping counts in every window that covers it.
+
+    ``length`` and ``slide`` are seconds, and ``length`` is a multiple of
+    ``slide``.  Pings are first summed per slide; only those sums are copied
+    into the windows that cover them.
+    """
+    if length % slide:
+        raise ValueError(f"a window of {length} s does not consist of whole slides of {slide} s")
+    slides = (pings.where(F.col("timestamp").isNotNull())
+              .groupBy(floor_time("timestamp", slide).alias("_slide"), *keys)
+              .agg(F.sum("latency_ms").alias("_lat_sum"), F.count("latency_ms").alias("_lat_n"),
+                   F.count(F.lit(1)).alias("total_pings"),
+                   F.count_if(is_error("status_code", ok_codes)).alias("error_count")))
+    return (slides.groupBy(F.window("_slide", f"{length} seconds", f"{slide} seconds").alias("_w"), *keys)
+            .agg(F.try_divide(F.sum("_lat_sum"), F.sum("_lat_n").cast("double")).alias("avg_latency"),
+                 F.sum("total_pings").alias("total_pings"), F.sum("error_count").alias("error_count"))
+            .select(F.col("_w.start").alias("start_time"), F.col("_w.end").alias("end_time"),
+                    *keys, "avg_latency", "total_pings", "error_count")
+            .withColumn("uptime_pct", uptime_pct()))
 
 
 def dedup_windows(metrics: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def write_backfill(spark: SparkSession, raw_path: str, table_root: str) -> str:
 
 def sliding_window_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Five-minute windows advancing every minute, per endpoint."""
-    return W.sliding_window_metrics(_raw(spark, root), "5 minutes", "1 minute")
+    return W.sliding_window_metrics(_raw(spark, root), length=300, slide=60)
 
 
 SLIDING_WINDOW_METRICS_SQL = """

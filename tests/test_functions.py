@@ -66,6 +66,12 @@ def test_iso_parse_honours_offsets_and_never_fails(spark):
     assert got[3:] == [None] * 7
 
 
+def test_iso_parse_takes_times_without_seconds(spark):
+    df = spark.createDataFrame([("2025-11-28T02:39-03:00",), ("2025-11-28T02:39Z",), ("2025-11-28T02-03:00",), ("2025-11-28T02:39",)], "t string")
+    got = [r[0] for r in df.select(parse_iso_instant("t")).collect()]
+    assert got == [dt.datetime(2025, 11, 28, 5, 39), dt.datetime(2025, 11, 28, 2, 39), None, None]
+
+
 def test_zoned_text_follows_daylight_saving(spark):
     ts = [dt.datetime(2025, 4, 6, 2, 30), dt.datetime(2025, 4, 6, 3, 30), dt.datetime(2025, 4, 6, 2, 59, 59, 999999),
           dt.datetime(2025, 1, 1, 0, 0, 0, 10)]

@@ -123,7 +123,7 @@ def test_time_range_prunes_date_folders(spark):
     table = tempfile.mkdtemp(prefix="metrics-")
     backfill_metrics_table(spark, raw.select("timestamp", "url", "status_code", "latency_ms", "db_status"), table)
     lake = read_current_version(spark, table)
-    got = between(lake, "2025-04-06 00:00:00", "2025-04-06 06:00:00")
+    got = between(lake, "2025-04-06 00:00:00", "2025-04-06 06:00:00", date_slack_days=1)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
     want = lake.where((F.col("end_time") >= F.lit("2025-04-06T00:00:00Z").cast("timestamp"))

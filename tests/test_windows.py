@@ -2,9 +2,11 @@
 
 import datetime as dt
 
-from pingscope.operators.reports import with_status
+import pytest
+
+from pingscope.operators.reports import between, with_status
 from pingscope.operators.uptime import overall_uptime, weighted_uptime
-from pingscope.operators.windows import dedup_windows, rollup_windows, window_metrics
+from pingscope.operators.windows import dedup_windows, rollup_windows, sliding_window_metrics, window_metrics
 
 
 def T(h, m, s=0, us=0):
@@ -61,3 +63,17 @@ def test_dedup_keeps_most_complete_and_rollup_weights(spark):
     assert d == [(T(0, 0), "", 5.0, 1), (T(0, 0), "a", 20.0, 3), (T(0, 1), "a", None, 1)]
     h = {r.url: r for r in rollup_windows(dedup_windows(df)).collect()}
     assert (h["a"].windows, h["a"].total_pings, h["a"].error_count, h["a"].avg_latency) == (2, 4, 1, 20.0)
+
+
+def test_sliding_windows_equal_a_count_of_every_covering_window(spark):
+    pings = spark.createDataFrame(PINGS + [(T(0, 9), "n", 200, float("nan")), (T(0, 9), "n", 200, 1.0)], SCHEMA)
+    slow = window_metrics(pings, "5 minutes", slide="1 minute")
+    got = sliding_window_metrics(pings).drop("uptime_pct")
+    assert sorted(map(str, got.collect())) == sorted(map(str, slow.collect()))
+    with pytest.raises(ValueError):
+        sliding_window_metrics(pings, length=300, slide=70)
+
+
+def test_time_range_keeps_rows_whose_date_lies_far_away(spark):
+    long = spark.createDataFrame([(T(0, 0), dt.date(2024, 12, 1))], "end_time timestamp, date date")
+    assert between(long, "2025-01-01 00:00:00", "2025-01-02 00:00:00").count() == 1
