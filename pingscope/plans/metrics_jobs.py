@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pingscope.functions.timefmt import utc_day
-
 from pingscope.operators import windows as W
-from pingscope.plans.maintenance import compact_raw_lake
+from pingscope.plans.maintenance import backfill_metrics_table, compact_raw_lake, read_metrics_table, refresh_metrics_table
 from pingscope.session import new_run_dir, use_utc
-from pingscope.sources.lake import write_table_version
 from pingscope.sources.tables import read_table
 
 PINGS = ("timestamp", "url", "status_code", "latency_ms", "db_status")
@@ -63,20 +60,17 @@ WINDOW_METRICS_HOURLY_SQL = _windows_sql(3_600_000_000)
 
 def metrics_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The complete one-minute metrics recomputed from the raw lake in batch,
-    including windows a stream dropped as late or withheld."""
-    return W.window_metrics(_raw(spark, root), "1 minute")
-
+    including windows a stream dropped as late or withheld.
 
-METRICS_BACKFILL_SQL = WINDOW_METRICS_SQL
+    They are written as a table partitioned by date under the shared folder
+    and read back from it.
+    """
+    target = new_run_dir(spark, "metrics-backfill")
+    backfill_metrics_table(spark, _raw(spark, root), target)
+    return read_metrics_table(spark, target)
 
 
-def write_backfill(spark: SparkSession, raw_path: str, table_root: str) -> str:
-    """Recompute the metrics from a raw lake and write them as a new version
-    of a metrics table partitioned by UTC date; returns the version path."""
-    use_utc(spark)
-    pings = spark.read.parquet(raw_path).select(*PINGS)
-    out = W.window_metrics(pings, "1 minute").withColumn("date", utc_day("start_time"))
-    return write_table_version(out, table_root, partition_by=("date",))
+METRICS_BACKFILL_SQL = WINDOW_METRICS_SQL
 
 
 def sliding_window_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -222,13 +216,15 @@ FROM k WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.start_time = k.start_time AND m
 
 def metrics_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The metrics lake merged with windows recomputed from the raw lake:
-    one row per window and endpoint, recomputed rows winning."""
-    from pingscope.operators.quality import upsert_windows
-    use_utc(spark)
-    lake = _metric_table(spark, root)
+    one row per window and endpoint, recomputed rows winning.
+
+    The merged table is written as a new version, current once complete, and
+    read back.
+    """
+    target = new_run_dir(spark, "metrics-upsert")
     files = read_table(spark, root, "metric_files")
-    recomputed = W.window_metrics(_raw(spark, root), "1 minute")
-    return upsert_windows(lake, files, recomputed)
+    refresh_metrics_table(spark, _metric_table(spark, root), files, _raw(spark, root), target)
+    return read_metrics_table(spark, target)
 
 
 METRICS_UPSERT_SQL = """
@@ -263,15 +259,3 @@ SELECT *, (total_pings - error_count) / total_pings * 100 AS uptime_pct,
        CASE WHEN (total_pings - error_count) / total_pings * 100 < 100 THEN 'DOWN'
             WHEN avg_latency > 300 AND NOT isnan(avg_latency) THEN 'SLOW' ELSE 'OK' END AS status
 FROM (""" + WINDOW_METRICS_SQL + ")"
-
-
-def metrics_backfill_table(spark: SparkSession, root: str) -> DataFrame:
-    """Write the recomputed one-minute metrics as a date-partitioned table
-    version under the shared folder and read the table back."""
-    from pingscope.plans.maintenance import backfill_metrics_table, read_metrics_table
-    target = new_run_dir(spark, "metrics-backfill")
-    backfill_metrics_table(spark, _raw(spark, root), target)
-    return read_metrics_table(spark, target)
-
-
-METRICS_BACKFILL_TABLE_SQL = WINDOW_METRICS_SQL

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pingscope.functions.health import uptime_pct as uptime
 from pingscope.operators import reports as R
 from pingscope.operators import uptime as U
-from pingscope.session import use_utc
+from pingscope.session import materialize, use_utc
 from pingscope.sources import lake as L
 from pingscope.sources.tables import read_table
 from pingscope.schemas import METRIC_COLUMNS
@@ -294,8 +294,11 @@ FROM u, l WHERE last_end < le - INTERVAL 5 MINUTE
 
 
 def terminal_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """The terminal view's current state row."""
-    return R.terminal_dashboard(_lake(spark, root)).state
+    """The terminal view's current state row; its report table is written
+    beside it.  Both come from one pass over the lake for the newest rows."""
+    view = R.terminal_dashboard(materialize(R.newest_rows(_lake(spark, root), R.TABLE_ROWS)))
+    L.write_side_tables(spark, "terminal-dashboard", report=view.report)
+    return view.state
 
 
 TERMINAL_DASHBOARD_SQL = f"""
@@ -310,8 +313,11 @@ FROM (SELECT * FROM metric_windows ORDER BY {_NEWEST} LIMIT 1)
 
 
 def web_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """The web view's KPI row for the newest window."""
-    return R.web_dashboard(_lake(spark, root)).kpis
+    """The web view's KPI row for the newest window; its two chart series and
+    its table are written beside it.  All come from one pass over the lake."""
+    view = R.web_dashboard(materialize(R.newest_rows(_lake(spark, root), R.SERIES_ROWS)))
+    L.write_side_tables(spark, "web-dashboard", latency=view.latency, uptime=view.uptime, recent=view.table)
+    return view.kpis
 
 
 WEB_DASHBOARD_SQL = f"""
@@ -325,9 +331,12 @@ FROM (SELECT * FROM metric_windows ORDER BY {_NEWEST} LIMIT 1)
 
 
 def lake_analysis_report(spark: SparkSession, root: str) -> DataFrame:
-    """Summary row of the ad-hoc lake analysis."""
+    """Summary row of the ad-hoc lake analysis; the preview of raw pings and
+    the metric statistics are written beside it."""
     pings = read_table(use_utc(spark), root, "raw_pings").select(*PINGS)
-    return R.lake_summary(pings, _lake(spark, root))
+    report = R.lake_analysis_report(pings, _lake(spark, root))
+    L.write_side_tables(spark, "lake-analysis", preview=report.preview, statistics=report.statistics)
+    return report.summary
 
 
 LAKE_ANALYSIS_REPORT_SQL = f"""
@@ -363,10 +372,12 @@ WHERE file_name IN (SELECT file_name FROM metric_files ORDER BY modified_at DESC
 
 
 def tolerant_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Metric rows of readable, committed files only."""
+    """Metric rows of readable, committed files only; the names of skipped
+    files are written beside them, with the reason."""
     use_utc(spark)
     rows = read_table(spark, root, "metric_windows")
     files = read_table(spark, root, "metric_files")
+    L.write_side_tables(spark, "tolerant-scan", skipped=L.skipped_files(files))
     return L.readable_rows(rows, files).select(*METRIC_COLUMNS)
 
 

@@ -7,6 +7,7 @@ are not seen; an explicit file list bypasses the log.
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 from collections.abc import Sequence
@@ -16,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from pingscope.functions.health import uptime_pct
-from pingscope.schemas import METRIC, METRIC_COLUMNS
+from pingscope.schemas import METRIC
+from pingscope.session import new_run_dir
+
+log = logging.getLogger(__name__)
 
 
 def read_lake(spark: SparkSession, path: str, schema: T.StructType = METRIC,
@@ -163,6 +167,14 @@ def read_current_version(spark: SparkSession, root: str, schema: T.StructType |
     return reader.parquet(path)
 
 
-def metric_rows(df: DataFrame) -> DataFrame:
-    """Just the six metric columns, in lake order."""
-    return df.select(*METRIC_COLUMNS)
+def write_side_tables(spark: SparkSession, job: str, **tables: DataFrame) -> str:
+    """Write what a job yields beside its result, one Parquet table per name.
+
+    The tables go to a new folder ``<job>-<run>`` under the shared folder,
+    whose path is returned and logged.
+    """
+    folder = new_run_dir(spark, job)
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}")
+    log.info("%s wrote %s to %s", job, ", ".join(tables), folder)
+    return folder
