@@ -19,14 +19,14 @@ def components(edges: DataFrame) -> DataFrame:
     up = edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("parent"))
     up = keep(up.where("parent < node").distinct(), "links")
     while True:
-        least = up.groupBy("node").agg(F.min("parent").alias("root"), F.max("parent").alias("most"))
-        least = keep(least, "parents")
-        several = least.where("root < most").select("node", "root")
-        if several.isEmpty():
+        roots = up.groupBy("node").agg(F.min("parent").alias("root"))
+        moved = F.col("parent") > F.col("root")
+        hung = up.join(roots, "node").select(
+            F.when(moved, F.col("parent")).otherwise(F.col("node")).alias("node"), F.col("root").alias("parent"), moved.alias("moved"))
+        up = keep(hung.groupBy("node", "parent").agg(F.max("moved").alias("moved")), "links")
+        if up.where("moved").isEmpty():
             break
-        moved = up.join(several, "node").where("parent > root").select(F.col("parent").alias("node"), F.col("root").alias("parent"))
-        up = keep(least.select("node", F.col("root").alias("parent")).unionByName(moved).distinct(), "links")
-    tree = least.select("node", F.col("root").alias("component"))
+    tree = up.select("node", F.col("parent").alias("component"))
     while True:
         above = tree.select(F.col("node").alias("component"), F.col("component").alias("above"))
         tree = keep(tree.join(above, "component", "left").select(
