@@ -60,6 +60,25 @@ def duplicate_monitors(monitors: DataFrame) -> DataFrame:
             .where(F.col("monitors") >= 2))
 
 
+def sync_registry(monitors: DataFrame, pings: DataFrame) -> DataFrame:
+    """One registry row for each endpoint that is registered or reports.
+
+    The earliest registration of an endpoint stays and lists the others in
+    ``merged_ids``; endpoints nobody registered have no ``monitor_id``, and
+    silent ones no pings.  Monitors without a url share a row without one.
+    """
+    ids = F.sort_array(F.collect_set("monitor_id"))
+    first = F.min(F.struct(F.col("created_at").isNull().alias("undated"), "created_at", "monitor_id"))["monitor_id"]
+    registered = (monitors.groupBy(normal_url(F.col("url")).alias("norm_url"))
+                  .agg(first.alias("monitor_id"), ids.alias("_ids"), F.bool_and("paused").alias("paused")))
+    seen = pings.where(F.col("url").isNotNull()).groupBy("url").agg(F.count(F.lit(1)).alias("pings"))
+    seen = seen.groupBy(normal_url(F.col("url")).alias("norm_url")).agg(F.sum("pings").alias("pings"))
+    merged = F.filter("_ids", lambda i: i != F.col("monitor_id"))
+    return registered.join(seen, "norm_url", "full").select(
+        "norm_url", "monitor_id", F.coalesce(merged, F.array().cast("array<bigint>")).alias("merged_ids"), "paused",
+        F.coalesce("pings", F.lit(0)).cast("long").alias("pings"))
+
+
 def probe_coverage(monitors: DataFrame, pings: DataFrame, span_start: str, span_end: str) -> DataFrame:
     """Received pings of each active monitor against what its interval promises.
 

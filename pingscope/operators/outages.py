@@ -9,8 +9,11 @@ those per endpoint.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window, functions as F
 
+from pingscope.functions.health import is_error
 from pingscope.functions.numeric import is_valid_number
 from pingscope.schemas import SLOW_MS
 
@@ -43,6 +46,60 @@ def outage_episodes(windows: DataFrame, size_us: int = _MINUTE_US) -> DataFrame:
             .drop("_grp"))
 
 
+def outage_causes(pings: DataFrame) -> DataFrame:
+    """For each outage, the status and database health that most failures carry.
+
+    Outages are those of :func:`outage_episodes`.  Failures are first counted
+    per minute and pair of values; only these counts are ordered in time.
+    Ties go to the smaller status, then to the first health text, null last.
+    """
+    fails = pings.where(F.col("url").isNotNull() & F.col("timestamp").isNotNull() & is_error("status_code"))
+    counts = (fails.groupBy("url", F.date_trunc("minute", "timestamp").alias("_start"), "status_code", "db_status")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    minute = F.floor(F.unix_micros("_start") / F.lit(_MINUTE_US))
+    islands = counts.withColumn("_grp", minute - F.dense_rank().over(Window.partitionBy("url").orderBy("_start")))
+    pairs = (islands.groupBy("url", "_grp", "status_code", "db_status")
+             .agg(F.sum("_n").alias("_n"), F.min("_start").alias("_first"), F.max("_start").alias("_last")))
+    main = F.min(F.struct((-F.col("_n")).alias("less"), "status_code", F.col("db_status").isNull().alias("unset"), "db_status"))
+    return (pairs.groupBy("url", "_grp")
+            .agg(F.min("_first").alias("started"), F.max("_last").alias("_last"), F.sum("_n").alias("errors"), main.alias("_main"))
+            .select("url", "started", (F.col("_last") + F.expr("INTERVAL 1 MINUTE")).alias("ended"), "errors",
+                    "_main.status_code", "_main.db_status", (-F.col("_main.less") / F.col("errors")).alias("share")))
+
+
+def burn_rate_alerts(windows: DataFrame, budget: Decimal = Decimal("0.001"), rate: Decimal = Decimal("14.4"),
+                     short_minutes: int = 5, long_minutes: int = 60) -> DataFrame:
+    """Spans in which an endpoint spends its error budget too fast.
+
+    At every whole minute the share of failed pings, divided by the
+    ``budget``, is the burn rate of the minutes before it.  An alert is on
+    while both the short and the long span burn at ``rate`` or more.  Only
+    the minutes that follow an error within the short span can be on, so only
+    they are added to the one-minute ``windows`` for the running sums.
+    """
+    none = F.lit(0).cast("long")
+    minutes = windows.where(F.col("url").isNotNull()).select(
+        "url", F.floor(F.unix_micros("start_time") / F.lit(_MINUTE_US)).alias("_t"), "total_pings", "error_count")
+    checks = minutes.where(F.col("error_count") > 0).select(
+        "url", F.explode(F.sequence(F.col("_t") + 1, F.col("_t") + int(short_minutes))).alias("_t"),
+        none.alias("total_pings"), none.alias("error_count"))
+    times = minutes.unionByName(checks).groupBy("url", "_t").agg(
+        F.sum("total_pings").alias("total_pings"), F.sum("error_count").alias("error_count"))
+    w = Window.partitionBy("url").orderBy("_t")
+    short, long = w.rangeBetween(-int(short_minutes), -1), w.rangeBetween(-int(long_minutes), -1)
+    burns = times.select(
+        "url", "_t", F.sum("total_pings").over(short).alias("_short"), F.sum("error_count").over(short).alias("_short_errors"),
+        F.sum("total_pings").over(long).alias("_long"), F.sum("error_count").over(long).alias("_long_errors"))
+    share = F.lit(budget * rate)
+    on = burns.where((F.col("_short") > 0) & (F.col("_short_errors") >= share * F.col("_short"))
+                     & (F.col("_long_errors") >= share * F.col("_long")))
+    return (on.withColumn("_grp", F.col("_t") - F.row_number().over(w)).groupBy("url", "_grp")
+            .agg(F.timestamp_micros(F.min("_t") * _MINUTE_US).alias("fired_at"),
+                 F.timestamp_micros((F.max("_t") + 1) * _MINUTE_US).alias("cleared_at"),
+                 F.max(F.col("_long_errors") / F.col("_long") / F.lit(float(budget))).alias("peak_burn"))
+            .drop("_grp"))
+
+
 def outage_mttr(episodes: DataFrame) -> DataFrame:
     """Outage count, down minutes, mean time to recover and mean time between
     outages (end of one to start of the next) per endpoint."""

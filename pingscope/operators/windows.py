@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from pingscope.functions.health import is_error, uptime_pct
 from pingscope.functions.numeric import is_valid_number
-from pingscope.functions.timefmt import floor_time
+from pingscope.functions.timefmt import floor_time, utc_literal
 from pingscope.schemas import OK_CODES, WINDOW
 
 
@@ -132,3 +132,12 @@ def latency_histogram(pings: DataFrame, width_ms: float = 50.0, keys: Sequence[s
             .groupBy(*keys, bucket.alias("bucket_ms"))
             .agg(F.count(F.lit(1)).alias("pings")))
 
+
+def aged_windows(pings: DataFrame, cutoff: str) -> DataFrame:
+    """Metrics per endpoint: hourly before ``cutoff`` (UTC, a whole hour), per minute from it on."""
+    at = F.unix_micros("timestamp")
+    width = F.when(F.col("timestamp") < utc_literal(cutoff), F.lit(3_600_000_000)).otherwise(F.lit(60_000_000))
+    return (pings.where(F.col("timestamp").isNotNull())
+            .groupBy((at - F.pmod(at, width)).alias("_start"), width.alias("_width"), "url").agg(*ping_measures())
+            .select(F.timestamp_micros("_start").alias("start_time"), F.timestamp_micros(F.col("_start") + F.col("_width")).alias("end_time"),
+                    "url", "avg_latency", "total_pings", "error_count"))

@@ -12,6 +12,7 @@ from pingscope.operators.quantiles import approx_quantiles, exact_quantiles
 from pingscope.operators.windows import window_metrics
 from pingscope.functions.timefmt import hour_start
 from pingscope.session import use_utc
+from pingscope.sources.lake import write_side_tables
 from pingscope.sources.tables import read_table
 
 PINGS = ("timestamp", "url", "status_code", "latency_ms", "db_status")
@@ -312,3 +313,53 @@ SELECT url, day, pings, errors, (pings - errors) / pings * 100 AS uptime_pct,
        errors / (pings * (1.0 - 99.9 / 100.0)) AS budget_used
 FROM d WHERE (pings - errors) / pings * 100 < 99.9
 """
+
+
+def outage_causes(spark: SparkSession, root: str) -> DataFrame:
+    """What mostly failed in each outage: connection, database or service."""
+    return O.outage_causes(_raw(spark, root))
+
+
+OUTAGE_CAUSES_SQL = "WITH " + _EPISODES_CTE + """,
+f AS (SELECT e.url, started, ended, errors, status_code, db_status, count(*) AS n
+      FROM raw_pings p JOIN e ON p.url = e.url AND timezone('UTC', timestamp) >= started AND timezone('UTC', timestamp) < ended
+      WHERE status_code <> 200 GROUP BY ALL)
+SELECT url, started, ended, errors, status_code, db_status, n / errors AS share
+FROM f QUALIFY row_number() OVER (PARTITION BY url, started ORDER BY n DESC, status_code, db_status NULLS LAST) = 1
+"""
+
+
+def burn_rate_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for endpoints that spend a 99.9 % target's error budget too fast."""
+    return O.burn_rate_alerts(_minutes(spark, root))
+
+
+BURN_RATE_ALERTS_SQL = "WITH " + _MIN_CTE + """,
+m AS (SELECT url, epoch_us(start_time) // 60000000 AS m, total_pings AS p, error_count AS e FROM w WHERE url IS NOT NULL),
+t AS (SELECT DISTINCT url, m + k AS t FROM m, range(1, 6) r(k)),
+b AS (SELECT t.url, t, sum(p) AS p60, sum(e) AS e60, sum(p) FILTER (WHERE m >= t - 5) AS p5, sum(e) FILTER (WHERE m >= t - 5) AS e5
+      FROM t JOIN m ON t.url = m.url AND m BETWEEN t - 60 AND t - 1 GROUP BY ALL),
+a AS (SELECT *, t - row_number() OVER (PARTITION BY url ORDER BY t) AS g FROM b WHERE e5 * 10000 >= p5 * 144 AND e60 * 10000 >= p60 * 144)
+SELECT url, make_timestamp((min(t) * 60000000)::BIGINT) AS fired_at, make_timestamp(((max(t) + 1) * 60000000)::BIGINT) AS cleared_at,
+       max(e60 / p60 / 0.001::DOUBLE) AS peak_burn
+FROM a GROUP BY url, g
+"""
+
+
+def registry_sync(spark: SparkSession, root: str) -> DataFrame:
+    """The monitor registry in line with the endpoints that report, written as
+    a table and read back."""
+    synced = E.sync_registry(read_table(use_utc(spark), root, "monitors"), _raw(spark, root))
+    return spark.read.parquet(f"{write_side_tables(spark, 'registry-sync', registry=synced)}/registry")
+
+
+_NORM = "regexp_replace(lower(trim(url, E' \\t\\n\\r\\x0B\\x0C')), '/$', '')"
+
+REGISTRY_SYNC_SQL = f"""
+WITH m AS (SELECT {_NORM} AS norm_url, first(monitor_id ORDER BY created_at NULLS LAST, monitor_id) AS monitor_id,
+                  list_sort(list(DISTINCT monitor_id)) AS ids, bool_and(paused) AS paused FROM monitors GROUP BY 1),
+p AS (SELECT {_NORM} AS norm_url, count(*) AS pings FROM raw_pings WHERE url IS NOT NULL GROUP BY 1)
+SELECT coalesce(m.norm_url, p.norm_url) AS norm_url, monitor_id, coalesce(list_filter(ids, lambda i: i <> monitor_id), []) AS merged_ids,
+       paused, coalesce(pings, 0)::BIGINT AS pings
+FROM m FULL JOIN p ON m.norm_url = p.norm_url
+"""

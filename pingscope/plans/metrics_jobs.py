@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pingscope.operators import windows as W
-from pingscope.plans.maintenance import backfill_metrics_table, compact_raw_lake, read_metrics_table, refresh_metrics_table
+from pingscope.plans.maintenance import age_raw_lake, backfill_metrics_table, compact_raw_lake, read_metrics_table, refresh_metrics_table
 from pingscope.session import new_run_dir, use_utc
 from pingscope.sources.tables import read_table
 
@@ -259,3 +259,23 @@ SELECT *, (total_pings - error_count) / total_pings * 100 AS uptime_pct,
        CASE WHEN (total_pings - error_count) / total_pings * 100 < 100 THEN 'DOWN'
             WHEN avg_latency > 300 AND NOT isnan(avg_latency) THEN 'SLOW' ELSE 'OK' END AS status
 FROM (""" + WINDOW_METRICS_SQL + ")"
+
+
+RETENTION_CUTOFF = "2025-04-06 00:00:00"
+
+
+def lake_retention(spark: SparkSession, root: str) -> DataFrame:
+    """The metrics history after old raw pings gave way to hourly metrics.
+
+    The history and the remaining raw lake are written under the shared folder.
+    """
+    folder = new_run_dir(spark, "lake-retention")
+    age_raw_lake(spark, _raw(spark, root), RETENTION_CUTOFF, f"{folder}/history", f"{folder}/raw")
+    return read_metrics_table(spark, f"{folder}/history")
+
+
+LAKE_RETENTION_SQL = f"""
+SELECT * FROM ({_windows_sql(3_600_000_000).replace("WHERE timestamp", f"WHERE timezone('UTC', timestamp) < TIMESTAMP '{RETENTION_CUTOFF}' AND timestamp")})
+UNION ALL
+SELECT * FROM ({_windows_sql(60_000_000).replace("WHERE timestamp", f"WHERE timezone('UTC', timestamp) >= TIMESTAMP '{RETENTION_CUTOFF}' AND timestamp")})
+"""
