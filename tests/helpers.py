@@ -12,7 +12,7 @@ time.tzset()
 
 import duckdb
 
-TABLES = ("monitors", "probe_attempts", "ping_messages", "raw_pings", "metric_windows", "metric_files")
+TABLES = ("monitors", "probe_attempts", "ping_messages", "raw_pings", "metric_windows", "metric_files", "stream_triggers")
 
 
 def data_root(scale: str) -> str:
