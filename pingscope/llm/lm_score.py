@@ -1,14 +1,12 @@
 """Log probabilities of texts under an n-gram model of the corpus.
 
-Counts of word pairs live in a log-frequency Bloom filter: a pair seen 2**q
-times or more is entered q times, once for each level, and its count is read
-back by asking for level after level until one is missing.  Pairs seen once
-have level 0 and take no room.  The filter has a fixed size and is sent to all
-workers; word counts, which grow with the corpus, are joined to the texts.
+Counts of words and of word pairs are exact at any size of the corpus: no task
+holds more than a part of them, and none are sent to all workers.
 
 Texts are handled in chunks of some million words.  A chunk knows each distinct
-word once, so what is shuffled are distinct words and pairs by chunk, packed
-into arrays and dealt out by hash.
+word and pair once, so what is shuffled are distinct words and pairs by chunk,
+packed into arrays and dealt out by hash.  Each part adds up its counts and
+returns to every chunk the totals of what it asked for.
 """
 
 from __future__ import annotations
@@ -24,17 +22,23 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pingscope.llm.store import keep
 from pingscope.llm.words import mix, words_of
 
-#: Words of a chunk, bits of the filter (32 MB) and bits that a level of a pair sets.
-CHUNK_WORDS, FILTER_BITS, PROBES = 1 << 20, 1 << 28, 3
+#: Words of a chunk.
+CHUNK_WORDS = 1 << 20
 #: Most weight that pair counts get, and the word count at which they get half of it.
 PAIR_WEIGHT, PAIR_HALF = 0.6, 10
 
 _U = np.uint64
 #: Stands for the end of a text, which is a token and the context of the first word.
 _END = 0x656E64
-_PAIR_BYTES = 5
-#: Pairs that are looked up at once.
-_BLOCK = 1 << 17
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """First bytes of all values, then all second bytes and so on, which compresses well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpack(data: bytes, dtype) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).reshape(-1)
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -74,8 +78,8 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, codes = np.unique(hashes, return_inverse=True)
         counts = np.bincount(codes[np.repeat(learned, np.diff(bounds))], minlength=len(words))
         yield pa.RecordBatch.from_arrays(
-            [pa.array([chunk]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), *(pa.array([x.tobytes()], pa.binary()) for x in (bounds.astype(np.int64), codes.astype(np.uint32), words, counts.astype(np.int64)))],
-            ["chunk", "ids", "bounds", "codes", "words", "counts"])
+            [pa.array([chunk]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), *(pa.array([_pack(x)], pa.binary()) for x in (learned, bounds.astype(np.int64), codes.astype(np.uint32), words, counts.astype(np.int64)))],
+            ["chunk", "ids", "learned", "bounds", "codes", "words", "counts"])
         chunk += 1
 
 
@@ -84,106 +88,53 @@ def _dealt(hashes: np.ndarray, bits: int) -> np.ndarray:
     return np.searchsorted(hashes >> _U(64 - bits), np.arange((1 << bits) + 1).astype(_U))
 
 
-def _deal_words(bits: int):
+def _pairs(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of each token with the one before it, and their codes; the end precedes the first."""
+    before = np.empty_like(hashes)
+    before[1:] = hashes[:-1]
+    before[bounds[:-1]] = _END
+    return np.unique(mix(before * _U(3) + hashes), return_inverse=True)
+
+
+def _deal(bits: int):
+    """Counts of each chunk's distinct words, in parts from 0, and pairs, in as many parts after these."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, words, counts in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                words, counts = np.frombuffer(words, _U), np.frombuffer(counts, np.int64)
-                cuts = _dealt(words, bits)
-                parts = np.flatnonzero(np.diff(cuts))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(parts), pa.array(np.full(len(parts), chunk)), *(pa.array([x[cuts[p]:cuts[p + 1]].tobytes() for p in parts], pa.binary()) for x in (words, counts))], ["part", "chunk", "words", "counts"])
+            for row in range(batch.num_rows):
+                chunk = batch.column(0)[row].as_py()
+                learned, bounds, codes, words, counts = (_unpack(batch.column(i)[row].as_buffer(), t) for i, t in enumerate((bool, np.int64, np.uint32, _U, np.int64), 1))
+                pairs, pair_codes = _pairs(words[codes], bounds)
+                pair_counts = np.bincount(pair_codes[np.repeat(learned, np.diff(bounds))], minlength=len(pairs))
+                for first, hashes, own in ((0, words, counts), (1 << bits, pairs, pair_counts.astype(np.int64))):
+                    cuts = _dealt(hashes, bits)
+                    parts = np.flatnonzero(np.diff(cuts))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(first + parts), pa.array(np.full(len(parts), chunk)), *(pa.array([_pack(x[cuts[p]:cuts[p + 1]]) for p in parts], pa.binary()) for x in (hashes, own))], ["part", "chunk", "hashes", "counts"])
     return run
 
 
 def _together(table: pa.Table, name: str, dtype) -> tuple[np.ndarray, np.ndarray]:
-    parts = [np.frombuffer(x, dtype) for x in table.column(name).to_pylist()]
+    parts = [_unpack(x, dtype) for x in table.column(name).to_pylist()]
     return np.concatenate(parts), np.cumsum([len(p) for p in parts])[:-1]
 
 
-def _sum_words(table: pa.Table) -> pa.Table:
-    """Corpus counts of the words of a part, for each chunk that asked; totals on the first row."""
-    words, cuts = _together(table, "words", _U)
-    _, code = np.unique(words, return_inverse=True)
-    total = np.bincount(code, _together(table, "counts", np.int64)[0]).astype(np.int64)
+def _sum_counts(table: pa.Table) -> pa.Table:
+    """Corpus counts of the words or pairs of a part, for each chunk that asked; sums over the part on the first row."""
+    hashes, cuts = _together(table, "hashes", _U)
+    distinct, code = np.unique(hashes, return_inverse=True)
+    total = np.zeros(len(distinct), np.int64)
+    np.add.at(total, code, _together(table, "counts", np.int64)[0])
     first = np.arange(table.num_rows) == 0
-    return pa.table({"part": table.column("part"), "chunk": table.column("chunk"), "totals": pa.array([x.tobytes() for x in np.split(total[code], cuts)], pa.binary()),
+    return pa.table({"part": table.column("part"), "chunk": table.column("chunk"), "totals": pa.array([_pack(x) for x in np.split(total[code], cuts)], pa.binary()),
                      "tokens": first * total.sum(), "distinct": first * (total > 0).sum(), "once": first * (total == 1).sum()})
 
 
-def _pairs(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Hash of each token with the one before it; the end precedes the first."""
-    before = np.empty_like(hashes)
-    before[1:] = hashes[:-1]
-    before[bounds[:-1][bounds[:-1] < len(hashes)]] = _END
-    return mix(before * _U(3) + hashes)
-
-
-def _deal_pairs(bits: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, learned, hashes, bounds in _chunks(batches):
-            pairs, counts = np.unique(_pairs(hashes, bounds)[np.repeat(learned, np.diff(bounds))], return_counts=True)
-            cuts = _dealt(pairs, bits)
-            parts = np.flatnonzero(np.diff(cuts))
-            low = pairs.view(np.uint8).reshape(-1, 8)[:, :_PAIR_BYTES]
-            yield pa.RecordBatch.from_arrays([pa.array(parts), *(pa.array([x[cuts[p]:cuts[p + 1]].tobytes() for p in parts], pa.binary()) for x in (low, counts.astype(np.int64)))], ["part", "pairs", "counts"])
-    return run
-
-
-@dataclass
-class PairFilter:
-    """The Bloom filter; the first ``part_bits`` bits of a pair's hash choose its part."""
-
-    bits: np.ndarray
-    part_bits: int
-
-    def levels(self, pairs: np.ndarray) -> np.ndarray:
-        """Level of each pair: the logarithm to base 2 of its count, rounded down."""
-        return np.concatenate([self._levels(pairs[i:i + _BLOCK]) for i in range(0, len(pairs), _BLOCK)])
-
-    def _levels(self, pairs: np.ndarray) -> np.ndarray:
-        size = FILTER_BITS >> self.part_bits
-        start = (pairs >> _U(64 - self.part_bits)) * _U(size)
-        low = pairs & _U((1 << 8 * _PAIR_BYTES) - 1)
-        out = np.zeros(len(pairs), np.int64)
-        going = np.arange(len(pairs))
-        for level in range(1, 64):
-            at = _places(low[going], level, size) + start[going]
-            set_ = (self.bits[(at >> _U(3)).astype(np.int64)] >> (at & _U(7)).astype(np.uint8)) & 1
-            going = going[set_.all(axis=0)]
-            out[going] = level
-            if not len(going):
-                break
-        return out
-
-
-def _places(low: np.ndarray, level: int, size: int) -> np.ndarray:
-    """Bits that stand for a level of each pair inside a part of ``size`` bits, a row for each probe."""
-    first = mix(low * _U(64) + _U(level))
-    step = (first >> _U(32)) | _U(1)
-    return np.stack([(first + _U(i) * step) % _U(size) for i in range(PROBES)])
-
-
-def _enter_pairs(bits: int):
-    def run(table: pa.Table) -> pa.Table:
-        raw, _ = _together(table, "pairs", np.uint8)
-        low = np.zeros((len(raw) // _PAIR_BYTES, 8), np.uint8)
-        low[:, :_PAIR_BYTES] = raw.reshape(-1, _PAIR_BYTES)
-        pairs, code = np.unique(low.view(_U).reshape(-1), return_inverse=True)
-        level = np.log2(np.bincount(code, _together(table, "counts", np.int64)[0])).astype(int)
-        part_size = FILTER_BITS >> bits
-        filled = np.zeros(part_size, bool)
-        for i in range(1, level.max(initial=0) + 1):
-            filled[_places(pairs[level >= i], i, part_size).reshape(-1).astype(np.int64)] = True
-        return pa.table({"part": table.column("part").slice(0, 1), "bits": pa.array([np.packbits(filled, bitorder="little").tobytes()], pa.binary())})
-    return run
-
-
-def _score(tokens: int, distinct: int, once: int, pairs):
+def _score(tokens: int, distinct: int, once: int):
     """Base and model scores of a chunk's texts."""
     def run(chunk: pa.Table, found: pa.Table) -> pa.Table:
-        bounds, codes, words = (np.frombuffer(chunk.column(c)[0].as_buffer(), t) for c, t in (("bounds", np.int64), ("codes", np.uint32), ("words", _U)))
-        count = _together(found.sort_by("part"), "totals", np.int64)[0][codes]
+        bounds, codes, words = (_unpack(chunk.column(c)[0].as_buffer(), t) for c, t in (("bounds", np.int64), ("codes", np.uint32), ("words", _U)))
+        totals = _together(found.sort_by("part"), "totals", np.int64)[0]
+        count, pair_count = totals[:len(words)][codes], totals[len(words):][_pairs(words[codes], bounds)[1]]
 
         def per_row(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values, bounds[:-1])
@@ -193,8 +144,7 @@ def _score(tokens: int, distinct: int, once: int, pairs):
         before = np.empty_like(count)
         before[1:] = count[:-1]
         before[bounds[:-1]] = count[bounds[1:] - 1]  # every text ends with the end token
-        level = pairs.value.levels(_pairs(words[codes], bounds))
-        share = np.where(level > 0, np.minimum(np.minimum(2.0 ** level, before), count), 0) / np.maximum(before, 1)
+        share = pair_count / np.maximum(before, 1)
         weight = PAIR_WEIGHT * np.maximum(before - 1, 0) / (before + PAIR_HALF)
         score = np.log10((1 - weight) * single + weight * share)
         return pa.table({"id": chunk.column("ids").combine_chunks().flatten(), "n_tokens": np.diff(bounds), "n_known": per_row((count > 0).astype(np.int64)), "base_score": per_row(base), "score": per_row(score)})
@@ -216,21 +166,16 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     Null and empty texts are a single end.  Repeated rows count and are scored
     each, also those without an id.  With nothing to learn from all is unknown.
     """
-    spark = docs.sparkSession
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
-    chunks = keep(rows.mapInArrow(_encode, f"chunk bigint, ids array<{id_type}>, bounds binary, codes binary, words binary, counts binary"), "chunks")
+    chunks = keep(rows.mapInArrow(_encode, f"chunk bigint, ids array<{id_type}>, learned binary, bounds binary, codes binary, words binary, counts binary"), "chunks")
     bits = min(20, max(1, chunks.count().bit_length()))  # parts as large as chunks
 
-    dealt = chunks.select("chunk", "words", "counts").mapInArrow(_deal_words(bits), "part bigint, chunk bigint, words binary, counts binary")
-    counts = keep(dealt.groupBy("part").applyInArrow(_sum_words, "part bigint, chunk bigint, totals binary, tokens bigint, distinct bigint, once bigint"), "word-counts")
-    tokens, distinct, once = (x or 0 for x in counts.agg(F.sum("tokens"), F.sum("distinct"), F.sum("once")).first())
+    dealt = chunks.drop("ids").mapInArrow(_deal(bits), "part bigint, chunk bigint, hashes binary, counts binary")
+    counts = keep(dealt.groupBy("part").applyInArrow(_sum_counts, "part bigint, chunk bigint, totals binary, tokens bigint, distinct bigint, once bigint"), "counts")
+    words = counts.where(F.col("part") < 1 << bits)
+    tokens, distinct, once = (x or 0 for x in words.agg(F.sum("tokens"), F.sum("distinct"), F.sum("once")).first())
 
-    entered = np.zeros(FILTER_BITS // 8, np.uint8)
-    size = len(entered) >> bits
-    for r in rows.where("learn").mapInArrow(_deal_pairs(bits), "part bigint, pairs binary, counts binary").groupBy("part").applyInArrow(_enter_pairs(bits), "part bigint, bits binary").collect():
-        entered[r.part * size:(r.part + 1) * size] = np.frombuffer(r.bits, np.uint8)
-    pairs = spark.sparkContext.broadcast(PairFilter(entered, bits))
     scored = chunks.select("chunk", "ids", "bounds", "codes", "words").groupBy("chunk").cogroup(counts.select("chunk", "part", "totals").groupBy("chunk")).applyInArrow(
-        _score(tokens, distinct, once, pairs), f"id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double")
+        _score(tokens, distinct, once), f"id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(tokens).cast("bigint"))

@@ -5,8 +5,6 @@ import math
 import random
 import re
 
-import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,18 +52,24 @@ def test_pairs_help_on_unseen_texts(spark):
     assert got[0] > 0.75 * got[1]
 
 
-def test_filter_returns_rounded_counts():
-    pairs = np.random.default_rng(0).integers(0, 2**63, 5000).astype(np.uint64) * np.uint64(2)
-    counts = np.arange(5000) % 40 + 1
-    bits, size = 1, lm_score.FILTER_BITS >> 1
-    filter_ = lm_score.PairFilter(np.zeros(lm_score.FILTER_BITS // 8, np.uint8), bits)
-    for part in (0, 1):
-        own = (pairs >> np.uint64(63)) == part
-        low = pairs[own].view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
-        table = pa.table({"part": [part], "pairs": pa.array([low], pa.binary()), "counts": pa.array([counts[own].astype(np.int64).tobytes()], pa.binary())})
-        made = lm_score._enter_pairs(bits)(table).column("bits")[0].as_py()
-        filter_.bits[part * size // 8:(part + 1) * size // 8] = np.frombuffer(made, np.uint8)
-    assert (filter_.levels(pairs) == np.floor(np.log2(counts))).mean() > 0.999
+def test_scores_equal_plain_pair_counts(spark, monkeypatch):
+    # Texts made up for the test: frequent, rare and unseen pairs, in many small chunks.
+    monkeypatch.setattr(lm_score, "CHUNK_WORDS", 300)
+    rng = random.Random(7)
+    docs = [(i, " ".join(rng.choices([f"w{j}" for j in range(60)], [1 / (j + 1) for j in range(60)], k=rng.randrange(60))), "s") for i in range(300)]
+    got = {r.id: r.score for r in score_texts(spark.createDataFrame(docs, SCHEMA).repartition(3), F.col("doc_id") % 3 != 0).collect()}
+    learned = [tokens(text) for i, text, _ in docs if i % 3]
+    count = collections.Counter(t for own in learned for t in own)
+    pairs = collections.Counter(p for own in learned for p in zip([None, *own], own))
+    total, once = sum(count.values()), sum(n == 1 for n in count.values())
+    unseen = (once + 1) / (total + 2)
+    for i, text, _ in docs:
+        want = 0
+        for a, b in zip([None, *tokens(text)], tokens(text)):
+            weight = lm_score.PAIR_WEIGHT * max(count[a] - 1, 0) / (count[a] + lm_score.PAIR_HALF)
+            single = count[b] / total * (1 - unseen) if count[b] else unseen
+            want += math.log10((1 - weight) * single + weight * pairs[a, b] / max(count[a], 1))
+        assert got[i] == pytest.approx(want)
 
 
 @pytest.mark.parametrize("learn", [True, False])
