@@ -145,7 +145,7 @@ def _score(tokens: int, distinct: int, once: int):
         before[1:] = count[:-1]
         before[bounds[:-1]] = count[bounds[1:] - 1]  # every text ends with the end token
         share = pair_count / np.maximum(before, 1)
-        weight = PAIR_WEIGHT * np.maximum(before - 1, 0) / (before + PAIR_HALF)
+        weight = PAIR_WEIGHT * before / (before + PAIR_HALF)
         score = np.log10((1 - weight) * single + weight * share)
         return pa.table({"id": chunk.column("ids").combine_chunks().flatten(), "n_tokens": np.diff(bounds), "n_known": per_row((count > 0).astype(np.int64)), "base_score": per_row(base), "score": per_row(score)})
     return run

@@ -66,12 +66,20 @@ def test_scores_equal_plain_pair_counts(spark, monkeypatch):
     for i, text, _ in docs:
         want = 0
         for a, b in zip([None, *tokens(text)], tokens(text)):
-            weight = lm_score.PAIR_WEIGHT * max(count[a] - 1, 0) / (count[a] + lm_score.PAIR_HALF)
+            weight = lm_score.PAIR_WEIGHT * count[a] / (count[a] + lm_score.PAIR_HALF)
             single = count[b] / total * (1 - unseen) if count[b] else unseen
             want += math.log10((1 - weight) * single + weight * pairs[a, b] / max(count[a], 1))
         assert got[i] == pytest.approx(want)
 
 
+def test_a_pair_seen_once_scores_above_an_unseen_one(spark):
+    # Words made up for the test; "rare" occurs once, "often" twice, and all that follow them once.
+    docs = [(1, "rare b", ""), (2, "often c", ""), (3, "often d", ""), (4, "x e", "")]
+    asked = [(11, "rare b", ""), (12, "rare e", ""), (13, "often c", ""), (14, "often e", "")]
+    got = {r.id: r.score for r in score_texts(spark.createDataFrame(docs + asked, SCHEMA), F.col("doc_id") < 10).collect()}
+    assert got[11] > got[12] and got[13] > got[14]
+
+
 @pytest.mark.parametrize("learn", [True, False])
 def test_empty_tables_and_nothing_learned(spark, learn):
     assert score_texts(spark.createDataFrame([], SCHEMA), F.lit(learn)).count() == 0
