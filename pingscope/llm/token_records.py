@@ -15,11 +15,13 @@ succeeded; what a failed or repeated task wrote is never read.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +63,8 @@ class Encoder:
 
     ``by_word`` is for tokenizers that ignore case and white space and split
     punctuation from letters: each distinct word is then encoded once and
-    remembered, with the same ids as for whole texts.
+    remembered, with the same ids as for whole texts.  Texts that spell one of
+    the tokenizer's added tokens, such as ``<|endoftext|>``, are encoded whole.
     """
 
     def __init__(self, path: str, end_id: int, by_word: bool):
@@ -70,6 +73,8 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         self.end, self.by_word = end_id, by_word
+        added = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile(b"|".join(added) or b"(?!)", re.IGNORECASE)
         self._forget()
 
     def _forget(self) -> None:
@@ -115,14 +120,19 @@ class Encoder:
         for a, b in zip(bounds[:-1], bounds[1:]):
             yield np.append(ids[a:b], self.dtype.type(self.end))
 
+    def _whole(self, data: np.ndarray, spans: Iterable[tuple[int, int]]) -> Iterator[np.ndarray]:
+        for ids in self._encode([data[a:b].tobytes().decode("utf-8") for a, b in spans]):
+            yield np.array([*ids, self.end], self.dtype)
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text in turn; null counts as empty."""
         for _, data, offsets in text_slices(texts):
+            spans = pairwise(offsets.tolist())
             if self.by_word:
-                yield from self._by_word(data, offsets)
+                for (a, b), ids in zip(spans, self._by_word(data, offsets)):
+                    yield from self._whole(data, [(a, b)]) if self.added.search(data, a, b) else [ids]
             else:
-                for ids in self._encode([data[a:b].tobytes().decode("utf-8") for a, b in zip(offsets[:-1], offsets[1:])]):
-                    yield np.array([*ids, self.end], self.dtype)
+                yield from self._whole(data, spans)
 
 
 @cache

@@ -15,13 +15,15 @@ WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 # Texts made up for the test.
 ODD = [None, "", " \n", "it's, don't!!'s ''s 'x.y' a.'s", "Ünï—çödé… «x»", "é. áb ≮ ≠x 'S", "x1y22z_3-4", "ΑΣ. ΑΣ", "İI ı　z", "👍🏽ok.ok", "a\x00b\x1cc",
-       "www.a-b.com/?q=1&r=%20", "ñ,́x"]
+       "www.a-b.com/?q=1&r=%20", "ñ,́x",
+       "<|endoftext|>", "One.<|startoftext|>two <|endoftext|>, it's", "<|EndOfText|> <|STARTOFTEXT|>x", "<|endof text|>"]
 
 
 def test_words_encode_like_whole_texts():
     rng = random.Random(2)
     pieces = ["it's", "The", "the,", "'", "'ll", "9", "é", "É.", "́", "x", "##", ".", "-", "$5", "…", "Σ", "  ", "\t", "ß!"]
     texts = ODD + ["".join(rng.choices(pieces + [" "] * 4, k=60)) for _ in range(500)]
+    texts += [f"{t}{added}{t}" for t in texts[-50:] for added in ("<|endoftext|>", "<|startoftext|>")]
     whole = Tokenizer.from_file(WORDS)
     got = list(Encoder(WORDS, 2, True).encode(pa.array(texts)))
     assert [g.tolist() for g in got] == [whole.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
