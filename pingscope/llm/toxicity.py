@@ -2,7 +2,8 @@
 
 Labelled texts teach which words and word beginnings mark toxic texts.  These
 terms form a trie; its intersection with a Levenshtein automaton accepts every
-word within one edit of a term.  Each match is weighed by its term and by the
+word within one edit of a term, unless clean texts commonly use that word
+("closer" is no misspelled "loser").  Each match is weighed by its term and by the
 words around it, which tell a quotation from abuse, and a logistic regression
 turns the sums into a score.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,6 +30,8 @@ TERMS, BEGINNINGS = 2_000, range(3, 10)
 EVIDENCE = 25.0
 #: Shortest term that may be misspelled, and words around a match that count as its context.
 FUZZY_LETTERS, CONTEXT = 5, 8
+#: Clean texts that make a word a common one, which is no misspelling.
+COMMON_TEXTS = 3
 FEATURES = ("direct", "density", "misspelled", "quoted")
 
 _END = "$"
@@ -40,11 +43,11 @@ class Matcher:
 
     States are sets of (trie node, edits so far); transitions are worked out
     when first needed.  A term that ends in ``$`` fits whole words, any other
-    fits words that start with it.  The first letter must be right.
+    fits words that start with it.  Words in ``common`` misspell nothing.
     """
 
-    def __init__(self, terms: list[str]):
-        self.terms = terms
+    def __init__(self, terms: list[str], common: Iterable[str] = ()):
+        self.terms, self.common = terms, frozenset(common)
         self.children: list[dict[str, int]] = [{}]
         self.term_at: dict[int, int] = {}
         for number, term in enumerate(terms):
@@ -66,7 +69,7 @@ class Matcher:
             below = self.children[node]
             if letter in below:
                 reached.add((below[letter], edits))
-            if node and not edits:
+            if not edits:
                 if letter != _END:
                     reached.add((node, 1))
                 for other, child in below.items():
@@ -97,19 +100,20 @@ class Matcher:
             found = found or self.accepts[state]
             if not self.states[state]:
                 break
-        return found
+        return 0 if word in self.common else found
 
 
 @dataclass
 class ToxicityModel:
-    """Terms with their weights, and the regression over :data:`FEATURES`."""
+    """Terms with their weights, common words that resemble them, and the regression over :data:`FEATURES`."""
 
     terms: list[str]
     weights: list[float]
     coefficients: list[float] = field(default_factory=lambda: [0.0] * (len(FEATURES) + 1))
+    common: list[str] = field(default_factory=list)
 
 
-_matchers: dict[tuple[str, ...], tuple[Matcher, dict[int, int]]] = {}
+_matchers: dict[tuple[tuple[str, ...], ...], tuple[Matcher, dict[int, int]]] = {}
 
 
 def _terms_of(words: Words, matcher: Matcher, seen: dict[int, int]) -> np.ndarray:
@@ -136,10 +140,10 @@ def _is_quoted(words: Words, at: int, row: int) -> bool:
 
 def features(texts: pa.Array, model: ToxicityModel) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(:data:`FEATURES` of each row, counts of direct, misspelled and quoted terms)."""
-    key = tuple(model.terms)
+    key = tuple(model.terms), tuple(model.common)
     if key not in _matchers:  # a worker process remembers the words of one model
         _matchers.clear()
-        _matchers[key] = Matcher(model.terms), {}
+        _matchers[key] = Matcher(model.terms, model.common), {}
     matcher, seen = _matchers[key]
     for words in words_of(texts, ALNUM):
         terms = _terms_of(words, matcher, seen)
@@ -188,6 +192,15 @@ def choose_terms(counted: list[tuple[str, int, int]], toxic: int, clean: int) ->
     return terms, weights
 
 
+def _resembling(terms: list[str]):
+    """Words (with their end marks) that would count as misspelled terms."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = Matcher(terms)
+        for batch in batches:
+            yield batch.filter(pa.array([matcher.match(w.removesuffix(_END)) < 0 for w in batch.column(0).to_pylist()], pa.bool_()))
+    return run
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Coefficients (intercept first) of a logistic regression, by Newton's method."""
     x = np.column_stack([np.ones(len(x)), x])
@@ -227,9 +240,12 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, id
     totals = {r.label: r["count"] for r in first.groupBy("label").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     counted = first.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counted = keep(counted, "term-counts")
     lift = F.col("toxic") * (clean + 1) > 3 * (F.col("clean") + 1) * (toxic + 1)
-    counted = counted.where(lift & (F.col("toxic") >= 3)).orderBy(F.desc("toxic"), "term").limit(50 * TERMS).collect()
-    model = ToxicityModel(*choose_terms([tuple(r) for r in counted], toxic, clean)) if toxic and clean else ToxicityModel([], [])
+    telling = counted.where(lift & (F.col("toxic") >= 3)).orderBy(F.desc("toxic"), "term").limit(50 * TERMS).collect()
+    model = ToxicityModel(*choose_terms([tuple(r) for r in telling], toxic, clean)) if toxic and clean else ToxicityModel([], [])
+    common = counted.where(F.col("term").endswith(_END) & (F.col("clean") >= COMMON_TEXTS) & ~lift).select("term")
+    model.common = sorted(r.term.removesuffix(_END) for r in common.mapInArrow(_resembling(model.terms), "term string").collect())
     rows = sample.where("half = 1").select("text", "label").mapInArrow(_features_of(model), "label int, " + ", ".join(f"{f} double" for f in FEATURES)).collect()
     if rows:
         values = np.array([tuple(r) for r in rows], float)

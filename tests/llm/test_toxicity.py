@@ -20,13 +20,22 @@ def distance(a, b):
 def test_words_within_one_edit_match():
     terms = ["grumpf$", "blarg$", "zonk$"]
     matcher, rng = Matcher(terms), random.Random(1)
-    words = [t[:-1] for t in terms] + ["grumpfs", "grump", "gumpf", "grunpf", "rumpf", "zonks", "blaarg", "bl"]
+    words = [t[:-1] for t in terms] + ["grumpfs", "grump", "gumpf", "grunpf", "rumpf", "zonks", "blaarg", "bl", "9rumpf", "xgrumpf", "larg", "vlarg"]
     words += ["".join(rng.choices("blarg", k=5)) for _ in range(2000)]
     for word in words:
         exact = [i + 1 for i, t in enumerate(terms) if t == word + "$"]
-        near = [-i - 1 for i, t in enumerate(terms) if len(t) > 5 and word and word[0] == t[0] and distance(word, t[:-1]) == 1]
+        near = [-i - 1 for i, t in enumerate(terms) if len(t) > 5 and distance(word, t[:-1]) == 1]
         assert matcher.match(word) == (exact + near + [0])[0], word
     assert Matcher(["snarf"]).match("snarfling") == 1
+    assert [Matcher(["loser$"], ["closer"]).match(w) for w in ("loser", "1oser", "closer")] == [1, -1, 0]
+
+
+def test_common_words_are_no_misspellings(spark):
+    # Made-up texts: "xgrumpf" is an everyday word here, "9rumpf" a disguised insult.
+    rows = [(i, f"some word{i % 50} " + ("grumpf" if i % 4 == 0 else "xgrumpf" if i % 4 == 1 else "fine"), int(i % 4 == 0)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    asked = spark.createDataFrame([(1, "some 9rumpf"), (2, "some xgrumpf"), (3, "some $rumpf")], "doc_id long, text string")
+    assert {r.id: r.misspelled for r in toxicity(asked, train(docs, docs)).collect()} == {1: 1, 2: 0, 3: 1}
 
 
 @pytest.fixture(scope="module")
