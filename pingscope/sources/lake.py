@@ -145,15 +145,18 @@ def write_table_version(df: DataFrame, root: str, partition_by: Sequence[str] =
     return version
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The newest completely written version folder of a table, if any."""
+def finished_folders(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """Folders under ``root`` that match ``pattern`` and that Spark has written completely, sorted by path."""
     fs, _ = _hadoop_fs(spark, root)
     jvm = spark.sparkContext._jvm
-    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/v=*/_SUCCESS"))
-    if not statuses:
-        return None
-    names = sorted(str(s.getPath().getParent().toString()) for s in statuses)
-    return names[-1]
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{pattern}/_SUCCESS"))
+    return sorted(s.getPath().getParent().toString() for s in statuses or [])
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The newest completely written version folder of a table, if any."""
+    versions = finished_folders(spark, root, "v=*")
+    return versions[-1] if versions else None
 
 
 def read_current_version(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
