@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from pingscope.llm import decontaminate, exact_dedup, lm_score, mixing, near_dedup, quality, sharding, token_records, toxicity, url_filter
+from pingscope.llm import decontaminate, exact_dedup, line_dedup, lm_score, mixing, near_dedup, quality, sharding, spelling, token_records, toxicity, url_filter, whitening
 from pingscope.session import new_run_dir
 from pingscope.sources.tables import read_table
 
@@ -15,6 +15,10 @@ URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1
 SHARDS = 40
 #: File of the tokenizer folder, and the id that ends each document.
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
+#: About one word in so many loses a letter before variants are looked for, which shows how well they are found.
+TYPO_EVERY = 97
+#: Deliveries in which documents reach the line index.
+LINE_BATCHES = 4
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -102,3 +106,21 @@ def text_log_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How probable each document is under a model of six sevenths of the documents."""
     scored = lm_score.score_texts(read_table(spark, sf_dir, "documents"), ~is_held_out(7, 2)).withColumnRenamed("id", "doc_id")
     return scored.select("doc_id", is_held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of all documents with the more frequent word that each is a variant of."""
+    words = spelling.vocabulary(read_table(spark, sf_dir, "documents"), typo_every=TYPO_EVERY)
+    return spelling.spelling_variants(words).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings along their four leading principal components, scaled to unit variance."""
+    return whitening.whitened_embeddings(read_table(spark, sf_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents without the lines that one with a smaller id holds, taken in against a new line index."""
+    runs = line_dedup.LineRuns(spark, new_run_dir(spark, "line-runs"), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    kept = line_dedup.drop_repeated_lines(read_table(spark, sf_dir, "documents"), runs, batches=LINE_BATCHES)
+    return kept.select(F.col("id").alias("doc_id"), "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
