@@ -1,7 +1,9 @@
-"""JSON helpers for health bodies."""
+"""JSON objects in texts: health bodies and topic messages."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, functions as F
 
 from pingscope.schemas import HEALTH_DEFAULT, HEALTH_KEY
@@ -11,6 +13,22 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def once(value: Column, work: Callable[[Column], Column]) -> Column:
+    """``work(value)``, with ``value`` computed once however often ``work`` uses it."""
+    return F.get(F.transform(F.array(value), work), F.lit(0))
+
+
+def sole_object(text: Column | str, fields: str) -> Column:
+    """The text's JSON object read as type ``fields``; null unless the text is one object in valid UTF-8.
+
+    Spark's JSON reader stops after the first value.  With a second one behind
+    it, it has to read the text to its end (unless the text itself goes on with
+    a second object and a closing bracket).
+    """
+    found = F.from_json(F.concat(F.lit("["), _c(text), F.lit(",{}]")), f"array<{fields}>")
+    return F.when(F.is_valid_utf8(_c(text)), once(found, lambda a: F.when(F.size(a) == 2, F.get(a, F.lit(0)))))
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when the text parses as a JSON object (``{}`` included).
 
@@ -20,14 +38,10 @@ def is_json_object(text: Column | str) -> Column:
     return sole_object(text, "map<string,string>").isNotNull()
 
 
-def sole_object(text: Column | str, fields: str) -> Column:
-    """The text's JSON object read as type ``fields``; null unless the text is one object.
-
-    Spark's JSON reader stops after the first value.  Inside brackets it has
-    to read the text to its end.
-    """
-    found = F.from_json(F.concat(F.lit("["), _c(text), F.lit("]")), f"array<{fields}>")
-    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+def field_or_default(fields: Column | str, key: str = HEALTH_KEY, default: str = HEALTH_DEFAULT) -> Column:
+    """One entry of a map, the default when its key is absent, null when there is no map."""
+    m = _c(fields)
+    return F.when(m.isNotNull(), F.when(F.map_contains_key(m, key), F.element_at(m, F.lit(key))).otherwise(F.lit(default)))
 
 
 def health_field(body: Column | str, key: str = HEALTH_KEY, default: str = HEALTH_DEFAULT) -> Column:
@@ -37,9 +51,4 @@ def health_field(body: Column | str, key: str = HEALTH_KEY, default: str = HEALT
     text, a JSON null gives null, any other value gives its JSON text.  A
     body that is not a JSON object gives null.
     """
-    b = _c(body)
-    keys = F.when(is_json_object(b), F.json_object_keys(b))
-    path = "$." + key if key.isidentifier() else "$['" + key.replace("'", "\\'") + "']"
-    return (F.when(keys.isNull(), F.lit(None).cast("string"))
-            .when(F.array_contains(keys, F.lit(key)), F.get_json_object(b, path))
-            .otherwise(F.lit(default)))
+    return once(sole_object(body, "map<string,string>"), lambda m: field_or_default(m, key, default))

@@ -15,22 +15,36 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pingscope.functions.jsonfields import sole_object
 from pingscope.functions.timefmt import parse_iso_instant, zoned_iso_text
-from pingscope.schemas import MESSAGE, PROBER_ZONE, TOPIC, WIRE_PING
+from pingscope.schemas import MESSAGE, PING_COLUMNS, PROBER_ZONE, TOPIC
 
 
-def parsed_message(value: Column | str = "value") -> Column:
-    """The wire struct of a message value (bytes or text).
+#: Fields of a message; those whose JSON type matters are read as variants.
+_WIRE = "struct<timestamp: variant, url: variant, status_code: int, latency_ms: double, db_status: variant>"
 
-    Null unless the value is one JSON object.  A url must be JSON text and a
-    latency a JSON number, a bare ``NaN`` included; others are null.
+
+def _text_only(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def parse_messages(messages: DataFrame, value: str = "value") -> DataFrame:
+    """``messages`` with a struct ``ping``, null unless the value (bytes or text) is one JSON object.
+
+    It has the five fields of a ping and ``ts_text``, the timestamp as written.
+    Timestamp and url must be JSON text and the latency a JSON number, a bare
+    ``NaN`` included; others are null.  ``db_type`` names the JSON type of
+    ``db_status``, which is kept as text.
     """
-    text = (F.col(value) if isinstance(value, str) else value).cast("string")
-    fields = ", ".join(f"{f.name}: {'variant' if f.name == 'url' else f.dataType.simpleString()}" for f in WIRE_PING)
-    found = sole_object(text, f"struct<{fields}>")
-    url = F.when(F.schema_of_variant(found["url"]) == "STRING", F.try_variant_get(found["url"], "$", "string"))
-    latency = found["latency_ms"]
+    text = F.col(value).cast("string")
+    # Spark repeats a projected expression wherever it is used, but computes a generated column once.
+    found = messages.select("*", F.explode(F.array(sole_object(text, _WIRE))).alias("_wire"))
+    latency = F.col("_wire.latency_ms")
     quoted = (F.isnan(latency) | (F.abs(latency) == float("inf"))) & text.rlike(r'"latency_ms"\s*:\s*"')
-    return F.when(found.isNotNull(), found.withField("url", url).withField("latency_ms", F.when(~quoted, latency)))
+    ping = F.struct(
+        _text_only(F.col("_wire.timestamp")).alias("ts_text"), _text_only(F.col("_wire.url")).alias("url"), F.col("_wire.status_code").alias("status_code"),
+        F.when(~quoted, latency).alias("latency_ms"), F.try_variant_get("_wire.db_status", "$", "string").alias("db_status"),
+        F.schema_of_variant("_wire.db_status").alias("db_type"))
+    fields = found.select(*messages.columns, F.explode(F.array(F.when(F.col("_wire").isNotNull(), ping))).alias("ping"))
+    return fields.withColumn("ping", F.when(F.col("ping").isNotNull(), F.struct(parse_iso_instant("ping.ts_text").alias("timestamp"), "ping.*")))
 
 
 def decode_pings(messages: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
@@ -39,15 +53,7 @@ def decode_pings(messages: DataFrame, value: str = "value", keep: Sequence[str]
     Broker columns are dropped unless named in ``keep``; unknown JSON keys
     are ignored and key names are case-sensitive.
     """
-    p = messages.select(*keep, parsed_message(value).alias("_p"))
-    return p.select(
-        *keep,
-        parse_iso_instant(F.col("_p.timestamp")).alias("timestamp"),
-        F.col("_p.url").alias("url"),
-        F.col("_p.status_code").alias("status_code"),
-        F.col("_p.latency_ms").alias("latency_ms"),
-        F.col("_p.db_status").alias("db_status"),
-    )
+    return parse_messages(messages.select(*dict.fromkeys([*keep, value])), value).select(*keep, *[f"ping.{c}" for c in PING_COLUMNS])
 
 
 def with_event_time(df: DataFrame, col: str = "timestamp") -> DataFrame:

@@ -6,7 +6,7 @@ import math
 
 from hypothesis import given, settings, strategies as st
 
-from pingscope.operators.messages import quarantine
+from pingscope.operators.messages import event_times, quarantine
 from pingscope.sources.topic import decode_pings, encode_pings
 
 # Made-up messages for the test: broken, mistyped and well-formed pings.
@@ -38,6 +38,21 @@ def test_bad_messages_become_nulls_not_errors(spark):
     assert got[11] == (None, None, None, None, None)
 
 
+def test_more_than_an_object_is_refused(spark):
+    # Made-up messages: brackets that close too early, and a url cut inside a character.
+    values = [b'{"url":"a"}] junk', b'{"url":"a"},{}', b'{"url":"a\xc3"}']
+    assert _decode(spark, values) == [(None,) * 5] * 3
+    df = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "partition int, offset long, value binary")
+    assert [r.reason for r in quarantine(df).collect()] == ["not_json"] * 3
+
+
+def test_messages_are_parsed_once(spark):
+    df = spark.createDataFrame([(0, 0, b"{}")], "partition int, offset long, value binary")
+    for out in (decode_pings(df).where("timestamp is not null"), event_times(df), quarantine(df).where("reason is null")):
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("from_json") == 1, plan
+
+
 def test_quarantine_reasons(spark):
     df = spark.createDataFrame([(0, i, v) for i, v in enumerate(MESSAGES)], "partition int, offset long, value binary")
     got = [r.reason for r in quarantine(df).orderBy("offset").collect()]
@@ -79,7 +94,6 @@ def test_with_event_time_parses_in_place(spark):
 
 
 def test_event_time_needs_a_text_timestamp(spark):
-    from pingscope.operators.messages import event_times
     # Made-up messages: a numeric timestamp, a text one, and one with a NaN latency.
     values = [b'{"timestamp": 12345, "url": "a"}', b'{"timestamp": "2025-07-01T00:00:00-04:00"}',
               b'{"timestamp": "junk", "latency_ms": NaN}', b'{"url": "a"}']
