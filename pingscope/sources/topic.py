@@ -126,6 +126,13 @@ def publish_messages(values: DataFrame, servers: str, topic: str = TOPIC) -> Non
      .save())
 
 
+def topic_records(values: DataFrame, partition: Column, offset: Column, topic: str = TOPIC) -> DataFrame:
+    """Keyless records, as a broker hands them out, of the messages in column ``value``."""
+    return values.select(
+        F.lit(topic).alias("topic"), partition.cast("int").alias("partition"), offset.cast("long").alias("offset"), F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"), F.current_timestamp().alias("broker_time"))
+
+
 def write_message_files(values: DataFrame, folder: str, topic: str = TOPIC) -> None:
     """Write keyless messages (a ``value`` column) as a new folder of topic
     records, which :func:`read_message_files` replays.
@@ -133,10 +140,7 @@ def write_message_files(values: DataFrame, folder: str, topic: str = TOPIC) -> N
     Every task fills a topic partition of its own, with offsets from 0.
     """
     position = F.monotonically_increasing_id()
-    values.select(
-        F.lit(topic).alias("topic"), F.shiftright(position, 33).cast("int").alias("partition"),
-        position.bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"), F.lit(None).cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"), F.current_timestamp().alias("broker_time")).write.parquet(folder)
+    topic_records(values, F.shiftright(position, 33), position.bitwiseAND(F.lit((1 << 33) - 1)), topic).write.parquet(folder)
 
 
 def publish_stream(values: DataFrame, servers: str, checkpoint: str, topic: str = TOPIC):

@@ -12,18 +12,19 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pingscope.functions.health import is_error, uptime_pct
-from pingscope.functions.timefmt import utc_day
-from pingscope.operators.probes import to_pings
+from pingscope.functions.timefmt import floor_time, utc_day
+from pingscope.operators.probes import to_messages, to_pings
 from pingscope.operators.reports import newest_per_url
 from pingscope.operators.outages import window_status
 from pingscope.operators.windows import window_metrics
-from pingscope.schemas import LATENESS, METRIC, OK_CODES, PING_COLUMNS, WINDOW
+from pingscope.schemas import LATENESS, MESSAGE, METRIC, OK_CODES, PING, PING_COLUMNS, WINDOW
 from pingscope.sources.lake import read_current_version, read_lake, write_table_version
-from pingscope.sources.topic import decode_pings
+from pingscope.sources.topic import decode_pings, read_message_files, topic_records
+from pingscope.streaming.progress import BATCH, BatchLog, read_batches
 
 
 def stream_metrics(pings: DataFrame, size: str = WINDOW, lateness: str = LATENESS,
@@ -136,6 +137,12 @@ class Pipeline:
             q.stop()
 
 
+def stream_lake(spark: SparkSession, path: str, schema: T.StructType = PING, by_date: bool = True) -> DataFrame:
+    """A lake that another query writes, as a stream: files come in the order, and as often, as that query committed them."""
+    stored = T.StructType([*schema.fields, T.StructField("date", T.DateType())]) if by_date else schema
+    return spark.readStream.schema(stored).parquet(path).select(*schema.fieldNames())
+
+
 def start_pipeline(messages: DataFrame, raw_path: str, metrics_path: str, checkpoint_root: str,
                    size: str = WINDOW, lateness: str = LATENESS, available_now: bool = False,
                    processing_time: str | None = None, by_date: bool = True) -> Pipeline:
@@ -143,6 +150,11 @@ def start_pipeline(messages: DataFrame, raw_path: str, metrics_path: str, checkp
     null rows) to the raw lake, and each closed window per endpoint to the
     metrics lake.  One checkpoint folder per query.
 
+    The metrics query reads the raw lake as a stream.  So each message is
+    decoded once, and after any restart the metrics rest on exactly the pings
+    that the raw lake holds.  With ``available_now`` it starts when the raw
+    lake is complete, and this call returns then.
+
     With ``by_date`` both lakes are partitioned into ``date=`` folders (UTC
     date of the ping, or of the window start), so time-range reads prune
     whole days; pings without a time go to the null partition.
@@ -152,19 +164,106 @@ def start_pipeline(messages: DataFrame, raw_path: str, metrics_path: str, checkp
     them only together with new checkpoint folders.
     """
     pings = decode_pings(messages)
-    metrics = stream_metrics(pings, size, lateness)
-    part: tuple[str, ...] = ()
+    part: tuple[str, ...] = ("date",) if by_date else ()
     if by_date:
         pings = pings.withColumn("date", utc_day("timestamp"))
+    raw = append_parquet(pings, raw_path, f"{checkpoint_root}/raw", available_now, processing_time, partition_by=part)
+    if available_now:
+        raw.awaitTermination()
+    metrics = stream_metrics(stream_lake(messages.sparkSession, raw_path, PING, by_date), size, lateness)
+    if by_date:
         metrics = metrics.withColumn("date", utc_day("start_time"))
-        part = ("date",)
-    raw = append_parquet(pings, raw_path, f"{checkpoint_root}/raw", available_now, processing_time,
-                         partition_by=part)
     metrics_q = append_parquet(metrics, metrics_path, f"{checkpoint_root}/metrics", available_now,
                                processing_time, partition_by=part)
     return Pipeline(raw, metrics_q)
 
 
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Metrics so far of the windows that a metrics query still holds open.
+
+    They are read from the state in its ``checkpoint`` folder, as of the last
+    micro-batch; the query is not disturbed and emits them when they close.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    sums = F.col("value").cast("struct<latency: double, known: long, total_pings: long, error_count: long>").alias("sums")
+    return state.select("key", sums).select(
+        F.col("key.window.start").alias("start_time"), F.col("key.window.end").alias("end_time"), "key.url",
+        F.try_divide("sums.latency", F.col("sums.known").cast("double")).alias("avg_latency"), "sums.total_pings", "sums.error_count")
+
+
+def live_windows(spark: SparkSession, metrics_path: str, checkpoint: str) -> DataFrame:
+    """Closed windows of the metrics lake and open ones of its query, told apart by ``is_open``."""
+    closed = read_back(spark, metrics_path, METRIC)
+    return closed.withColumn("is_open", F.lit(False)).unionByName(open_windows(spark, checkpoint).withColumn("is_open", F.lit(True)))
+
+
+@dataclass
+class Replay:
+    """Lakes after a replay, and what each delivery's metrics batch reported: ``delivery`` with the columns of a batch log."""
+    raw: DataFrame
+    metrics: DataFrame
+    batches: DataFrame
+
+
+def replay_topic(messages: DataFrame, folder: str, hours: int = 1, size: str = WINDOW, lateness: str = LATENESS) -> Replay:
+    """Run the stream job over stored topic records as if it were started every so many hours.
+
+    Each run takes the records that the broker stored in one such span (UTC),
+    writes all windows they close, and stops; the next one goes on from its
+    checkpoints.  Everything is written under ``folder``.
+    """
+    spark = messages.sparkSession
+    at = floor_time("broker_time", 3600 * hours)
+    messages.select(*MESSAGE.fieldNames(), F.unix_seconds(at).alias("delivery")).repartition("delivery").write.partitionBy("delivery").parquet(f"{folder}/deliveries")
+    deliveries = [r.delivery for r in spark.read.parquet(f"{folder}/deliveries").select("delivery").distinct().orderBy("delivery").collect()]
+    first_batch, query_id = [], None
+    with BatchLog(spark, f"{folder}/batches") as log:
+        for delivery in deliveries:
+            spark.read.schema(MESSAGE).parquet(f"{folder}/deliveries/delivery={delivery}").write.mode("append").parquet(f"{folder}/topic")
+            job = start_pipeline(read_message_files(spark, f"{folder}/topic"), f"{folder}/raw", f"{folder}/metrics", f"{folder}/checkpoints", size, lateness, available_now=True)
+            job.await_all()
+            log.finish(job.metrics)
+            query_id = str(job.metrics.id)
+            taken = [p for p in job.metrics.recentProgress if p.numInputRows]
+            first_batch += [(delivery, p.batchId) for p in taken]
+    batches = spark.createDataFrame(first_batch, "at long, batch_id long").select(F.timestamp_seconds("at").alias("delivery"), "batch_id")
+    reported = read_batches(spark, f"{folder}/batches", query_id) if deliveries else spark.createDataFrame([], BATCH)
+    return Replay(read_back(spark, f"{folder}/raw", PING), read_back(spark, f"{folder}/metrics", METRIC), batches.join(reported, "batch_id").drop("query_id"))
+
+
+def late_ping_losses(run: Replay, size: str = WINDOW, lateness: str = LATENESS) -> DataFrame:
+    """Closed windows whose metrics lack late pings: start_time, url, ``raw_pings`` (in
+    the raw lake) and ``missing`` (of them, not in the metrics lake)."""
+    closed_by = run.raw.select(F.max("timestamp") - F.expr(f"INTERVAL {lateness}")).scalar()
+    whole = window_metrics(run.raw, size).where(F.col("end_time") <= closed_by).select("start_time", "url", F.col("total_pings").alias("raw_pings"))
+    counted = run.metrics.select(F.col("start_time").alias("_start"), F.col("url").alias("_url"), "total_pings")
+    both = whole.join(counted, (F.col("start_time") == F.col("_start")) & F.col("url").eqNullSafe(F.col("_url")), "left")
+    missing = F.col("raw_pings") - F.coalesce("total_pings", F.lit(0))
+    return both.where(missing > 0).select("start_time", "url", "raw_pings", missing.alias("missing"))
+
+
+def late_pings(messages: DataFrame, run: Replay, hours: int = 1, size_seconds: int = 60) -> DataFrame:
+    """Pings that came after their window had closed, by the watermark that the
+    stream reported for the batch that took them."""
+    pings = decode_pings(messages, keep=("partition", "offset", "broker_time")).where(F.col("timestamp").isNotNull())
+    end = F.timestamp_micros(F.unix_micros(floor_time("timestamp", size_seconds)) + F.lit(1_000_000 * size_seconds))
+    batches = run.batches.select("delivery", "batch_id", "watermark")
+    taken = pings.withColumn("window_end", end).withColumn("delivery", floor_time("broker_time", 3600 * hours)).join(batches, "delivery")
+    return taken.where(F.col("window_end") <= F.col("watermark")).select("partition", "offset", "timestamp", "url", "broker_time", "window_end", "batch_id", "watermark")
+
+
+def publish_attempts(attempts: DataFrame, topic_folder: str, dropped_folder: str, checkpoint_root: str, available_now: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
+    """Turn a stream of probe attempts into topic records, and log the attempts that yield none.
+
+    Records are keyless and lie in a folder that :func:`pingscope.sources.topic.read_message_files`
+    reads; the attempt's id is their offset.
+    """
+    out = to_messages(attempts)
+    records = topic_records(out.messages, F.lit(0), F.col("attempt_id"))
+    return (append_parquet(records, topic_folder, f"{checkpoint_root}/topic", available_now),
+            append_parquet(out.dropped, dropped_folder, f"{checkpoint_root}/dropped", available_now))
+
+
 def start_latest_status(pings: DataFrame, table_root: str, checkpoint: str, size: str = WINDOW,
                         lateness: str = LATENESS, available_now: bool = False) -> StreamingQuery:
     """Keep a table of each endpoint's newest closed window and its status.

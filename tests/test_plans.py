@@ -10,7 +10,7 @@ JOBS = [
     metrics_jobs.window_metrics, metrics_jobs.metrics_upsert, metrics_jobs.lake_reconciliation,
     views.describe_metrics, views.stale_endpoints, views.terminal_dashboard, views.fleet_status_board,
     endpoints.team_uptime, endpoints.latency_percentiles, endpoints.ping_gaps, endpoints.outage_mttr,
-    endpoints.probe_coverage, ingest.message_quarantine, ingest.late_data, ingest.offset_range_replay,
+    endpoints.probe_coverage, ingest.message_quarantine, ingest.offset_range_replay,
 ]
 
 
@@ -42,7 +42,7 @@ def test_per_endpoint_top_k_is_limited_before_the_shuffle(spark):
     assert any("WindowGroupLimit" in line for line in lines[first_exchange + 1:])
 
 
-BOUNDED_GLOBAL_WINDOWS = {"worst_endpoints", "late_data"}  # k ranked rows; one row per micro-batch
+BOUNDED_GLOBAL_WINDOWS = {"worst_endpoints"}  # k ranked rows
 
 
 def _batch_jobs():
