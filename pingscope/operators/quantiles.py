@@ -1,24 +1,11 @@
 """Quantiles that stay exact without holding a group in one task's memory.
 
 Spark's ``percentile`` keeps every value of a group in memory, which fails
-when one endpoint holds a third of all pings.  ``exact_quantiles`` instead:
-
-1. collapses equal values to (value, multiplicity) with a partial
-   aggregation, so a heavily repeated value is one row;
-2. splits the distinct values of each large group (more than
-   ``rank_limit`` of them) into buckets at approximate quantiles of a
-   bounded-size sketch; small groups stay whole;
-3. totals the buckets and offsets each by the counts of the buckets below
-   it, which locates the few buckets holding the wanted order statistics
-   (those around ``q * (n - 1)``), and may split those again;
-4. ranks values with a window inside the final buckets only, then picks
-   the order statistics with conditional aggregates and interpolates.
-
-Every step is an aggregation or a window over one bucket, so work and
-memory per task are bounded by the bucket size, not by the group size.
-Inputs read by both an aggregate and a join back to it are written once to
-the shared checkpoint folder (``pingscope.session.materialize``) when the
-plan is built.
+when one endpoint holds a third of all pings.  ``exact_quantiles`` takes two
+passes instead.  The first gives each group a mergeable sketch, which brackets
+each wanted order statistic between two values.  The second counts: values
+outside of all brackets only add to the number of values below the next one,
+and only those inside are kept, as (value, multiplicity), and ranked.
 """
 
 from __future__ import annotations
@@ -29,25 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pingscope.functions.numeric import is_valid_number
-from pingscope.session import materialize
-
-
-def with_bucket(df: DataFrame, value: str, splits: str, n_splits: int, out: str) -> DataFrame:
-    """Add ``out``: how many of the sorted ``splits`` are <= ``value``.
-
-    A binary search over array elements in one expression.  With
-    ``n_splits = 2**L - 1`` every probe stays inside the array, so each
-    step refers to the previous index twice; the tree has about 2**L nodes
-    and generated code evaluates each step once (common subexpressions).
-    """
-    levels = (n_splits + 1).bit_length() - 1
-    if n_splits != 2 ** levels - 1:
-        raise ValueError("n_splits must be one less than a power of two")
-    b = F.lit(0)
-    for k in range(levels - 1, -1, -1):
-        step = 2 ** k
-        b = b + F.when(F.element_at(F.col(splits), b + F.lit(step)) <= F.col(value), F.lit(step)).otherwise(F.lit(0))
-    return df.withColumn(out, b)
 
 
 def _name(q: float) -> str:
@@ -55,90 +23,58 @@ def _name(q: float) -> str:
     return f"q{text}"
 
 
+def sketch_error(size: int) -> float:
+    """Rank error, as a share of all values, that a KLL sketch of this size keeps with 99 % confidence."""
+    return 2.3 / size ** 0.9
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    names: Sequence[str] | None = None, buckets: int = 64, levels: int = 1,
-                    rank_limit: int = 100_000) -> DataFrame:
+                    names: Sequence[str] | None = None, sketch_size: int = 2000) -> DataFrame:
     """Linear-interpolation quantiles of ``value`` per group of ``keys``.
 
     Null and NaN values are left out.  Returns the keys, ``n`` (values
     counted) and one column per probability (named by ``names``).
 
-    Each of ``levels`` passes splits the segments that hold a wanted rank
-    into ``buckets`` parts at sketch quantiles and keeps only the parts
-    that still hold one; the last pass ranks values inside them.  A ranking
-    task thus holds about ``distinct values / buckets ** levels`` values of
-    one group: few, huge groups want more levels.  Segments with at most
-    ``rank_limit`` distinct values are not split (they are ranked as they
-    are), so many small groups carry no split points at all.
+    Brackets reach four times the sketch's error to either side, so one
+    probability needs about eight times :func:`sketch_error` of a group's distinct
+    values to be ranked; choose a larger sketch for fewer, huger groups.  Should
+    a bracket ever miss its rank, the job fails instead of returning a wrong value.
     """
-    keys = list(keys)
-    names = list(names) if names else [_name(q) for q in probs]
-    buckets = 1 << max(1, (int(buckets) - 1).bit_length())  # a power of two
-    splits = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10000, 4 * buckets)
+    keys, names = list(keys), list(names) if names else [_name(q) for q in probs]
     # The group is carried as one struct: struct equality treats null fields
     # as equal, so a null key is a group of its own and joins stay equi-joins.
-    vals = df.where(is_valid_number(value)).select(F.struct(*keys).alias("_g"),
-                                                   F.col(value).cast("double").alias("_v"))
-    # Each input below is read by an aggregate and by a join back to it.
-    # Written once to the shared checkpoint folder, it is not recomputed
-    # for every reader, and a lost executor does not lose it.
-    counts = materialize(vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    sizes = counts.groupBy("_g").agg(F.sum("_c").alias("_n"))
-
-    def wanted_ranks():
-        out = []
-        for q in probs:
-            pos = F.lit(float(q)) * (F.col("_n") - 1).cast("double")
-            out += [F.floor(pos), F.ceil(pos)]
-        return out
-
-    # A segment is a value range of one group; ``_base`` is how many of the
-    # group's values lie below it.  Level 0 is the whole group.
-    seg = counts.withColumn("_seg", F.struct(F.col("_g"))).withColumn("_base", F.lit(0).cast("long"))
-    seg = seg.join(sizes, "_g")
-    for level in range(int(levels)):
-        sk = (seg.groupBy("_seg").agg(F.count(F.lit(1)).alias("_d"),
-                                      F.percentile_approx("_v", splits, accuracy).alias("_s"))
-              .where(F.col("_d") > int(rank_limit)).select("_seg", "_s"))
-        # One shuffle by (segment, bucket) feeds both the bucket totals and
-        # the rows passed on to the next level.  Small segments have no
-        # split points and stay whole (bucket 0).
-        part = with_bucket(seg.join(sk, "_seg", "left"), "_v", "_s", len(splits), "_b")
-        part = materialize(part.withColumn("_b", F.when(F.col("_s").isNull(), F.lit(0)).otherwise(F.col("_b")))
-                   .drop("_s").repartition("_seg", "_b"))
-        below = Window.partitionBy("_seg").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-        totals = (part.groupBy("_seg", "_b").agg(F.sum("_c").alias("_bc"), F.max("_base").alias("_base0"),
-                                                  F.max("_n").alias("_n0"))
-                  .withColumn("_off", F.col("_base0") + F.coalesce(F.sum("_bc").over(below), F.lit(0)))
-                  .withColumnRenamed("_n0", "_n"))
-        inside = [(F.col("_off") <= r) & (r < F.col("_off") + F.col("_bc")) for r in wanted_ranks()]
-        keep = inside[0]
-        for c in inside[1:]:
-            keep = keep | c
-        hit = totals.where(keep).select("_seg", "_b", F.col("_off").alias("_nb"))
-        seg = (part.join(hit, ["_seg", "_b"])
-               .select("_g", "_v", "_c", "_n", F.struct("_seg", "_b").alias("_seg"), F.col("_nb").alias("_base")))
-    in_seg = Window.partitionBy("_seg").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    placed = (seg.withColumn("_cum", F.sum("_c").over(in_seg))
-              .select("_g", "_v", "_n",
-                      (F.col("_base") + F.col("_cum") - F.col("_c")).alias("_lo_rank"),
-                      (F.col("_base") + F.col("_cum")).alias("_hi_rank")))
-    aggs = [F.max("_n").alias("n")]
+    values = df.where(is_valid_number(value)).select(F.struct(*keys).alias("_g"), F.col(value).cast("double").alias("_v"))
+    error = sketch_error(sketch_size)
+    low, high = (F.array(*[F.lit(float(min(1, max(0, q + side * 4 * error)))) for q in probs]) for side in (-1, 1))
+    sketches = values.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"), F.kll_sketch_agg_double("_v", sketch_size).alias("_s"))
+    # Sketches give ranks as shares; where the error is less than two ranks, brackets hold the whole (small) group.
+    few = F.col("_n") * error < 2
+    brackets = sketches.select(
+        "_g", "_n", F.when(~few, F.kll_sketch_get_quantile_double("_s", low)).alias("_low"), F.when(~few, F.kll_sketch_get_quantile_double("_s", high)).alias("_high"))
+
+    placed = values.join(brackets, "_g")
+    inside, gap = F.col("_low").isNull(), F.lit(0)
+    for i in range(len(probs)):
+        inside = inside | F.col("_v").between(F.col("_low")[i], F.col("_high")[i])
+        gap = gap + (F.col("_v") > F.col("_high")[i]).cast("int")
+    counted = placed.groupBy("_g", F.when(~inside, gap).alias("_gap"), F.when(inside, F.col("_v")).alias("_in")).agg(
+        F.count(F.lit(1)).alias("_c"), F.max("_v").alias("_v"), F.max("_n").alias("_n"))
+    upto = F.sum("_c").over(Window.partitionBy("_g").orderBy("_v"))
+    ranked = counted.withColumn("_upto", upto).where(F.col("_in").isNotNull())
+
+    def at_rank(rank):
+        return F.max(F.when((F.col("_upto") - F.col("_c") <= rank) & (rank < F.col("_upto")), F.col("_in")))
+
+    picks = [F.max("_n").alias("n")]
     for q, name in zip(probs, names):
-        pos = F.lit(float(q)) * (F.col("_n") - 1).cast("double")
-        r_lo, r_hi = F.floor(pos), F.ceil(pos)
-        hit_lo = (F.col("_lo_rank") <= r_lo) & (r_lo < F.col("_hi_rank"))
-        hit_hi = (F.col("_lo_rank") <= r_hi) & (r_hi < F.col("_hi_rank"))
-        aggs.append(F.max(F.when(hit_lo, F.col("_v"))).alias(f"_{name}_lo"))
-        aggs.append(F.max(F.when(hit_hi, F.col("_v"))).alias(f"_{name}_hi"))
-        aggs.append(F.max(pos - r_lo).alias(f"_{name}_f"))
-    picked = placed.groupBy("_g").agg(*aggs)
-    out = [F.col(f"_g.{k}").alias(k) for k in keys] + ["n"]
-    for name in names:
-        lo, hi, fr = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
-        out.append((lo + fr * (hi - lo)).alias(name))
-    return picked.select(*out)
+        position = F.lit(float(q)) * (F.col("_n") - 1).cast("double")
+        picks += [at_rank(F.floor(position)).alias(f"_{name}_lo"), at_rank(F.ceil(position)).alias(f"_{name}_hi"), F.max(position - F.floor(position)).alias(f"_{name}_part")]
+
+    def interpolated(name):
+        lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
+        missed = F.raise_error(F.lit("a quantile lies outside of its bracket; use a larger sketch")).cast("double")
+        return F.when(lo.isNotNull() & hi.isNotNull(), lo + F.col(f"_{name}_part") * (hi - lo)).otherwise(missed).alias(name)
+    return ranked.groupBy("_g").agg(*picks).select(*[F.col(f"_g.{k}").alias(k) for k in keys], "n", *map(interpolated, names))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],

@@ -214,7 +214,7 @@ def describe_metrics(metrics: DataFrame, measures: Sequence[str] = MEASURES, exa
     are exact, computed without gathering a measure into one task.  With
     ``exact=False`` they come from a sketch instead (each is a measured
     value within ``rank_error * count`` ranks of the exact position): one
-    pass, nothing checkpointed, for quick looks at very large lakes.
+    pass, for quick looks at very large lakes.
     """
     long = metrics.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures
@@ -223,10 +223,9 @@ def describe_metrics(metrics: DataFrame, measures: Sequence[str] = MEASURES, exa
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
     if exact:
-        # Three groups over the whole lake: two narrowing passes of 64 buckets
-        # leave each ranking task about 1/4096 of a measure's distinct values.
+        # Three groups over the whole lake afford large sketches, which leave few values to rank.
         quarts = exact_quantiles(long, ["measure"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"],
-                                 buckets=64, levels=2).drop("n")
+                                 sketch_size=20_000).drop("n")
     else:
         quarts = approx_quantiles(long, ["measure"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"],
                                   rank_error=rank_error).drop("n")

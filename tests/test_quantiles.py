@@ -17,9 +17,8 @@ def test_exact_quantiles_match_numpy_on_skewed_groups(spark):
     rows += [("hot", None), ("hot", float("nan"))]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.25, 0.5, 0.9, 0.99, 1.0]
-    for levels, limit in ((1, 0), (2, 0), (3, 0), (2, 100), (1, 100_000)):
-        got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, [f"p{i}" for i in range(6)],
-                                               buckets=8, levels=levels, rank_limit=limit).collect()}
+    for size in (8, 200, 2000):
+        got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, [f"p{i}" for i in range(6)], sketch_size=size).collect()}
         for g in ["hot", "warm", "one", None, "ties"]:
             vals = np.array([v for k, v in rows if k == g and v is not None and v == v])
             assert got[g].n == len(vals)
@@ -27,6 +26,15 @@ def test_exact_quantiles_match_numpy_on_skewed_groups(spark):
                 assert abs(got[g][f"p{i}"] - float(np.quantile(vals, q))) < 1e-9
 
 
+def test_few_values_of_a_large_group_are_ranked(spark):
+    rnd = random.Random(1)
+    values = [rnd.random() for _ in range(200_000)]
+    result = exact_quantiles(spark.createDataFrame([(v,) for v in values], "v double"), [], "v", [0.5], ["p50"])
+    assert result.first().p50 == float(np.median(values))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Scan parquet" not in plan  # nothing is written in between
+
+
 def test_approx_quantiles_rank_error(spark):
     rnd = random.Random(3)
     rows = [("a", rnd.random() * 1000) for _ in range(20000)]
