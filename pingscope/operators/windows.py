@@ -141,3 +141,34 @@ def aged_windows(pings: DataFrame, cutoff: str) -> DataFrame:
             .groupBy((at - F.pmod(at, width)).alias("_start"), width.alias("_width"), "url").agg(*ping_measures())
             .select(F.timestamp_micros("_start").alias("start_time"), F.timestamp_micros(F.col("_start") + F.col("_width")).alias("end_time"),
                     "url", "avg_latency", "total_pings", "error_count"))
+
+
+#: Size of a window's latency sketch.  Merged over any number of windows it keeps ranks within about half a percent.
+LATENCY_SKETCH = 1000
+
+
+def summarised_windows(pings: DataFrame, seconds: int = 60) -> DataFrame:
+    """Window metrics per endpoint with ``latencies``: a mergeable sketch of the window's latencies.
+
+    Null and NaN latencies are not in it; it is null where there are no others.
+    A sketch of few latencies holds them all, so quiet minutes stay small.
+    """
+    start = floor_time("timestamp", seconds)
+    known = F.when(is_valid_number("latency_ms"), F.col("latency_ms"))
+    rows = pings.where(F.col("timestamp").isNotNull()).groupBy(start.alias("start_time"), "url").agg(
+        *ping_measures(), F.count(known).alias("_known"), F.kll_sketch_agg_double(known, LATENCY_SKETCH).alias("latencies"))
+    return rows.select("start_time", (F.col("start_time") + F.expr(f"INTERVAL {int(seconds)} SECONDS")).alias("end_time"), "url",
+                       "avg_latency", "total_pings", "error_count", F.when(F.col("_known") > 0, F.col("latencies")).alias("latencies"))
+
+
+def merged_percentiles(windows: DataFrame, keys: Sequence[Column | str], probs: dict[str, float]) -> DataFrame:
+    """Latency quantiles over any groups of :func:`summarised_windows`, without their pings.
+
+    Returns the keys, ``pings`` (latencies counted, exact), a column for each of
+    ``probs``, and ``latencies``, the group's own sketch, to merge further.
+    """
+    merged = windows.where(F.col("latencies").isNotNull()).groupBy(*keys).agg(F.kll_merge_agg_double("latencies", LATENCY_SKETCH).alias("latencies"))
+    values = F.kll_sketch_get_quantile_double("latencies", F.array(*[F.lit(float(q)) for q in probs.values()]))
+    names = [c for c in merged.columns if c != "latencies"]
+    found = merged.select(*names, F.kll_sketch_get_n_double("latencies").alias("pings"), values.alias("_q"), "latencies")
+    return found.select(*names, "pings", *[F.col("_q")[i].alias(name) for i, name in enumerate(probs)], "latencies")

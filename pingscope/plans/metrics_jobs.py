@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from pingscope.functions.timefmt import utc_day
 from pingscope.operators import windows as W
 from pingscope.plans.maintenance import age_raw_lake, backfill_metrics_table, compact_raw_lake, read_metrics_table, refresh_metrics_table
 from pingscope.session import new_run_dir, use_utc
+from pingscope.sources.lake import read_current_version, write_table_version
 from pingscope.sources.tables import read_table
 
 PINGS = ("timestamp", "url", "status_code", "latency_ms", "db_status")
@@ -279,3 +281,18 @@ SELECT * FROM ({_windows_sql(3_600_000_000).replace("WHERE timestamp", f"WHERE t
 UNION ALL
 SELECT * FROM ({_windows_sql(60_000_000).replace("WHERE timestamp", f"WHERE timezone('UTC', timestamp) >= TIMESTAMP '{RETENTION_CUTOFF}' AND timestamp")})
 """
+
+
+def latency_summary_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Daily latency percentiles per endpoint and over the fleet, from a metrics lake that holds a latency sketch per minute.
+
+    The lake is written under the shared folder; the percentiles read nothing else.
+    """
+    lake = f"{new_run_dir(spark, 'latency-summaries')}/metrics"
+    windows = W.summarised_windows(_raw(spark, root)).withColumn("day", utc_day("start_time"))
+    write_table_version(windows, lake, partition_by=("day",))
+    probs = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    by_url = W.merged_percentiles(read_current_version(spark, lake), ["day", "url"], probs)
+    fleet = W.merged_percentiles(by_url.select("day", "latencies"), ["day"], probs).withColumn("url", F.lit(None).cast("string"))
+    both = by_url.withColumn("scope", F.lit("endpoint")).unionByName(fleet.withColumn("scope", F.lit("fleet")))
+    return both.select("scope", "day", "url", "pings", *probs)

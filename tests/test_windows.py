@@ -1,12 +1,15 @@
 """Window boundaries, error rules and uptime means (date 2025-01-01)."""
 
 import datetime as dt
+from collections import defaultdict
 
 import pytest
 
 from pingscope.operators.reports import between, with_status
 from pingscope.operators.uptime import overall_uptime, weighted_uptime
 from pingscope.operators.windows import dedup_windows, rollup_windows, sliding_window_metrics, window_metrics
+from pingscope.plans import metrics_jobs
+from tests.helpers import data_root
 
 
 def T(h, m, s=0, us=0):
@@ -74,6 +77,23 @@ def test_sliding_windows_equal_a_count_of_every_covering_window(spark):
         sliding_window_metrics(pings, length=300, slide=70)
 
 
+def test_daily_percentiles_come_from_minute_sketches(spark):
+    root = data_root("odd")
+    raw = spark.read.parquet(f"{root}/raw_pings.parquet").where("latency_ms is not null and not isnan(latency_ms) and timestamp is not null")
+    groups = defaultdict(list)
+    for r in raw.select("timestamp", "url", "latency_ms").collect():
+        groups["endpoint", r.timestamp.date(), r.url].append(r.latency_ms)
+        groups["fleet", r.timestamp.date(), None].append(r.latency_ms)
+    got = {(r.scope, r.day, r.url): r for r in metrics_jobs.latency_summary_lake(spark, root).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        n, r = len(values), got[key]
+        assert r.pings == n and r.p50 <= r.p90 <= r.p99
+        for q, value in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert value in values
+            assert sum(v < value for v in values) <= (q + 0.01) * n + 1 and sum(v <= value for v in values) >= (q - 0.01) * n - 1
+
+
 def test_time_range_keeps_rows_whose_date_lies_far_away(spark):
     long = spark.createDataFrame([(T(0, 0), dt.date(2024, 12, 1))], "end_time timestamp, date date")
     assert between(long, "2025-01-01 00:00:00", "2025-01-02 00:00:00").count() == 1
