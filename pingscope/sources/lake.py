@@ -43,6 +43,16 @@ def read_lake(spark: SparkSession, path: str, schema: T.StructType = METRIC,
         raise
 
 
+#: Write options with which a lake's row groups can tell that they lack an endpoint.
+#: The filter's size follows the number of endpoints in the row group, up to the stated bytes.
+ENDPOINT_LOOKUP = {"parquet.bloom.filter.enabled#url": "true", "parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.max.bytes": str(1 << 20)}
+
+
+def endpoint_history(spark: SparkSession, path: str, url: str, schema: T.StructType = METRIC) -> DataFrame:
+    """One endpoint's rows of a lake; row groups whose filter on ``url`` lacks it are not read."""
+    return read_lake(spark, path, schema).where(F.col("url") == url)
+
+
 def with_uptime(metrics: DataFrame) -> DataFrame:
     """Metric rows with ``uptime_pct`` derived on read."""
     return metrics.withColumn("uptime_pct", uptime_pct())
@@ -138,7 +148,7 @@ def write_table_version(df: DataFrame, root: str, partition_by: Sequence[str] =
     written table; earlier versions are left in place.  Returns the path.
     """
     version = f"{root.rstrip('/')}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    writer = df.write.mode("errorifexists").option("compression", mode_compression)
+    writer = df.write.mode("errorifexists").option("compression", mode_compression).options(**ENDPOINT_LOOKUP if "url" in df.columns else {})
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)

@@ -22,7 +22,7 @@ from pingscope.operators.reports import newest_per_url
 from pingscope.operators.outages import window_status
 from pingscope.operators.windows import window_metrics
 from pingscope.schemas import LATENESS, MESSAGE, METRIC, OK_CODES, PING, PING_COLUMNS, WINDOW
-from pingscope.sources.lake import read_current_version, read_lake, write_table_version
+from pingscope.sources.lake import ENDPOINT_LOOKUP, read_current_version, read_lake, write_table_version
 from pingscope.sources.topic import decode_pings, read_message_files, topic_records
 from pingscope.streaming.progress import BATCH, BatchLog, read_batches
 
@@ -86,7 +86,8 @@ def append_parquet(df: DataFrame, path: str, checkpoint: str, available_now: boo
     """Start an append-mode Parquet file sink with its own checkpoint,
     optionally partitioned into folders by ``partition_by`` columns."""
     w = (df.writeStream.format("parquet").outputMode("append")
-         .option("path", path).option("checkpointLocation", checkpoint))
+         .option("path", path).option("checkpointLocation", checkpoint)
+         .options(**ENDPOINT_LOOKUP if "url" in df.columns else {}))
     if partition_by:
         w = w.partitionBy(*partition_by)
     if name:

@@ -142,3 +142,25 @@ def test_newest_files_of_a_date_partitioned_stream_lake(spark):
     assert any(d.startswith("date=") for d in os.listdir(f"{base}/metrics"))
     newest = read_recent_files(spark, f"{base}/metrics", 50)
     assert 0 < newest.count() <= read_lake(spark, f"{base}/metrics").count()
+
+
+def _scanned_rows(df):
+    """Rows that the Parquet scan of an executed DataFrame handed on, before Spark's own filter."""
+    df.collect()
+    node = df._jdf.queryExecution().executedPlan()
+    while node.children().size():
+        node = node.children().head()
+    return node.metrics().apply("numOutputRows").value()
+
+
+def test_row_groups_without_the_endpoint_are_skipped(spark):
+    from pingscope.session import new_run_dir
+    from pingscope.sources.lake import endpoint_history, write_table_version
+    # Enough long urls that a row group cannot list them in a dictionary; smallest and largest urls are alike in all files.
+    n = 80_000
+    url = F.concat(F.sha2(F.col("id").cast("string"), 512), F.lit("/health"))
+    lake = spark.range(n).repartition(4, "id").select(url.alias("url"), F.lit(1).cast("long").alias("total_pings"))
+    path = write_table_version(lake, new_run_dir(spark, "lookup"))
+    wanted = lake.where("url like '7%'").first().url
+    found = endpoint_history(spark, path, wanted, lake.schema)
+    assert _scanned_rows(found) < n / 2 and found.count() == 1
