@@ -1,4 +1,4 @@
-"""The stream job run again over the stored topic, to see what late pings it lost.
+"""The stream job run again over the stored topic, to see what late pings and restarts do.
 
 Each job takes the topic in deliveries of some hours of broker time, as if the
 stream job were started that often, and leaves its lakes, checkpoints and the
@@ -7,9 +7,11 @@ table of what each micro-batch reported under the shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from pingscope.functions.timefmt import utc_literal
 from pingscope.plans.ingest import _DECODE_CTE
+from pingscope.plans.streams import STREAM_RAW_LAKE_SQL
 from pingscope.session import new_run_dir, use_utc
 from pingscope.sources.tables import read_table
 from pingscope.sources.topic import distinct_records
@@ -17,6 +19,8 @@ from pingscope.streaming import jobs as S
 
 #: Hours of broker time between two runs of the stream job in :func:`late_data`.
 SCHEDULE_HOURS = 6
+#: When the stream job stops in :func:`checkpoint_resume` (broker time, UTC).
+STOP = "2025-04-06 00:00:00"
 
 
 def late_data(spark: SparkSession, root: str) -> DataFrame:
@@ -32,6 +36,21 @@ def late_ping_losses(spark: SparkSession, root: str) -> DataFrame:
     return S.late_ping_losses(S.replay_topic(messages, new_run_dir(spark, "late-ping-losses"), 1))
 
 
+def resume_after_stop(spark: SparkSession, messages: DataFrame) -> S.Replay:
+    """Lakes of a stream job that stopped at :data:`STOP` and was started again on its checkpoints."""
+    stop = utc_literal(STOP)
+    arrival = F.when(F.col("broker_time") < stop, F.timestamp_seconds(F.lit(0))).otherwise(stop)
+    return S.replay_topic(messages, new_run_dir(spark, "checkpoint-resume"), delivery=arrival)
+
+
+def checkpoint_resume(spark: SparkSession, root: str) -> DataFrame:
+    """The raw lake after a stop and restart of the stream job: each message once."""
+    return resume_after_stop(spark, read_table(use_utc(spark), root, "ping_messages")).raw
+
+
+CHECKPOINT_RESUME_SQL = STREAM_RAW_LAKE_SQL
+
+
 def _late_sql(hours: int, records: str) -> str:
     """Messages ``l`` with ``late``: their window ended by the newest event time of earlier deliveries less a minute."""
     return "WITH " + _DECODE_CTE + f""",

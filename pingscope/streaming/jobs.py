@@ -12,7 +12,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pingscope.functions.health import is_error, uptime_pct
@@ -206,15 +206,16 @@ class Replay:
     batches: DataFrame
 
 
-def replay_topic(messages: DataFrame, folder: str, hours: int = 1, size: str = WINDOW, lateness: str = LATENESS) -> Replay:
+def replay_topic(messages: DataFrame, folder: str, hours: int = 1, size: str = WINDOW, lateness: str = LATENESS, delivery: Column | None = None) -> Replay:
     """Run the stream job over stored topic records as if it were started every so many hours.
 
     Each run takes the records that the broker stored in one such span (UTC),
     writes all windows they close, and stops; the next one goes on from its
-    checkpoints.  Everything is written under ``folder``.
+    checkpoints.  ``delivery``, a time in whole seconds, tells otherwise which
+    records arrive together.  Everything is written under ``folder``.
     """
     spark = messages.sparkSession
-    at = floor_time("broker_time", 3600 * hours)
+    at = floor_time("broker_time", 3600 * hours) if delivery is None else delivery
     messages.select(*MESSAGE.fieldNames(), F.unix_seconds(at).alias("delivery")).repartition("delivery").write.partitionBy("delivery").parquet(f"{folder}/deliveries")
     deliveries = [r.delivery for r in spark.read.parquet(f"{folder}/deliveries").select("delivery").distinct().orderBy("delivery").collect()]
     first_batch, query_id = [], None

@@ -6,7 +6,9 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from pingscope.operators.windows import window_metrics
 from pingscope.plans import replays, streams
 from pingscope.schemas import MESSAGE
 from pingscope.session import new_run_dir
@@ -72,3 +74,17 @@ def test_monitoring_leaves_topic_log_and_lakes(spark):
     assert topic.where("key is null").count() == topic.count() == raw.count() == attempts - dropped.count()
     assert dropped.where("reason is null").count() == 0
     assert read_lake(spark, f"{made}/metrics").count() == report.count() > 0
+
+
+def test_restart_loses_and_repeats_nothing(spark):
+    root = data_root("sf0.001")
+    run = replays.resume_after_stop(spark, spark.read.parquet(f"{root}/ping_messages.parquet"))
+    assert_same_rows(spark_rows(run.raw), duck_rows(duck(root), replays.CHECKPOINT_RESUME_SQL))
+    # Both lakes agree: each closed window holds the pings of the raw lake, but for late ones.
+    lost = late_ping_losses(run).collect()
+    closed = run.raw.select(F.max("timestamp") - F.expr("INTERVAL 1 MINUTE")).first()[0]
+    whole = {(r.start_time, r.url): r.total_pings for r in window_metrics(run.raw).where(F.col("end_time") <= closed).collect()}
+    for r in lost:
+        whole[r.start_time, r.url] -= r.missing
+    got = [((r.start_time, r.url), r.total_pings) for r in run.metrics.collect()]
+    assert len(got) == len(dict(got)) and dict(got) == {k: n for k, n in whole.items() if n}
