@@ -5,11 +5,12 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pingscope.llm import lm_score
-from pingscope.llm.lm_score import score_texts
+from pingscope.llm.lm_score import PairFilter, score_texts
 
 SCHEMA = "doc_id long, text string, score string"
 
@@ -18,13 +19,12 @@ def tokens(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [None]
 
 
-def test_base_scores_equal_plain_counts(spark, monkeypatch):
+def test_base_scores_equal_plain_counts(spark):
     # Texts made up for the test, in many small chunks.
-    monkeypatch.setattr(lm_score, "CHUNK_WORDS", 300)
     rng = random.Random(4)
     docs = [(i, " ".join(rng.choices(["The", "the", "a", "É", "é", f"w{i}", "b\tc", "x\x00"], k=rng.randrange(80))), "s") for i in range(200)]
     docs += [(200, None, None), (201, "", "s"), (202, "the " * 30_000, "s"), (5, docs[5][1], "s"), (None, "a b", "s")]
-    got = score_texts(spark.createDataFrame(docs, SCHEMA).repartition(3), F.col("doc_id") % 3 != 0).collect()
+    got = score_texts(spark.createDataFrame(docs, SCHEMA).repartition(3), F.col("doc_id") % 3 != 0, chunk_words=300).collect()
     count = collections.Counter(t for i, text, _ in docs if i is not None and i % 3 for t in tokens(text))
     total = sum(count.values())
     want = collections.Counter()
@@ -52,12 +52,27 @@ def test_pairs_help_on_unseen_texts(spark):
     assert got[0] > 0.75 * got[1]
 
 
-def test_scores_equal_plain_pair_counts(spark, monkeypatch):
+def rounded(count):
+    """The count that is read back for a pair: exact up to 1, else a third above the power of two below it."""
+    return count if count < 2 else 2 ** (count.bit_length() - 1) * 4 / 3
+
+
+def test_filter_error_is_as_stated():
+    rng = np.random.default_rng(5)
+    pairs = rng.integers(0, 1 << 63, 120_000).astype(np.uint64)
+    counts = rng.zipf(2, 60_000)
+    levels = lm_score.levels_of(counts)
+    assert levels[counts == 1].max() == 1 and levels[counts == 5].tolist() == [3] * (counts == 5).sum()
+    found = PairFilter(pairs[:60_000], levels).levels(pairs)
+    assert (found[:60_000] >= levels).all()
+    assert (found[:60_000] > levels).mean() < 0.01 and 0.003 < (found[60_000:] > 0).mean() < 0.01
+
+
+def test_scores_equal_rounded_pair_counts(spark):
     # Texts made up for the test: frequent, rare and unseen pairs, in many small chunks.
-    monkeypatch.setattr(lm_score, "CHUNK_WORDS", 300)
     rng = random.Random(7)
     docs = [(i, " ".join(rng.choices([f"w{j}" for j in range(60)], [1 / (j + 1) for j in range(60)], k=rng.randrange(60))), "s") for i in range(300)]
-    got = {r.id: r.score for r in score_texts(spark.createDataFrame(docs, SCHEMA).repartition(3), F.col("doc_id") % 3 != 0).collect()}
+    got = {r.id: r.score for r in score_texts(spark.createDataFrame(docs, SCHEMA).repartition(3), F.col("doc_id") % 3 != 0, chunk_words=300, entry_bits=2000).collect()}
     learned = [tokens(text) for i, text, _ in docs if i % 3]
     count = collections.Counter(t for own in learned for t in own)
     pairs = collections.Counter(p for own in learned for p in zip([None, *own], own))
@@ -68,7 +83,7 @@ def test_scores_equal_plain_pair_counts(spark, monkeypatch):
         for a, b in zip([None, *tokens(text)], tokens(text)):
             weight = lm_score.PAIR_WEIGHT * count[a] / (count[a] + lm_score.PAIR_HALF)
             single = count[b] / total * (1 - unseen) if count[b] else unseen
-            want += math.log10((1 - weight) * single + weight * pairs[a, b] / max(count[a], 1))
+            want += math.log10((1 - weight) * single + weight * min(rounded(pairs[a, b]), count[a], count[b]) / max(count[a], 1))
         assert got[i] == pytest.approx(want)
 
 
