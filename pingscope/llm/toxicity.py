@@ -10,6 +10,7 @@ turns the sums into a score.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -22,10 +23,12 @@ from pyspark.sql import DataFrame, functions as F
 from pingscope.llm.store import keep
 from pingscope.llm.words import ALNUM, Words, words_of
 
+log = logging.getLogger(__name__)
+
 #: Labelled rows that the lexicon and the weights are learned from, at most.
 SAMPLE_ROWS = 20_000
-#: Terms of the lexicon, at most, and letters of their word beginnings.
-TERMS, BEGINNINGS = 2_000, range(3, 10)
+#: Letters of the word beginnings that may be terms.
+BEGINNINGS = range(3, 10)
 #: Evidence (log likelihood ratio) that a term needs.
 EVIDENCE = 25.0
 #: Shortest term that may be misspelled, and words around a match that count as its context.
@@ -182,7 +185,7 @@ def choose_terms(counted: list[tuple[str, int, int]], toxic: int, clean: int) ->
     terms, weights, chosen, taken = [], [], set(), set()
     for term, a, b in sorted(counted, key=lambda t: (-round(evidence(t[1], t[2]), 6), -len(t[0]), t[0])):
         begins = {term[:n] for n in range(1, len(term) + 1)}
-        if evidence(a, b) < EVIDENCE or len(terms) == TERMS:
+        if evidence(a, b) < EVIDENCE:
             break
         if term not in taken and not begins & chosen:
             terms.append(term)
@@ -230,7 +233,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, id
     """Learn from at most ``sample_rows`` labelled rows, chosen by a hash of their id.
 
     One half teaches the terms, the other the weights.  Rows without id, label
-    or text teach nothing; without any labelled row all scores are 0.5.
+    or text teach nothing; without labelled rows of both kinds all scores are 0.5.
     """
     chosen = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).na.drop()
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(sample_rows)
@@ -242,12 +245,12 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, id
     counted = first.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     counted = keep(counted, "term-counts")
     lift = F.col("toxic") * (clean + 1) > 3 * (F.col("clean") + 1) * (toxic + 1)
-    telling = counted.where(lift & (F.col("toxic") >= 3)).orderBy(F.desc("toxic"), "term").limit(50 * TERMS).collect()
+    telling = counted.where(lift & (F.col("toxic") >= 3)).collect()  # words of the labelled sample, which is bounded
     model = ToxicityModel(*choose_terms([tuple(r) for r in telling], toxic, clean)) if toxic and clean else ToxicityModel([], [])
     common = counted.where(F.col("term").endswith(_END) & (F.col("clean") >= COMMON_TEXTS) & ~lift).select("term")
     model.common = sorted(r.term.removesuffix(_END) for r in common.mapInArrow(_resembling(model.terms), "term string").collect())
     rows = sample.where("half = 1").select("text", "label").mapInArrow(_features_of(model), "label int, " + ", ".join(f"{f} double" for f in FEATURES)).collect()
-    if rows:
+    if len({r.label for r in rows}) == 2:
         values = np.array([tuple(r) for r in rows], float)
         model.coefficients = fit_logistic(values[:, 1:], values[:, 0]).tolist()
     return model
@@ -282,7 +285,13 @@ def toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, with all their columns, that score below ``limit``."""
+    """The rows of ``docs``, with all their columns, that score below ``limit``.
+
+    A model that had nothing to learn from tells no texts apart: all rows stay, with a warning.
+    """
+    if not any(model.coefficients):
+        log.warning("no labelled texts of both kinds to learn toxicity from: all documents stay")
+        return docs
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,12 @@ def test_exponent_meets_its_target():
     a = find_exponent(tokens, max_repeats=4)
     assert max(passes(tokens, a, None)) == pytest.approx(4) and min(passes(tokens, a, None)) == 1
     assert entropy(weights(tokens, find_exponent(tokens, target_entropy=0.8))) == pytest.approx(0.8)
+    assert entropy(weights(tokens, find_exponent(tokens, target_entropy=0.1))) == pytest.approx(0.1)
     assert find_exponent([5.0, 5.0]) == 0
+    alike = find_exponent([1000.0, 10.0], max_repeats=4, sources=[1, 200])
+    assert alike == pytest.approx(find_exponent([1000.0] + [10.0] * 200, max_repeats=4))
+    with pytest.raises(ValueError):
+        find_exponent([5.0, 5.0], target_entropy=0.1)
     with pytest.raises(ValueError):
         find_exponent(tokens, max_repeats=2, budget=3000)
 
@@ -55,3 +60,11 @@ def test_odd_rows(spark):
     assert {(r.id, r.n_tokens) for r in got} == {(1, 0), (2, 0), (None, 2), (4, 100_000)}
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
     assert {r.id for r in mix_sources(spark.createDataFrame(rows[:3], SCHEMA)).collect()} == {1, 2}
+
+
+def test_uses_follow_weights_worked_out_by_hand(spark):
+    # 64 and 4 tokens; at most two passes over the small source: weights 64 : 8, exponent log(8) / log(16).
+    rows = [(i, "w w", "a", "") for i in range(32)] + [(100 + i, "w", "b", "") for i in range(4)]
+    got = mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert collections.Counter(r.id for r in got) == {**{i: 1 for i in range(32)}, **{100 + i: 2 for i in range(4)}}
+    assert {(r.source, round(r.weight, 9)) for r in got} == {("a", round(8 / 9, 9)), ("b", round(1 / 9, 9))}

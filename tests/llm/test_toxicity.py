@@ -72,3 +72,11 @@ def test_held_out_texts(spark, corpus):
 def test_nothing_to_learn_from(spark, corpus):
     model = train(corpus, corpus.limit(0))
     assert {r.score for r in toxicity(corpus.limit(3), model).collect()} == {0.5}
+
+
+@pytest.mark.parametrize("labelled", [[], [(1, 1)], [(i, 0) for i in range(40)]])
+def test_all_documents_stay_when_labels_tell_nothing(spark, labelled):
+    # Texts made up for the test.
+    docs = spark.createDataFrame([(i, f"you idiot number {i}") for i in range(40)], "doc_id long, text string")
+    model = train(docs, spark.createDataFrame(labelled, "doc_id long, toxic int"))
+    assert drop_toxic(docs, model).count() == 40
