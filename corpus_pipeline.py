@@ -39,9 +39,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mixture uses it: once or, in small sources, up to twice."""
-    uses = mixing.mix_sources(docs).groupBy("id").agg(F.count("*").cast("int").alias("uses")).alias("mixture").hint("shuffle_hash")
-    mixed = docs.alias("docs").join(uses, F.col("docs.doc_id").eqNullSafe(F.col("mixture.id")))
-    return mixed.select("docs.*", F.explode(F.sequence(F.lit(1), F.col("mixture.uses"))).alias("_use")).drop("_use")
+    uses = mixing.mix_sources(docs).select("id").alias("mixture").hint("shuffle_hash")
+    return docs.alias("docs").join(uses, F.col("docs.doc_id").eqNullSafe(F.col("mixture.id"))).select("docs.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
