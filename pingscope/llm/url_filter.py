@@ -6,8 +6,8 @@ and path, trained from a small table of labelled urls.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
+from importlib import resources
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -19,14 +19,8 @@ from pingscope.llm.store import small_table
 
 GRAM_SIZES = (3, 4, 5)
 FEATURES = 1 << 16
-
-# Words of the urls that the small training table is made of.
-BLOCKED_WORDS = ("adult", "ads", "bets", "casino", "cheap", "click", "escort", "farm", "free", "jackpot", "loans", "lottery",
-                 "pills", "poker", "porn", "replica", "slots", "spam", "torrent", "track", "viagra", "win", "x", "xxx")
-ALLOWED_WORDS = ("archive", "art", "books", "city", "college", "docs", "garden", "health", "history", "journal", "kitchen", "law",
-                 "library", "local", "maths", "museum", "music", "news", "park", "press", "research", "school", "science", "the",
-                 "theatre", "tion", "travel", "weather", "wiki", "world")
-
+#: Share of pages that are expected to be blocked.
+BLOCKED_SHARE = 0.25
 
 def host_of(url: str | Column) -> Column:
     """Lower-cased host: what follows the first ``://`` up to ``/``, ``?``, ``#`` or the end."""
@@ -62,14 +56,9 @@ def url_grams(host: str, path: str) -> Column:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The small training table (url, blocked): made-up hosts of one or two typical words."""
-    rows = []
-    for blocked, words in ((1, BLOCKED_WORDS), (0, ALLOWED_WORDS)):
-        hosts = [*words, *(f"{a}-{b}" for a, b in itertools.pairwise(words)), *(a + b for a, b in zip(words, words[5:]))]
-        for i, host in enumerate(hosts):
-            start, end, page = ("", "www.", "m.", "blog.")[i % 4], ("com", "net", "org")[i % 3], ("", "/", f"/en/{i * 37}", f"/fr/{i * 91}.html", f"/de/{i}/")[i % 5]
-            rows.append({"url": f"https://{start}{host}.{end}{page}", "blocked": blocked})
-    return small_table(spark, rows, "url:string,blocked:int")
+    """The small training table (url, blocked): invented urls under reserved domains, labelled by hand in ``labelled_urls.txt``."""
+    lines = resources.files("pingscope.llm").joinpath("labelled_urls.txt").read_text("utf-8").splitlines()
+    return small_table(spark, [{"url": url, "blocked": int(label == "block")} for label, url in map(str.split, lines)], "url:string,blocked:int")
 
 
 def _with_grams(urls: DataFrame, url_col: str) -> DataFrame:
@@ -77,11 +66,18 @@ def _with_grams(urls: DataFrame, url_col: str) -> DataFrame:
     return urls.withColumns({"host": F.coalesce("host", F.lit("")), "path": F.coalesce("path", F.lit(""))}).withColumn("grams", url_grams("host", "path"))
 
 
-def train(labelled: DataFrame) -> PipelineModel:
-    """Fit the verdict on a table (url, blocked 0/1) of at most some thousand rows."""
-    rows = _with_grams(labelled.select("url", F.col("blocked").cast("double").alias("label")).na.drop(), "url")
+def train(labelled: DataFrame, blocked_share: float = BLOCKED_SHARE) -> PipelineModel:
+    """Fit the verdict on a table (url, blocked 0/1) of at most some thousand rows.
+
+    Rows are weighed as if ``blocked_share`` of them were blocked, as among the
+    pages to be judged, so that a url without telling parts is allowed.
+    """
+    rows = labelled.select("url", F.col("blocked").cast("double").alias("label")).na.drop()
+    share = min(0.99, max(0.01, rows.select(F.avg("label")).first()[0] or 0))
+    weight = F.when(F.col("label") > 0, blocked_share / share).otherwise((1 - blocked_share) / (1 - share))
+    rows = _with_grams(rows.withColumn("weight", weight), "url")
     return Pipeline(stages=[HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features"),
-                            LogisticRegression(regParam=0.01, maxIter=50)]).fit(rows)
+                            LogisticRegression(regParam=0.01, maxIter=50, weightCol="weight")]).fit(rows)
 
 
 def judge_urls(pages: DataFrame, model: PipelineModel, rules: Sequence[tuple[str, str]] = (), id_col: str = "page_id", url_col: str = "url") -> DataFrame:
