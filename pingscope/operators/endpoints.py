@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from pingscope.functions.timefmt import hour_start, utc_literal
 
@@ -108,3 +108,40 @@ def silent_monitors(monitors: DataFrame, pings: DataFrame, window_start: str, wi
     return (active.join(per_url, "url", "left")
             .where(F.coalesce(F.col("_recent"), F.lit(0)) == 0)
             .select("monitor_id", "url", "last_seen"))
+
+
+def latency_shifts(pings: DataFrame, min_hours: int = 6) -> DataFrame:
+    """The whole hour at which each endpoint's latency level changed most.
+
+    It splits the endpoint's pings in two so that latencies differ least from
+    the mean of their side (ties: the earliest hour), with pings in at least
+    ``min_hours`` hours on each side.  ``explained`` is the share of the
+    latencies' variance that the split accounts for, 0 if all are equal.
+    Only positive, finite latencies count.
+
+    Pings are summed by hour first, so an endpoint's window holds one row per hour of its history.
+    """
+    latency = F.col("latency_ms")
+    hours = (pings.where(F.col("timestamp").isNotNull() & F.col("url").isNotNull() & (latency > 0) & (latency < float("inf")))
+             .groupBy("url", hour_start("timestamp").alias("hour"))
+             .agg(F.count(F.lit(1)).alias("n"), F.avg(latency).alias("mean"), F.var_pop(latency).alias("variance"),
+                  F.min(latency).alias("low"), F.max(latency).alias("high")))
+    endpoint = Window.partitionBy("url")
+    so_far = endpoint.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = (hours.withColumn("flat", F.min("low").over(endpoint) == F.max("high").over(endpoint))
+            .withColumn("all_n", F.sum("n").over(endpoint))
+            .withColumn("level", F.sum(F.col("n") * F.col("mean")).over(endpoint) / F.col("all_n"))
+            .withColumn("off", F.col("mean") - F.col("level"))
+            .withColumn("spread", F.sum(F.col("n") * (F.col("variance") + F.col("off") * F.col("off"))).over(endpoint))
+            .withColumn("left_n", F.sum("n").over(so_far)).withColumn("left_off", F.sum(F.col("n") * F.col("off")).over(so_far))
+            .withColumn("before", F.row_number().over(endpoint.orderBy("hour"))).withColumn("after", F.count(F.lit(1)).over(endpoint) - F.col("before")))
+    right_n = F.col("all_n") - F.col("left_n")
+    between = F.col("left_off") * F.col("left_off") * F.col("all_n") / (F.col("left_n") * right_n)
+    splits = sums.where((F.col("before") >= min_hours) & (F.col("after") >= min_hours)).select(
+        "url", (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("shifted_at"),
+        (F.col("level") + F.col("left_off") / F.col("left_n")).alias("before_ms"), (F.col("level") - F.col("left_off") / right_n).alias("after_ms"),
+        F.when(F.col("flat"), 0.0).otherwise(between / F.col("spread")).alias("explained"))
+    # Shares that differ by rounding errors only are ties.
+    rank = F.struct(F.round("explained", 12), -F.unix_seconds("shifted_at"))
+    best = splits.groupBy("url").agg(F.max_by(F.struct("shifted_at", "before_ms", "after_ms", "explained"), rank).alias("best"))
+    return best.select("url", "best.*")

@@ -363,3 +363,24 @@ SELECT coalesce(m.norm_url, p.norm_url) AS norm_url, monitor_id, coalesce(list_f
        paused, coalesce(pings, 0)::BIGINT AS pings
 FROM m FULL JOIN p ON m.norm_url = p.norm_url
 """
+
+
+def latency_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """When each endpoint's latency level changed most, such as after a release."""
+    return E.latency_shifts(_raw(spark, root))
+
+
+LATENCY_SHIFTS_SQL = f"""
+WITH p AS (SELECT url, latency_ms AS x, {_HOUR} AS hour FROM raw_pings
+           WHERE timestamp IS NOT NULL AND url IS NOT NULL AND latency_ms > 0 AND isfinite(latency_ms)),
+t AS (SELECT DISTINCT url, hour + INTERVAL 1 HOUR AS t FROM p),
+s AS (SELECT url, t, avg(x) FILTER (WHERE hour < t) AS before_ms, avg(x) FILTER (WHERE hour >= t) AS after_ms,
+             var_pop(x) FILTER (WHERE hour < t) * count(*) FILTER (WHERE hour < t)
+               + var_pop(x) FILTER (WHERE hour >= t) * count(*) FILTER (WHERE hour >= t) AS rest,
+             var_pop(x) * count(*) AS spread, min(x) = max(x) AS flat
+      FROM t JOIN p USING (url) GROUP BY url, t
+      HAVING count(DISTINCT hour) FILTER (WHERE hour < t) >= 6 AND count(DISTINCT hour) FILTER (WHERE hour >= t) >= 6),
+e AS (SELECT *, CASE WHEN flat THEN 0.0::DOUBLE ELSE 1 - rest / spread END AS explained FROM s)
+SELECT url, t AS shifted_at, before_ms, after_ms, explained FROM e
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY round(explained, 12) DESC, t) = 1
+"""

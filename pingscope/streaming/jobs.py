@@ -146,7 +146,7 @@ def stream_lake(spark: SparkSession, path: str, schema: T.StructType = PING, by_
 
 def start_pipeline(messages: DataFrame, raw_path: str, metrics_path: str, checkpoint_root: str,
                    size: str = WINDOW, lateness: str = LATENESS, available_now: bool = False,
-                   processing_time: str | None = None, by_date: bool = True) -> Pipeline:
+                   processing_time: str | None = None, by_date: bool = True, metrics_checkpoint: str = "metrics") -> Pipeline:
     """The stream job: decode topic records, append every ping (bad ones as
     null rows) to the raw lake, and each closed window per endpoint to the
     metrics lake.  One checkpoint folder per query.
@@ -161,8 +161,10 @@ def start_pipeline(messages: DataFrame, raw_path: str, metrics_path: str, checkp
     whole days; pings without a time go to the null partition.
 
     A checkpoint fixes the window size, keys, measures and state partition
-    count (``spark.sql.shuffle.partitions`` at first start); change any of
-    them only together with new checkpoint folders.
+    count (``spark.sql.shuffle.partitions`` at first start).  To change any of
+    them, give the metrics query another lake and another checkpoint folder
+    under ``checkpoint_root``: it then starts from the first ping of the raw
+    lake, while the raw lake goes on where it stopped.
     """
     pings = decode_pings(messages)
     part: tuple[str, ...] = ("date",) if by_date else ()
@@ -174,7 +176,7 @@ def start_pipeline(messages: DataFrame, raw_path: str, metrics_path: str, checkp
     metrics = stream_metrics(stream_lake(messages.sparkSession, raw_path, PING, by_date), size, lateness)
     if by_date:
         metrics = metrics.withColumn("date", utc_day("start_time"))
-    metrics_q = append_parquet(metrics, metrics_path, f"{checkpoint_root}/metrics", available_now,
+    metrics_q = append_parquet(metrics, metrics_path, f"{checkpoint_root}/{metrics_checkpoint}", available_now,
                                processing_time, partition_by=part)
     return Pipeline(raw, metrics_q)
 

@@ -88,3 +88,9 @@ def test_restart_loses_and_repeats_nothing(spark):
         whole[r.start_time, r.url] -= r.missing
     got = [((r.start_time, r.url), r.total_pings) for r in run.metrics.collect()]
     assert len(got) == len(dict(got)) and dict(got) == {k: n for k, n in whole.items() if n}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_a_new_window_size_counts_each_ping_once(spark, scale):
+    root = data_root(scale)
+    assert_same_rows(spark_rows(replays.change_window_size(spark, root)), duck_rows(duck(root), replays.CHANGE_WINDOW_SIZE_SQL))
