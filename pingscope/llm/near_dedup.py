@@ -5,6 +5,10 @@ one random rank for each signature slot, without replacement, so that slots
 fill evenly and later draws of an element can be skipped once no slot could
 still sink (SuperMinHash).  Documents that agree on a whole band of slots
 become candidates; candidate clusters are then compared exactly, on full sets.
+
+A large cluster is cut into blocks.  At first each block is compared with a few
+members that meet all blocks, which joins the near copies of one text.  Only
+sets that share a band with a set of another group are then compared further.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from pingscope.llm.components import components
 from pingscope.llm.store import keep
@@ -24,6 +28,8 @@ from pingscope.llm.words import mix, shingles, words_of
 BANDS, BAND_SLOTS = 42, 6
 #: Documents and shingles that one comparison block holds at most, on average.
 BLOCK_DOCS, BLOCK_SHINGLES = 512, 1 << 20
+#: One member that meets all blocks of its cluster for so many that meet one.
+MEMBERS_PER_HUB = 16
 
 _U = np.uint64
 
@@ -143,6 +149,51 @@ def _compare(k: int, percent: int):
     return run
 
 
+def _blocks(docs: Column, shingles: Column) -> Column:
+    return F.greatest(F.ceil(docs / BLOCK_DOCS), F.ceil(shingles / BLOCK_SHINGLES), F.lit(1)).cast("int")
+
+
+def first_meetings(clusters: DataFrame) -> DataFrame:
+    """Blocks (component, a, b) in which the ``node`` of each cluster are compared first.
+
+    Every member has a block of its own; the few hubs are in all blocks.
+    """
+    sizes = clusters.groupBy("component").agg(F.count("*").alias("members"), _blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
+    hubs = F.ceil(F.col("members") / (MEMBERS_PER_HUB * F.col("blocks")))
+    is_hub = (F.col("node") == F.col("component")) | (F.pmod(F.xxhash64("node", F.lit(1)), "members") < hubs)
+    met = F.when(is_hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.pmod(F.xxhash64("node"), "blocks").cast("int")))
+    return clusters.join(sizes, "component").select("node", "component", "n_shingles", "blocks", F.explode(met).alias("a")).withColumn("b", F.col("a"))
+
+
+def further_meetings(members: DataFrame) -> DataFrame:
+    """Blocks in which sets that share a band with sets of another group are compared.
+
+    ``members`` has node, n_shingles, ``joined`` (the group so far) and band.
+    Sets of a cluster's largest group meet all others, but not each other.
+    """
+    mixed = members.groupBy("band").agg(F.min("node").alias("other"), F.min("joined").alias("low"), F.max("joined").alias("high")).where("low < high")
+    apart = keep(members.join(mixed, "band").select("node", "n_shingles", "joined", "other").distinct(), "apart")
+    clusters = keep(components(apart.select("node", "other")).join(apart.select("node", "n_shingles", "joined").distinct(), "node"), "clusters")
+    groups = clusters.groupBy("component", "joined").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
+    sizes = groups.groupBy("component").agg(
+        F.max(F.struct("docs", "shingles", "joined")).alias("main"), F.sum("docs").alias("docs"), F.sum("shingles").alias("shingles")).select(
+        "component", F.col("main.joined").alias("main"), _blocks(F.col("main.docs"), F.col("main.shingles")).alias("main_blocks"),
+        _blocks(F.col("docs") - F.col("main.docs"), F.col("shingles") - F.col("main.shingles")).alias("other_blocks"))
+    in_main, spread = F.col("joined") == F.col("main"), F.xxhash64("node")
+    own = F.when(in_main, F.pmod(spread, "main_blocks")).otherwise(F.col("main_blocks") + F.pmod(spread, "other_blocks")).cast("int")
+    met = F.sequence(F.when(in_main, F.col("main_blocks")).otherwise(0), F.col("main_blocks") + F.col("other_blocks") - 1)
+    return clusters.join(sizes, "component").select("node", "component", own.alias("own"), F.explode(met).alias("met")).where("own != met").select(
+        "node", "component", F.least("own", "met").alias("a"), F.greatest("own", "met").alias("b"))
+
+
+def compare_blocks(rows: DataFrame, meetings: DataFrame, k: int, percent: int) -> DataFrame:
+    """Links (node, other) that span the similar texts of each block."""
+    id_type = rows.schema["id"].dataType.simpleString()
+    met = rows.join(meetings.select("node", "component", "a", "b").hint("shuffle_hash"), F.col("id") == F.col("node"))
+    return met.select("component", "a", "b", "node", "text").groupBy("component", "a", "b").applyInArrow(
+        _compare(k, percent), f"node {id_type}, other {id_type}")
+
+
 def near_duplicates(docs: DataFrame, k: int = 5, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text",
                     bands: int = BANDS, band_slots: int = BAND_SLOTS) -> DataFrame:
     """Group documents whose sets of ``k``-word shingles are similar.
@@ -157,9 +208,10 @@ def near_duplicates(docs: DataFrame, k: int = 5, similarity: float = 0.8, id_col
     component of its equals, or null.
 
     Equal sets are merged first, so a group of copies of any size costs one
-    comparison.  A cluster of near copies is compared in pairs of blocks,
-    each in a task of its own, and only a spanning tree of its links leaves
-    a task.
+    comparison.  A cluster of near copies is compared in blocks, each in a
+    task of its own, and only a spanning tree of its links leaves a task.  The
+    work grows with the cluster; only candidates that turn out not to be
+    similar are compared in all pairs of their blocks.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -173,17 +225,17 @@ def near_duplicates(docs: DataFrame, k: int = 5, similarity: float = 0.8, id_col
     shared = banded.groupBy("band").agg(F.min("node").alias("other"), F.max("node").alias("last")).where("other < last")
     clusters = components(banded.join(shared, "band").where("node > other").select("node", "other"))
 
-    clusters = clusters.join(classes.select("node", "n_shingles"), "node")
-    blocks = clusters.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = keep(clusters.join(blocks, "component").select("node", "component", "blocks"), "members")
-    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    texts = rows.join(members.hint("shuffle_hash"), rows["id"] == members["node"]).withColumn("own", own)
-    pairs = texts.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", F.least("own", "met").alias("a"), F.greatest("own", "met").alias("b"), "node", "text")
-    links = pairs.groupBy("component", "a", "b").applyInArrow(_compare(k, round(100 * similarity)), f"node {id_type}, other {id_type}")
-
-    groups = classes.select("low", "high", "node").join(components(links), "node", "left").select(
+    percent = round(100 * similarity)
+    meetings = keep(first_meetings(clusters.join(classes.select("node", "n_shingles"), "node")), "meetings")
+    linked = components(compare_blocks(rows, meetings, k, percent))
+    large = meetings.where("blocks > 1").select("node").distinct()
+    if not large.isEmpty():
+        joined = large.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("joined"))
+        members = classes.join(joined, "node").select("node", "n_shingles", "joined", F.explode("bands").alias("band"))
+        more = compare_blocks(rows, keep(further_meetings(members), "meetings"), k, percent)
+        linked = components(linked.select("node", F.col("component").alias("other")).unionByName(more))
+
+    groups = classes.select("low", "high", "node").join(linked, "node", "left").select(
         "low", "high", F.coalesce("component", "node").alias("component"))
     groups = keep(groups, "groups")
     return signed.select("id", "n_shingles", "low", "high").join(groups, ["low", "high"], "left").select(

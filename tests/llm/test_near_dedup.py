@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from pingscope.llm import near_dedup
 from pingscope.llm.near_dedup import linked_sets, near_duplicates, signatures
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -66,6 +67,21 @@ def test_blocks_of_a_large_cluster_are_joined(spark, monkeypatch):
     assert {r.id: (r.n_shingles, r.component) for r in got} == brute_force(docs, 4)
 
 
+def test_texts_are_copied_in_proportion_to_a_cluster(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 16)
+    copies, compare = [], near_dedup.compare_blocks
+    monkeypatch.setattr(near_dedup, "compare_blocks", lambda rows, meetings, *rest: copies.append(meetings.count()) or compare(rows, meetings, *rest))
+    words = random.Random(5).choices(WORDS, k=200)
+    for n in (200, 800):
+        # Near copies of one text and, among them, a few texts that are only somewhat alike.
+        rng = random.Random(n)
+        docs = [(i, " ".join(edited(rng, words, 12 if i % 100 == 7 else 2))) for i in range(n)]
+        copies.clear()
+        got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), k=4).collect()
+        assert {r.id: (r.n_shingles, r.component) for r in got} == brute_force(docs, 4)
+        assert n < sum(copies) < 4 * n
+
+
 def test_odd_rows(spark):
     schema = "component string, doc_id long, text string, n_shingles int"
     rows = [("x", 4, "a b c d e f", 1), ("x", 4, "a b c d e f", 1), (None, None, "a b c d e f", None), ("y", 2, "A b c d e f", 2),
