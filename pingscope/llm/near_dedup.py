@@ -156,13 +156,15 @@ def _blocks(docs: Column, shingles: Column) -> Column:
 def first_meetings(clusters: DataFrame) -> DataFrame:
     """Blocks (component, a, b) in which the ``node`` of each cluster are compared first.
 
-    Every member has a block of its own; the few hubs are in all blocks.
+    Every member has a block of its own, its ``home``; the few hubs are in all blocks.
     """
     sizes = clusters.groupBy("component").agg(F.count("*").alias("members"), _blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
     hubs = F.ceil(F.col("members") / (MEMBERS_PER_HUB * F.col("blocks")))
     is_hub = (F.col("node") == F.col("component")) | (F.pmod(F.xxhash64("node", F.lit(1)), "members") < hubs)
-    met = F.when(is_hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.pmod(F.xxhash64("node"), "blocks").cast("int")))
-    return clusters.join(sizes, "component").select("node", "component", "n_shingles", "blocks", F.explode(met).alias("a")).withColumn("b", F.col("a"))
+    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    met = F.when(is_hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    placed = clusters.join(sizes, "component").select("node", "component", "blocks", F.explode(met).alias("a"))
+    return placed.select("node", "component", "blocks", "a", F.col("a").alias("b"), (F.col("a") == own).alias("home"))
 
 
 def further_meetings(members: DataFrame) -> DataFrame:
@@ -186,10 +188,9 @@ def further_meetings(members: DataFrame) -> DataFrame:
         "node", "component", F.least("own", "met").alias("a"), F.greatest("own", "met").alias("b"))
 
 
-def compare_blocks(rows: DataFrame, meetings: DataFrame, k: int, percent: int) -> DataFrame:
-    """Links (node, other) that span the similar texts of each block."""
-    id_type = rows.schema["id"].dataType.simpleString()
-    met = rows.join(meetings.select("node", "component", "a", "b").hint("shuffle_hash"), F.col("id") == F.col("node"))
+def compare_blocks(met: DataFrame, k: int, percent: int) -> DataFrame:
+    """Links (node, other) that span the similar texts of each block (component, a, b) of ``met``."""
+    id_type = met.schema["node"].dataType.simpleString()
     return met.select("component", "a", "b", "node", "text").groupBy("component", "a", "b").applyInArrow(
         _compare(k, percent), f"node {id_type}, other {id_type}")
 
@@ -226,13 +227,14 @@ def near_duplicates(docs: DataFrame, k: int = 5, similarity: float = 0.8, id_col
     clusters = components(banded.join(shared, "band").where("node > other").select("node", "other"))
 
     percent = round(100 * similarity)
-    meetings = keep(first_meetings(clusters.join(classes.select("node", "n_shingles"), "node")), "meetings")
-    linked = components(compare_blocks(rows, meetings, k, percent))
-    large = meetings.where("blocks > 1").select("node").distinct()
+    meetings = first_meetings(clusters.join(classes.select("node", "n_shingles"), "node"))
+    met = keep(rows.join(meetings.hint("shuffle_hash"), F.col("id") == F.col("node")).drop("id"), "met")
+    linked = components(compare_blocks(met, k, percent))
+    large = met.where("blocks > 1 and home").select("node", "text")  # no other text is needed again
     if not large.isEmpty():
-        joined = large.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("joined"))
+        joined = large.select("node").distinct().join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("joined"))
         members = classes.join(joined, "node").select("node", "n_shingles", "joined", F.explode("bands").alias("band"))
-        more = compare_blocks(rows, keep(further_meetings(members), "meetings"), k, percent)
+        more = compare_blocks(large.join(further_meetings(members).hint("shuffle_hash"), "node"), k, percent)
         linked = components(linked.select("node", F.col("component").alias("other")).unionByName(more))
 
     groups = classes.select("low", "high", "node").join(linked, "node", "left").select(

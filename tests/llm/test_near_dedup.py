@@ -70,9 +70,9 @@ def test_blocks_of_a_large_cluster_are_joined(spark, monkeypatch):
 def test_texts_are_copied_in_proportion_to_a_cluster(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 16)
     copies, compare = [], near_dedup.compare_blocks
-    monkeypatch.setattr(near_dedup, "compare_blocks", lambda rows, meetings, *rest: copies.append(meetings.count()) or compare(rows, meetings, *rest))
+    monkeypatch.setattr(near_dedup, "compare_blocks", lambda met, *rest: copies.append(met.count()) or compare(met, *rest))
     words = random.Random(5).choices(WORDS, k=200)
-    for n in (200, 800):
+    for n in (100, 400):
         # Near copies of one text and, among them, a few texts that are only somewhat alike.
         rng = random.Random(n)
         docs = [(i, " ".join(edited(rng, words, 12 if i % 100 == 7 else 2))) for i in range(n)]
