@@ -5,11 +5,17 @@ modification times and one file per micro-batch.
 """
 
 import datetime as dt
+import glob
 import os
+import shutil
 import tempfile
 import time
 
+from pyspark.sql import functions as F
+
+from pingscope.plans import streams
 from pingscope.schemas import METRIC, PING
+from pingscope.sources.topic import encode_pings, topic_records
 from pingscope.streaming.jobs import append_parquet, read_back, stream_metrics
 
 
@@ -77,3 +83,18 @@ def test_latest_status_table_merges_across_batches(spark):
     q.awaitTermination()
     got = {r.url: (r.end_time, r.status) for r in latest_status_table(spark, table).collect()}
     assert got == {"a": (T(4), "DOWN"), "b": (T(2), "OK")}
+
+
+def test_tables_stream_from_one_file_or_a_folder(spark):
+    root = tempfile.mkdtemp(prefix="tables-")
+    pings = spark.createDataFrame([(T(m), "a", 200, 1.0, "ok") for m in range(6)], PING)
+    messages = topic_records(encode_pings(pings), F.lit(0), F.monotonically_increasing_id())
+    messages.repartition(3).write.parquet(f"{root}/folder/ping_messages.parquet")
+    messages.coalesce(1).write.parquet(f"{root}/one")
+    (part,) = glob.glob(f"{root}/one/*.parquet")
+    os.makedirs(f"{root}/file")
+    shutil.copy(part, f"{root}/file/ping_messages.parquet")
+    for kind in ("folder", "file"):
+        assert streams.message_source(spark, f"{root}/{kind}").count() == 6
+        live = streams.live_window_metrics(spark, f"{root}/{kind}").collect()
+        assert sorted((r.start_time, r.is_open) for r in live) == [(T(m), m > 3) for m in range(6)]
