@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from pingscope.functions.health import is_error, uptime_pct
 from pingscope.functions.numeric import is_valid_number
@@ -54,21 +54,29 @@ def sliding_window_metrics(pings: DataFrame, length: int = 300, slide: int = 60,
     """Rolling window metrics: each ping counts in every window that covers it.
 
     ``length`` and ``slide`` are seconds, and ``length`` is a multiple of
-    ``slide``.  Pings are first summed per slide; only those sums are copied
-    into the windows that cover them.
+    ``slide``.  Pings are first summed per slide.  Each window is then one row at
+    its start, empty where that slide has no pings, which adds up the slides that
+    follow; so sums are never copied into all windows that cover them.
     """
     if length % slide:
         raise ValueError(f"a window of {length} s does not consist of whole slides of {slide} s")
+    step, reach = slide * 1_000_000, (length - slide) * 1_000_000
+    at = F.unix_micros(floor_time("timestamp", slide))
     slides = (pings.where(F.col("timestamp").isNotNull())
-              .groupBy(floor_time("timestamp", slide).alias("_slide"), *keys)
+              .groupBy(at.alias("_slide"), *keys)
               .agg(F.sum("latency_ms").alias("_lat_sum"), F.count("latency_ms").alias("_lat_n"),
-                   F.count(F.lit(1)).alias("total_pings"),
-                   F.count_if(is_error("status_code", ok_codes)).alias("error_count")))
-    return (slides.groupBy(F.window("_slide", f"{length} seconds", f"{slide} seconds").alias("_w"), *keys)
-            .agg(F.try_divide(F.sum("_lat_sum"), F.sum("_lat_n").cast("double")).alias("avg_latency"),
-                 F.sum("total_pings").alias("total_pings"), F.sum("error_count").alias("error_count"))
-            .select(F.col("_w.start").alias("start_time"), F.col("_w.end").alias("end_time"),
-                    *keys, "avg_latency", "total_pings", "error_count")
+                   F.count(F.lit(1)).alias("_pings"),
+                   F.count_if(is_error("status_code", ok_codes)).alias("_errors")))
+    earlier = F.lag("_slide").over(Window.partitionBy(*keys).orderBy("_slide"))
+    first = F.greatest(F.col("_slide") - reach, earlier + step)
+    starts = slides.withColumn("_first", first).select(
+        "*", F.explode(F.sequence("_first", "_slide", F.lit(step))).alias("_start"))
+    sums = [F.when(F.col("_start") == F.col("_slide"), F.col(c)).alias(c) for c in ("_lat_sum", "_lat_n", "_pings", "_errors")]
+    covered = Window.partitionBy(*keys).orderBy("_start").rangeBetween(0, reach)
+    return (starts.select("_start", *keys, *sums)
+            .select(F.timestamp_micros("_start").alias("start_time"), F.timestamp_micros(F.col("_start") + length * 1_000_000).alias("end_time"), *keys,
+                    F.try_divide(F.sum("_lat_sum").over(covered), F.sum("_lat_n").over(covered).cast("double")).alias("avg_latency"),
+                    F.sum("_pings").over(covered).alias("total_pings"), F.sum("_errors").over(covered).alias("error_count"))
             .withColumn("uptime_pct", uptime_pct()))
 
 

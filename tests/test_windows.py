@@ -9,6 +9,7 @@ from pingscope.operators.reports import between, with_status
 from pingscope.operators.uptime import overall_uptime, weighted_uptime
 from pingscope.operators.windows import dedup_windows, rollup_windows, sliding_window_metrics, window_metrics
 from pingscope.plans import metrics_jobs
+from pingscope.schemas import PING
 from tests.helpers import data_root
 
 
@@ -97,3 +98,11 @@ def test_daily_percentiles_come_from_minute_sketches(spark):
 def test_time_range_keeps_rows_whose_date_lies_far_away(spark):
     long = spark.createDataFrame([(T(0, 0), dt.date(2024, 12, 1))], "end_time timestamp, date date")
     assert between(long, "2025-01-01 00:00:00", "2025-01-02 00:00:00").count() == 1
+
+
+def test_pings_are_not_copied_into_every_sliding_window(spark):
+    pings = spark.createDataFrame([(dt.datetime(2025, 1, 1, 0, m), u, 200, float(m), "ok") for m, u in [(0, "a"), (2, "a"), (9, "a"), (9, None)]], PING)
+    result = sliding_window_metrics(pings, length=180, slide=60)
+    minutes = sorted((r.url or "", (r.start_time - dt.datetime(2025, 1, 1)).total_seconds() / 60, r.avg_latency, r.total_pings) for r in result.collect())
+    assert minutes == [("", 7, 9, 1), ("", 8, 9, 1), ("", 9, 9, 1), ("a", -2, 0, 1), ("a", -1, 0, 1), ("a", 0, 1, 2), ("a", 1, 2, 1), ("a", 2, 2, 1), ("a", 7, 9, 1), ("a", 8, 9, 1), ("a", 9, 9, 1)]
+    assert "Expand" not in result._jdf.queryExecution().executedPlan().toString()
