@@ -1,11 +1,12 @@
 """Quantiles that stay exact without holding a group in one task's memory.
 
 Spark's ``percentile`` keeps every value of a group in memory, which fails
-when one endpoint holds a third of all pings.  ``exact_quantiles`` takes two
-passes instead.  The first gives each group a mergeable sketch, which brackets
-each wanted order statistic between two values.  The second counts: values
-outside of all brackets only add to the number of values below the next one,
-and only those inside are kept, as (value, multiplicity), and ranked.
+when one endpoint holds a third of all pings.  ``exact_quantiles`` gives each
+group a mergeable sketch instead.  A sketch of few values holds them all, so small
+groups are done.  For large ones it brackets each wanted order statistic between
+two values, and a second pass counts: values outside of all brackets only add to
+the number of values below the next one, and only those inside are kept, as
+(value, multiplicity), and ranked.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pingscope.functions.numeric import is_valid_number
 
 
+#: Tasks that may share the second pass over one large group.
+COPIES = 16
+
+
 def _name(q: float) -> str:
     text = f"{q:.6f}".rstrip("0").rstrip(".").replace(".", "_")
     return f"q{text}"
@@ -47,13 +52,25 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     error = sketch_error(sketch_size)
     low, high = (F.array(*[F.lit(float(min(1, max(0, q + side * 4 * error)))) for q in probs]) for side in (-1, 1))
     sketches = values.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"), F.kll_sketch_agg_double("_v", sketch_size).alias("_s"))
-    # Sketches give ranks as shares; where the error is less than two ranks, brackets hold the whole (small) group.
-    few = F.col("_n") * error < 2
-    brackets = sketches.select(
-        "_g", "_n", F.when(~few, F.kll_sketch_get_quantile_double("_s", low)).alias("_low"), F.when(~few, F.kll_sketch_get_quantile_double("_s", high)).alias("_high"))
+    whole = F.col("_n") <= sketch_size
+    positions = {name: F.lit(float(q)) * (F.col("_n") - 1).cast("double") for q, name in zip(probs, names)}
+    columns = [F.col(f"_g.{k}").alias(k) for k in keys]
+
+    # Sketches tell values at fixed shares only.  With more shares than values, each value has one well inside of its own share.
+    shares = sketch_size + 1
+    listed = F.kll_sketch_get_quantile_double("_s", F.array(*[F.lit((i + 0.5) / shares) for i in range(shares)]))
+
+    def held(rank):
+        return F.get("_held", F.floor((rank + 0.5) * shares / F.col("_n")).cast("int"))
+
+    small = sketches.where(whole).select("_g", "_n", listed.alias("_held")).select(*columns, F.col("_n").alias("n"), *[
+        (held(F.floor(at)) + (at - F.floor(at)) * (held(F.ceil(at)) - held(F.floor(at)))).alias(name) for name, at in positions.items()])
+    brackets = sketches.where(~whole).select("_g", "_n", F.kll_sketch_get_quantile_double("_s", low).alias("_low"), F.kll_sketch_get_quantile_double("_s", high).alias("_high"))
 
-    placed = values.join(brackets, "_g")
-    inside, gap = F.col("_low").isNull(), F.lit(0)
+    # Brackets are few, so each is hashed, in several copies, between which a large group's values are divided.
+    copies = brackets.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1)))).hint("shuffle_hash")
+    placed = values.withColumn("_copy", F.pmod(F.hash("_v"), F.lit(COPIES))).join(copies, ["_g", "_copy"])
+    inside, gap = F.lit(False), F.lit(0)
     for i in range(len(probs)):
         inside = inside | F.col("_v").between(F.col("_low")[i], F.col("_high")[i])
         gap = gap + (F.col("_v") > F.col("_high")[i]).cast("int")
@@ -66,15 +83,14 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
         return F.max(F.when((F.col("_upto") - F.col("_c") <= rank) & (rank < F.col("_upto")), F.col("_in")))
 
     picks = [F.max("_n").alias("n")]
-    for q, name in zip(probs, names):
-        position = F.lit(float(q)) * (F.col("_n") - 1).cast("double")
+    for name, position in positions.items():
         picks += [at_rank(F.floor(position)).alias(f"_{name}_lo"), at_rank(F.ceil(position)).alias(f"_{name}_hi"), F.max(position - F.floor(position)).alias(f"_{name}_part")]
 
     def interpolated(name):
         lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
         missed = F.raise_error(F.lit("a quantile lies outside of its bracket; use a larger sketch")).cast("double")
         return F.when(lo.isNotNull() & hi.isNotNull(), lo + F.col(f"_{name}_part") * (hi - lo)).otherwise(missed).alias(name)
-    return ranked.groupBy("_g").agg(*picks).select(*[F.col(f"_g.{k}").alias(k) for k in keys], "n", *map(interpolated, names))
+    return small.unionByName(ranked.groupBy("_g").agg(*picks).select(*columns, "n", *map(interpolated, names)))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],

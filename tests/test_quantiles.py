@@ -35,6 +35,12 @@ def test_few_values_of_a_large_group_are_ranked(spark):
     assert "Window" in plan and "Scan parquet" not in plan  # nothing is written in between
 
 
+def test_values_are_not_sorted_to_find_their_group(spark):
+    result = exact_quantiles(spark.createDataFrame([(i % 3, float(i)) for i in range(300)], "g int, v double"), ["g"], "v", [0.5], ["p50"])
+    assert sorted((r.g, r.p50) for r in result.collect()) == [(0, 148.5), (1, 149.5), (2, 150.5)]
+    assert "SortMergeJoin" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_approx_quantiles_rank_error(spark):
     rnd = random.Random(3)
     rows = [("a", rnd.random() * 1000) for _ in range(20000)]
