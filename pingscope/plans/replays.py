@@ -42,7 +42,7 @@ def resume_after_stop(spark: SparkSession, messages: DataFrame) -> S.Replay:
     """Lakes of a stream job that stopped at :data:`STOP` and was started again on its checkpoints."""
     stop = utc_literal(STOP)
     arrival = F.when(F.col("broker_time") < stop, F.timestamp_seconds(F.lit(0))).otherwise(stop)
-    return S.replay_topic(messages, new_run_dir(spark, "checkpoint-resume"), delivery=arrival)
+    return S.replay_topic(messages, new_run_dir(spark, "checkpoint-resume"), delivery=arrival, restart=True)
 
 
 def checkpoint_resume(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The stream job over a topic that arrives in several deliveries, some pings late."""
 
 import datetime as dt
+import glob
 import json
 import os
 
@@ -13,6 +14,7 @@ from pingscope.plans import replays, streams
 from pingscope.schemas import MESSAGE
 from pingscope.session import new_run_dir
 from pingscope.sources.lake import read_lake
+from pingscope.streaming import jobs
 from pingscope.streaming.jobs import late_ping_losses, live_windows, replay_topic
 from tests.helpers import assert_same_rows, data_root, duck, duck_rows, spark_rows
 
@@ -40,6 +42,14 @@ def test_each_delivery_has_its_watermark_and_late_rows(run):
     assert got == [(0, dt.datetime(1970, 1, 1), 3, 0), (1, at("00:00:10"), 1, 0), (2, at("00:02:30"), 4, 2), (3, at("00:02:40"), 2, 0)]
 
 
+def test_a_large_delivery_is_divided_between_tasks(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "TASK_ROWS", 2)
+    folder = new_run_dir(spark, "large-delivery")
+    records = spark.createDataFrame([("t", 0, i, None, b"{}", at("00:00:00")) for i in range(8)], MESSAGE)
+    assert replay_topic(records, folder).raw.count() == 8
+    assert len(glob.glob(f"{folder}/topic/*.parquet")) >= 4
+
+
 def test_windows_that_lack_late_pings(run):
     assert sorted(tuple(r) for r in late_ping_losses(run[1]).collect()) == [(at("00:00:00"), "a", 3, 1), (at("00:01:00"), "a", 2, 1)]
 
@@ -63,7 +73,6 @@ def test_replays_match_sql(spark, job, first, last):
 
 
 def test_monitoring_leaves_topic_log_and_lakes(spark):
-    import glob
     from pingscope.session import shared_dir
     root = data_root("sf0.001")
     before = set(glob.glob(f"{shared_dir(spark)}/monitoring-*"))
