@@ -42,12 +42,18 @@ def test_each_delivery_has_its_watermark_and_late_rows(run):
     assert got == [(0, dt.datetime(1970, 1, 1), 3, 0), (1, at("00:00:10"), 1, 0), (2, at("00:02:30"), 4, 2), (3, at("00:02:40"), 2, 0)]
 
 
+def test_small_deliveries_keep_few_state_partitions(run):
+    # Each would cost time in every micro-batch.
+    assert len(glob.glob(f"{run[0]}/checkpoints/metrics/state/0/[0-9]*")) == 1
+
+
 def test_a_large_delivery_is_divided_between_tasks(spark, monkeypatch):
     monkeypatch.setattr(jobs, "TASK_ROWS", 2)
     folder = new_run_dir(spark, "large-delivery")
     records = spark.createDataFrame([("t", 0, i, None, b"{}", at("00:00:00")) for i in range(8)], MESSAGE)
     assert replay_topic(records, folder).raw.count() == 8
     assert len(glob.glob(f"{folder}/topic/*.parquet")) >= 4
+    assert len(glob.glob(f"{folder}/checkpoints/metrics/state/0/[0-9]*")) == 4
 
 
 def test_windows_that_lack_late_pings(run):
