@@ -126,15 +126,16 @@ def latency_shifts(pings: DataFrame, min_hours: int = 6) -> DataFrame:
              .groupBy("url", hour_start("timestamp").alias("hour"))
              .agg(F.count(F.lit(1)).alias("n"), F.avg(latency).alias("mean"), F.var_pop(latency).alias("variance"),
                   F.min(latency).alias("low"), F.max(latency).alias("high")))
-    endpoint = Window.partitionBy("url")
-    so_far = endpoint.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_hour = Window.partitionBy("url").orderBy("hour")
+    endpoint = by_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = by_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = (hours.withColumn("flat", F.min("low").over(endpoint) == F.max("high").over(endpoint))
             .withColumn("all_n", F.sum("n").over(endpoint))
             .withColumn("level", F.sum(F.col("n") * F.col("mean")).over(endpoint) / F.col("all_n"))
             .withColumn("off", F.col("mean") - F.col("level"))
             .withColumn("spread", F.sum(F.col("n") * (F.col("variance") + F.col("off") * F.col("off"))).over(endpoint))
             .withColumn("left_n", F.sum("n").over(so_far)).withColumn("left_off", F.sum(F.col("n") * F.col("off")).over(so_far))
-            .withColumn("before", F.row_number().over(endpoint.orderBy("hour"))).withColumn("after", F.count(F.lit(1)).over(endpoint) - F.col("before")))
+            .withColumn("before", F.row_number().over(by_hour)).withColumn("after", F.count(F.lit(1)).over(endpoint) - F.col("before")))
     right_n = F.col("all_n") - F.col("left_n")
     between = F.col("left_off") * F.col("left_off") * F.col("all_n") / (F.col("left_n") * right_n)
     splits = sums.where((F.col("before") >= min_hours) & (F.col("after") >= min_hours)).select(
